@@ -1,0 +1,69 @@
+"""Versioned table folders.
+
+A stored table is a folder of numbered versions, ``v000001``, ``v000002``,
+and so on, each a complete Parquet snapshot.  Writing a new version replaces
+the table for readers once Spark's commit marker (``_SUCCESS``) lands; a
+failed or stopped write leaves no marker and is ignored.  Old versions are
+kept, so a job can read the current version while it writes the next one,
+and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlens.sources.ingest import write_counted
+
+_PREFIX = "v"
+_WIDTH = 6
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hp, jvm
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    fs, hp, jvm = _fs(spark, table)
+    if not fs.exists(hp):
+        return []
+    out = []
+    for status in fs.listStatus(hp):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((int(name[len(_PREFIX):]), bool(done)))
+    return sorted(out)
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    done = [v for v, ok in _versions(spark, table) if ok]
+    return done[-1] if done else None
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of a stored table, or None when none is committed."""
+    v = latest_version(spark, table)
+    return None if v is None else spark.read.parquet(version_path(table, v))
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[int, int]:
+    """Write ``df`` as the next version; returns (version, rows written)."""
+    spark = df.sparkSession
+    existing = _versions(spark, table)
+    version = (existing[-1][0] + 1) if existing else 1
+    path = version_path(table, version)
+
+    def write(observed: DataFrame) -> None:
+        w = observed.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+
+    rows = write_counted(df, write)
+    return version, rows
