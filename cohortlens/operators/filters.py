@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.text import compare_label
 from cohortlens.presets import MAX_PICKS, CohortPreset
 from cohortlens.schema import FACT_COLUMNS, TECHNICAL_COLUMNS
 
@@ -134,11 +135,6 @@ def hide_columns(df: DataFrame, show_all: bool = False, hidden: Sequence[str] =
     return df if show_all else df.drop(*hidden)
 
 
-def compare_label() -> Column:
-    """'municipality, region'; NULL when either part is NULL."""
-    return F.concat(F.col("municipality"), F.lit(", "), F.col("state_province"))
-
-
 def check_picks(picks: Sequence[str]) -> list[str]:
     picks = list(picks)
     if len(picks) > MAX_PICKS:

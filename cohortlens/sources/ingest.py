@@ -55,18 +55,19 @@ def typed_column(name: str):
     return F.col(name).cast("string").alias(name)
 
 
-def type_fact_rows(raw: DataFrame) -> DataFrame:
+def type_fact_rows(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Contract check plus typing: raw workbook rows to fact rows.
 
-    Output columns are ``workbook``, ``sheet_row`` and the 18 contract
-    columns in contract order.  Row count is unchanged.
+    Output columns are ``workbook``, ``sheet_row``, the 18 contract columns
+    in contract order, then any ``extra_columns`` as they are.  Row count is
+    unchanged.
     """
     require_columns(raw, CONTRACT_COLUMNS)
     lineage = [
         (F.col(c) if c in raw.columns else F.lit(None)).cast("bigint" if c == "sheet_row" else "string").alias(c)
         for c in SOURCE_COLUMNS
     ]
-    return raw.select(*lineage, *[typed_column(c) for c in CONTRACT_COLUMNS])
+    return raw.select(*lineage, *[typed_column(c) for c in CONTRACT_COLUMNS], *extra_columns)
 
 
 def rejected_cells(raw: DataFrame) -> DataFrame:
