@@ -287,7 +287,7 @@ def entity_labels(spark: SparkSession, data_dir: str, country: str = "US") -> Da
     repeats kept, numbered 1..n."""
     cohort = cohort_filter(facts(spark, data_dir), PRESETS[country])
     labels = cohort.select(compare_label().alias("label"))
-    return with_positions(labels, [F.asc("label")]).select("position", "label")
+    return with_positions(labels, [F.asc_nulls_last("label")]).select("position", "label")
 
 
 # ---------------------------------------------------------------- selections

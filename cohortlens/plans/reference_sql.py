@@ -1,9 +1,11 @@
 """Reference SQL kept beside the queries it describes.
 
 Each ``sql/<query>.sql`` file states, in portable SQL over the stored tables,
-what one query returns.  The files read the typed fact rows as ``facts``;
-``reference_sql`` prepends the typing of ``sql/fact_rows.sql`` so the
-statement runs on an engine that only has the raw tables.  Tests run these
+what one query returns.  The files read the typed fact rows as ``facts``
+and the rows passing either preset's default page filter as ``cohort``;
+``reference_sql`` prepends both (``sql/fact_rows.sql`` and
+``sql/default_cohort.sql``) so the statement runs on an engine that only has
+the raw tables.  Tests run these
 statements on DuckDB and compare with the Spark jobs.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 from importlib import resources
 
 _PACKAGE = "cohortlens.plans"
+_FRAGMENTS = ("fact_rows", "default_cohort")
 
 
 def _read(name: str) -> str:
@@ -26,11 +29,12 @@ def names() -> list[str]:
     """Queries that have reference SQL."""
     folder = resources.files(_PACKAGE).joinpath("sql")
     out = [p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in out if n != "fact_rows")
+    return sorted(n for n in out if n not in _FRAGMENTS)
 
 
 def reference_sql(name: str) -> str:
     """The complete statement for one query, fact typing included."""
     body = _strip_comments(_read(name))
     facts = _strip_comments(_read("fact_rows"))
-    return f"WITH facts AS (\n{facts}\n)\nSELECT * FROM (\n{body}\n) AS result"
+    cohort = _strip_comments(_read("default_cohort"))
+    return f"WITH facts AS (\n{facts}\n),\ncohort AS (\n{cohort}\n)\nSELECT * FROM (\n{body}\n) AS result"

@@ -79,7 +79,10 @@ def _norm(v):
             return None
         return round(v, 6)
     if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        inner = v.tolist()
+        if isinstance(inner, list):
+            return tuple(_norm(x) for x in inner)
+        return _norm(inner)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     try:
