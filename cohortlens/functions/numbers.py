@@ -31,11 +31,15 @@ def number_text(col: Column | str) -> Column:
     return F.nullif(F.regexp_extract(c, _PADDED_NUMBER, 1), F.lit(""))
 
 
+def finite_or_null(value: Column) -> Column:
+    """NULL for infinite doubles, the value otherwise."""
+    return F.when((value == F.lit(_POS_INF)) | (value == F.lit(_NEG_INF)), F.lit(None)).otherwise(value)
+
+
 def parse_double(col: Column | str) -> Column:
     """Text to double: readable literals give their value; anything else,
     including overflow to infinity, gives NULL."""
-    value = number_text(col).try_cast("double")
-    return F.when((value == F.lit(_POS_INF)) | (value == F.lit(_NEG_INF)), F.lit(None)).otherwise(value)
+    return finite_or_null(number_text(col).try_cast("double"))
 
 
 def whole_number_parts(col: Column | str) -> tuple[Column, Column, Column]:

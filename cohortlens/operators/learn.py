@@ -25,8 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRID = 4000
-ACCURACY = 40_000
+GRID = 1000
+ACCURACY = 10_000
 
 
 def candidate_edges(df: DataFrame, value: str) -> list[float]:

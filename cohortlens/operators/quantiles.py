@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.sources.literals import literal_table
+
 FINAL_LIMIT = 200_000
 GRID = 1000
 ACCURACY = 100_000
@@ -69,7 +71,7 @@ def exact_middle_values(df: DataFrame, group: Sequence[str], value: str) -> Data
         open_groups = [s for s in state if s["inside"] > FINAL_LIMIT and not (s["lo"] is not None and s["lo"] == s["hi"])]
         if not open_groups:
             break
-        brackets = spark.createDataFrame([tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in open_groups], schema)
+        brackets = literal_table(spark, [tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in open_groups], schema)
         stats = {tuple(r[g] for g in group): r for r in _bracket_pass(values, group, brackets).collect()}
         for s in open_groups:
             r = stats[tuple(s[g] for g in group)]
@@ -84,7 +86,7 @@ def exact_middle_values(df: DataFrame, group: Sequence[str], value: str) -> Data
             s["lo"], s["hi"] = qs[i1], qs[i2]
         recount = [s for s in open_groups if s["lo"] is not None]
         if recount:
-            brackets = spark.createDataFrame([tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in recount], schema)
+            brackets = literal_table(spark, [tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in recount], schema)
             counts = (
                 values.join(brackets, group, "inner")
                 .groupBy(*group)
@@ -105,7 +107,7 @@ def exact_middle_values(df: DataFrame, group: Sequence[str], value: str) -> Data
 
     rows = [tuple(s[g] for g in group) + (s["lo"], s["hi"], s["below"], s["k1"], s["k2"], s["n"]) for s in state]
     plan_schema = schema + ", below long, k1 long, k2 long, n long"
-    plan = spark.createDataFrame(rows, plan_schema) if rows else spark.createDataFrame([], plan_schema)
+    plan = literal_table(spark, rows, plan_schema)
     point = plan.filter(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).select(
         *group, "n", F.col("lo").alias("v1"), F.col("lo").alias("v2")
     )

@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, data_dir)`` where ``data_dir`` holds the tables as
 ``<name>.parquet``.  Fact rows are the raw workbook rows typed by the ingest
-rule (``cohortlens.sources.ingest``); typing is a projection, so a job reads
-only the raw columns it needs.  A country cohort is the fact rows passing a
+rule (``cohortlens.sources.ingest``), read from the typed table that
+``cohortlens.sources.facts`` ingests once per version of the raw files.  A country cohort is the fact rows passing a
 preset's default page filter (``cohortlens.operators.filters``); per-preset
 results are computed for both presets in one pass, grouped by ``country``.
 """
@@ -23,7 +23,8 @@ from cohortlens.operators.filters import check_picks, cohort_filter, default_coh
 from cohortlens.operators.quantiles import approx_quantiles, exact_median
 from cohortlens.operators.ranking import top_bottom, top_groups, with_positions
 from cohortlens.presets import CANADA, HISTOGRAM_BINS, PRESETS, US, CohortPreset
-from cohortlens.sources.ingest import type_fact_rows
+from cohortlens.sources.facts import stored_facts
+from cohortlens.sources.literals import literal_table
 from cohortlens.sources.tables import raw_rows, region_codes
 
 BOTH = (US, CANADA)
@@ -40,19 +41,20 @@ LEADERBOARD_COLUMNS = (
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fact rows: every workbook row, repeats kept."""
-    return type_fact_rows(raw_rows(spark, data_dir))
+    """Typed fact rows: every workbook row, repeats kept (read from the typed
+    table, which is ingested on first use)."""
+    return stored_facts(spark, data_dir)
 
 
 def preset_table(spark: SparkSession, presets: Sequence[CohortPreset] = BOTH) -> DataFrame:
     """One row per preset, so per-preset results list every preset."""
-    return spark.createDataFrame([(p.country,) for p in presets], "country string")
+    return literal_table(spark, [(p.country,) for p in presets], "country string")
 
 
 def tier_domain(spark: SparkSession, presets: Sequence[CohortPreset] = BOTH) -> DataFrame:
     """Each preset's fixed tier list with its display order."""
     rows = [(p.country, t, i + 1) for p in presets for i, t in enumerate(p.tiers)]
-    return spark.createDataFrame(rows, "country string, tier string, tier_order int")
+    return literal_table(spark, rows, "country string, tier string, tier_order int")
 
 
 def cohort_labels(cohort: DataFrame) -> DataFrame:
@@ -298,7 +300,8 @@ def valid_selection_of(cohort: DataFrame, picks: Sequence[str]) -> DataFrame:
     position in the pick list; a repeated pick appears each time."""
     spark = cohort.sparkSession
     picks = list(picks)
-    pick_rows = spark.createDataFrame(
+    pick_rows = literal_table(
+        spark,
         [(i + 1, p) for i, p in enumerate(picks)], "pick_position int, label string"
     )
     present = (

@@ -20,6 +20,7 @@ from cohortlens.plans.cohort_jobs import BOTH, facts
 from cohortlens.presets import RADIUS_FLOOR, RADIUS_PER_CAPITA, RADIUS_TOTAL
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
+from cohortlens.sources.literals import literal_table
 from cohortlens.sources.store import read_latest, write_version
 
 
@@ -67,7 +68,7 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     unmapped = (
         kept_keys.join(usable, "cache_key", "left_anti").groupBy("country").agg(F.sum("rows").alias("n_unmapped"))
     )
-    presets = spark.createDataFrame([(p.country,) for p in BOTH], "country string")
+    presets = literal_table(spark, [(p.country,) for p in BOTH], "country string")
     out = presets.join(counts, "country", "left").join(unmapped, "country", "left")
     n_cohort = F.coalesce("n_cohort", F.lit(0)).cast("bigint")
     n_kept = F.coalesce("n_kept", F.lit(0)).cast("bigint")

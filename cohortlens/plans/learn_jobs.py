@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.learn import fit_ordinal_thresholds, thresholds_reached
 from cohortlens.plans.cohort_jobs import BOTH, facts
 from cohortlens.presets import US
+from cohortlens.sources.literals import literal_table
 
 SCORES = (0, 1, 2, 3, 4)
 
@@ -37,7 +38,7 @@ def learn_us_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     is the number of these thresholds its value reaches."""
     thresholds = learn_score_thresholds(score_training_rows(facts(spark, data_dir)))
     rows = [(s, float(t)) for s, t in zip(range(1, len(SCORES)), thresholds)]
-    return spark.createDataFrame(rows, "capex_score bigint, min_capex_per_capita double")
+    return literal_table(spark, rows, "capex_score bigint, min_capex_per_capita double")
 
 
 def tier_rank_column() -> F.Column:
@@ -58,14 +59,11 @@ def labelled_tier_rows(f: DataFrame) -> DataFrame:
 
 
 def fit_tier_model(labelled: DataFrame) -> dict[str, list[float]]:
-    """Per country: thresholds between its tiers along capex per capita."""
-    out = {}
-    for p in BOTH:
-        rows = labelled.filter(F.col("country") == p.country)
-        fitted = fit_ordinal_thresholds(rows, [], "capex_per_capita", "tier_rank", len(p.tiers))
-        if () in fitted:
-            out[p.country] = fitted[()]
-    return out
+    """Per country: thresholds between its tiers along capex per capita,
+    fitted for both countries in one pass."""
+    most = max(len(p.tiers) for p in BOTH)
+    fitted = fit_ordinal_thresholds(labelled, ["country"], "capex_per_capita", "tier_rank", most)
+    return {p.country: fitted[(p.country,)][: len(p.tiers) - 1] for p in BOTH if (p.country,) in fitted}
 
 
 def predict_tier(df: DataFrame, model: dict[str, list[float]]) -> F.Column:

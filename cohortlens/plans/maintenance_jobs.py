@@ -20,6 +20,7 @@ from cohortlens.plans.cohort_jobs import facts
 from cohortlens.presets import PRESETS
 from cohortlens.schema import FACT_COLUMNS
 from cohortlens.session import run_dir
+from cohortlens.sources.facts import stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
 from cohortlens.sources.store import read_latest, write_version
 from cohortlens.sources.tables import raw_rows
@@ -117,7 +118,7 @@ def merge_submissions(incoming: DataFrame, table: str) -> DataFrame:
 
 def latest_submissions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The current table after merging every submitted row."""
-    typed = type_fact_rows(raw_rows(spark, data_dir), extra_columns=("file_modified_at",))
+    typed = stored_facts(spark, data_dir, with_lineage=True)
     target = table or f"{run_dir(spark, 'current')}/current"
     return merge_submissions(typed, target).select(*FACT_COLUMNS, "file_modified_at")
 

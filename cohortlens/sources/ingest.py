@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import parse_double, parse_whole, whole_number_parts
+from cohortlens.functions.numbers import finite_or_null, number_text, parse_double, parse_whole, whole_number_parts
 from cohortlens.schema import (
     CONTRACT_COLUMNS,
     DOUBLE_COLUMNS,
@@ -27,6 +27,7 @@ from cohortlens.schema import (
     INTEGER_COLUMNS,
     NUMBER_COLUMNS,
     SOURCE_COLUMNS,
+    TEXT_COLUMNS,
 )
 
 
@@ -48,6 +49,7 @@ def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str] = CONTRA
 
 
 def typed_column(name: str):
+    """One cell typed in a single expression (for small projections)."""
     if name in INTEGER_COLUMNS:
         return parse_whole(name, name).alias(name)
     if name in DOUBLE_COLUMNS:
@@ -61,13 +63,51 @@ def type_fact_rows(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataF
     Output columns are ``workbook``, ``sheet_row``, the 18 contract columns
     in contract order, then any ``extra_columns`` as they are.  Row count is
     unchanged.
+
+    Typing runs in three projections (number text, exact and double
+    readings, final value) so each cell's pattern match and casts are
+    evaluated once; Catalyst keeps the stages apart because their outputs
+    are referenced more than once.
     """
     require_columns(raw, CONTRACT_COLUMNS)
     lineage = [
         (F.col(c) if c in raw.columns else F.lit(None)).cast("bigint" if c == "sheet_row" else "string").alias(c)
         for c in SOURCE_COLUMNS
     ]
-    return raw.select(*lineage, *[typed_column(c) for c in CONTRACT_COLUMNS], *extra_columns)
+    texts = [F.col(c).cast("string").alias(c) for c in TEXT_COLUMNS]
+    numbers = [number_text(c).alias(f"__t_{c}") for c in NUMBER_COLUMNS]
+    raw_ints = [F.col(c).alias(f"__r_{c}") for c in INTEGER_COLUMNS]
+    stage1 = raw.select(*lineage, *texts, *numbers, *raw_ints, *extra_columns)
+
+    readings = []
+    for c in INTEGER_COLUMNS:
+        readings += [
+            F.col(f"__t_{c}").try_cast("decimal(38,18)").alias(f"__d_{c}"),
+            F.col(f"__t_{c}").try_cast("double").alias(f"__x_{c}"),
+        ]
+    for c in DOUBLE_COLUMNS:
+        readings.append(F.col(f"__t_{c}").try_cast("double").alias(f"__x_{c}"))
+    keep = [*SOURCE_COLUMNS, *TEXT_COLUMNS, *extra_columns]
+    stage2 = stage1.select(*keep, *[f"__t_{c}" for c in INTEGER_COLUMNS], *[f"__r_{c}" for c in INTEGER_COLUMNS], *readings)
+
+    def final(c: str):
+        if c in TEXT_COLUMNS:
+            return F.col(c)
+        if c in DOUBLE_COLUMNS:
+            return finite_or_null(F.col(f"__x_{c}")).alias(c)
+        exact, approx = F.col(f"__d_{c}"), F.col(f"__x_{c}")
+        readable = F.col(f"__t_{c}").isNotNull()
+        whole = F.when(exact.isNotNull(), exact == F.floor(exact)).otherwise(approx == F.floor(approx))
+        value = F.coalesce(exact.try_cast("bigint"), approx.try_cast("bigint"))
+        message = F.concat(F.lit(f"column {c}: value is not a whole number: '"), F.col(f"__r_{c}"), F.lit("'"))
+        return (
+            F.when(readable & ~whole, F.raise_error(message).cast("bigint"))
+            .when(readable, value)
+            .otherwise(F.lit(None).cast("bigint"))
+            .alias(c)
+        )
+
+    return stage2.select(*SOURCE_COLUMNS, *[final(c) for c in CONTRACT_COLUMNS], *extra_columns)
 
 
 def rejected_cells(raw: DataFrame) -> DataFrame:

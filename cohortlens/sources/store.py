@@ -46,10 +46,16 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return done[-1] if done else None
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a stored table, or None when none is committed."""
+def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The current version of a stored table, or None when none is committed.
+
+    A known ``schema`` spares reading file footers to infer it.
+    """
     v = latest_version(spark, table)
-    return None if v is None else spark.read.parquet(version_path(table, v))
+    if v is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(table, v))
 
 
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[int, int]:
