@@ -32,13 +32,14 @@ from cohortlens.sources.store import read_latest, write_version
 
 
 def workbook_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Raw workbook rows as a stream over the Parquet files in ``folder``.
+    """Raw workbook rows as a stream over the Parquet files in ``folder``
+    and its subfolders (``file_glob`` narrows them by file name).
 
     The schema is read once from the files already present; a stream whose
     rows lack a contract column fails before it starts.
     """
-    reader = spark.read
-    stream = spark.readStream
+    reader = spark.read.option("recursiveFileLookup", "true")
+    stream = spark.readStream.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
         stream = stream.option("pathGlobFilter", file_glob)
