@@ -79,3 +79,26 @@ def apply_view_changes(views: DataFrame, changes: DataFrame) -> DataFrame:
     )
     alive = out.columns[-1]
     return out.filter(F.col(alive)).select("id", "name", "config_json", "created_at")
+
+
+def upsert_by_key(table: DataFrame, changes: DataFrame, key: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Insert rows of new keys; for existing keys replace only ``payload``
+    columns and keep the rest (ids, creation times).  ``changes`` holds one
+    row per key with every column of ``table``."""
+    key = list(key)
+    other = [c for c in table.columns if c not in key]
+    incoming = changes.select(*key, *[F.col(c).alias(f"__new_{c}") for c in other], F.lit(True).alias("__changed"))
+    merged = table.withColumn("__present", F.lit(True)).join(incoming, key, "full_outer")
+    out = []
+    for c in other:
+        new, old = F.col(f"__new_{c}"), F.col(c)
+        if c in payload:
+            out.append(F.when(F.col("__changed").isNotNull(), new).otherwise(old).alias(c))
+        else:
+            out.append(F.when(F.col("__present").isNotNull(), old).otherwise(new).alias(c))
+    return merged.select(*key, *out).select(*table.columns)
+
+
+def delete_by_key(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Remove rows whose key is listed; unknown keys change nothing."""
+    return table.join(keys.select(*key).distinct(), list(key), "left_anti")

@@ -209,3 +209,103 @@ def test_stream_gazetteer_matches_batch(spark, small_dir, tmp_path):
     streamed = {tuple(r) for r in read_latest(spark, str(tmp_path / "lookup")).collect()}
     batch = {tuple(r) for r in geo_jobs.refresh_gazetteer(spark, small_dir, str(tmp_path / "batch")).collect()}
     assert streamed == batch
+
+
+def test_upsert_and_delete_by_key(spark):
+    from cohortlens.operators.keyed import delete_by_key, upsert_by_key
+
+    table = _views(spark, [(1, "a", "{}", T0), (2, "b", "{}", T0)])
+    changes = _views(spark, [(9, "b", '{"v": 1}', T0 + datetime.timedelta(days=1)), (10, "c", '{"v": 2}', T0)])
+    out = {r.name: (r.id, r.config_json, r.created_at) for r in upsert_by_key(table, changes, ["name"], ["config_json"]).collect()}
+    assert out == {"a": (1, "{}", T0), "b": (2, '{"v": 1}', T0), "c": (10, '{"v": 2}', T0)}
+    keys = spark.createDataFrame([("a",), ("zzz",)], "name string")
+    assert {r.name for r in delete_by_key(table, keys, ["name"]).collect()} == {"b"}
+
+
+def test_gazetteer_files(spark, tmp_path):
+    from cohortlens.sources.gazetteer import read_cache_object, read_gazetteer, write_gazetteer
+
+    good = tmp_path / "cache.json"
+    # Made-up cache entries: one hit, one recorded miss.
+    good.write_text('{"US|Ohio|Elm": {"lat": 1.5, "lon": -2.0, "display": "Elm"}, "US|Ohio|Fir": null}', encoding="utf-8")
+    got = {r.cache_key: r.lat for r in read_cache_object(spark, str(good)).collect()}
+    assert got == {"US|Ohio|Elm": 1.5, "US|Ohio|Fir": None}
+    bad = tmp_path / "corrupt.json"
+    bad.write_text('{"US|Ohio|Elm": {"lat": 1.5,', encoding="utf-8")
+    assert read_cache_object(spark, str(bad)).count() == 0
+    assert read_cache_object(spark, str(tmp_path / "absent.json")).count() == 0
+    out = str(tmp_path / "lines")
+    write_gazetteer(read_cache_object(spark, str(good)), out)
+    back = {tuple(r) for r in read_gazetteer(spark, out).collect()}
+    assert back == {("US|Ohio|Elm", 1.5, -2.0, "Elm"), ("US|Ohio|Fir", None, None, None)}
+
+
+def _xlsx(path, header, rows, sheet="Combined", extra_sheet=True):
+    """A minimal workbook written by hand; all cell values are made up."""
+    import zipfile
+    from xml.sax.saxutils import escape
+
+    strings = []
+
+    def s(v):
+        if v not in strings:
+            strings.append(v)
+        return strings.index(v)
+
+    def col(i):
+        out = ""
+        i += 1
+        while i:
+            i, r = divmod(i - 1, 26)
+            out = chr(65 + r) + out
+        return out
+
+    def row_xml(n, values):
+        cells = []
+        for i, v in enumerate(values):
+            ref = f"{col(i)}{n}"
+            if v is None:
+                continue
+            if isinstance(v, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            elif v.startswith("inline:"):
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v[7:])}</t></is></c>')
+            else:
+                cells.append(f'<c r="{ref}" t="s"><v>{s(v)}</v></c>')
+        return f'<row r="{n}">{"".join(cells)}</row>'
+
+    body = row_xml(1, header) + "".join(row_xml(i + 2, r) for i, r in enumerate(rows))
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    sheets = f'<sheet name="{sheet}" sheetId="1" r:id="rId1"/>' + ('<sheet name="Other" sheetId="2" r:id="rId2"/>' if extra_sheet else "")
+    rels = '<Relationship Id="rId1" Type="ws" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Type="ws" Target="worksheets/sheet2.xml"/>'
+    sst = "".join(f"<si><t>{escape(x)}</t></si>" for x in strings)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f"<workbook {ns}><sheets>{sheets}</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
+        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {ns}><sheetData>{row_xml(1, ['x'])}</sheetData></worksheet>")
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+
+
+def test_read_workbooks(spark, tmp_path):
+    from cohortlens.schema import CONTRACT_COLUMNS
+    from cohortlens.sources.workbooks import read_workbooks
+
+    folder = tmp_path / "books"
+    folder.mkdir()
+    header = list(CONTRACT_COLUMNS)
+    _xlsx(folder / "a.xlsx", header + ["extra"], [["US", "Elm", "Ohio", 100000, "USD", 5000000] + [None] * 12 + ["x"]])
+    reordered = list(reversed(header))
+    _xlsx(folder / "b.xlsx", reordered, [[("inline:note" if c == "notes" else ("Canada" if c == "country" else None)) for c in reordered]])
+    rows = {r.workbook: r for r in read_workbooks(spark, str(folder)).collect()}
+    assert rows["a.xlsx"].municipality == "Elm" and rows["a.xlsx"].population == "100000" and rows["a.xlsx"].sheet_row == 2
+    assert rows["b.xlsx"].country == "Canada" and rows["b.xlsx"].notes == "note" and rows["b.xlsx"].tier is None
+    typed = type_fact_rows(read_workbooks(spark, str(folder))).filter("workbook = 'a.xlsx'").collect()[0]
+    assert typed.capex_local == 5000000
+
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    _xlsx(broken / "c.xlsx", [c for c in header if c not in ("tier", "notes")], [["US"]])
+    with pytest.raises(MissingColumnsError) as err:
+        read_workbooks(spark, str(broken))
+    assert err.value.missing == ["tier", "notes"]
