@@ -6,7 +6,8 @@ order, with ``workbook`` and ``sheet_row`` as the tie key for fact rows.
 * Global numbering (``with_positions``) never uses an unpartitioned window,
   which would pull every row into one task.  It range-partitions with
   ``orderBy``, tags rows with ``monotonically_increasing_id`` (partition
-  index in the high bits, row index in the low bits), and adds each
+  index in the high bits, row index in the low bits), checkpoints the tagged
+  rows to the shared folder so the tags are fixed once, and adds each
   partition's offset from a table holding one count per partition.
 * Top-k per group uses ``row_number() <= k`` over a partitioned window,
   which Spark turns into a map-side ``WindowGroupLimit``: every input
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import ensure_checkpoint_dir
+
 FACT_TIE_KEY: tuple[str, ...] = ("workbook", "sheet_row")
 
 _ROW_BITS = 33
@@ -30,14 +33,17 @@ _ROW_MASK = (1 << _ROW_BITS) - 1
 def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without sending them to one task.
 
-    The counts table holds one row per partition of the sorted data, so it
-    stays small however large the input is; it is broadcast back.  The
-    sorted data is referenced twice in one plan and Spark reuses its shuffle
-    for both.
+    The sorted, tagged rows are checkpointed (a reliable checkpoint in the
+    shared folder): the range boundaries and tags are then computed once,
+    the counts are taken from the very rows that get numbered, and a lost
+    executor cannot change them.  The counts table holds one row per
+    partition, so it stays small however large the input is; it is
+    broadcast back.
     """
     rid = "__rid"
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order) if order else df
-    tagged = ordered.withColumn(rid, F.monotonically_increasing_id())
+    tagged = ordered.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(rid), _ROW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
