@@ -288,8 +288,11 @@ def entity_labels(spark: SparkSession, data_dir: str, country: str = "US") -> Da
     """Every comparison label of a cohort in ascending code-point order,
     repeats kept, numbered 1..n."""
     cohort = cohort_filter(facts(spark, data_dir), PRESETS[country])
-    labels = cohort.select(compare_label().alias("label"))
-    return with_positions(labels, [F.asc_nulls_last("label")]).select("position", "label")
+    labels = cohort.select(compare_label().alias("label"), "workbook", "sheet_row")
+    # The source key breaks ties, so a label shared by many rows still
+    # splits across range partitions instead of landing in one task.
+    order = [F.asc_nulls_last("label"), F.asc("workbook"), F.asc("sheet_row")]
+    return with_positions(labels, order).select("position", "label")
 
 
 # ---------------------------------------------------------------- selections

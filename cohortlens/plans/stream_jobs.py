@@ -10,35 +10,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.schema import FACT_COLUMNS
+from cohortlens.schema import FACT_COLUMNS, FACT_SCHEMA
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
 from cohortlens.sources.store import read_latest
-from cohortlens.streaming.jobs import start_gazetteer_refresh, start_ingest, start_rollup, workbook_stream
+from cohortlens.operators.enrich import LOOKUP_COLUMNS, apply_overrides, cache_entries
+from cohortlens.streaming.jobs import (
+    finish_rollup,
+    rollup_state,
+    start_gazetteer_refresh,
+    start_ingest,
+    start_rollup,
+    workbook_stream,
+)
 
 RAW_FILE = "capex_rows.parquet"
 
 
+def raw_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of ``data_dir`` as a stream: the ``capex_rows.parquet``
+    folder itself, or that single file among the folder's tables."""
+    path = tables.table_path(data_dir, "capex_rows")
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hp) and fs.getFileStatus(hp).isDirectory():
+        return workbook_stream(spark, path)
+    return workbook_stream(spark, data_dir, RAW_FILE)
+
+
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed fact rows appended by the streaming ingest."""
     base = folder or run_dir(spark, "stream_ingest")
-    rows = workbook_stream(spark, data_dir, RAW_FILE)
+    rows = raw_source(spark, data_dir)
     start_ingest(rows, f"{base}/facts", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/facts").select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{base}/facts").select(*FACT_COLUMNS)
 
 
 def stream_region_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The per-region rollup kept current by the stream."""
     base = folder or run_dir(spark, "stream_rollup")
-    rows = workbook_stream(spark, data_dir, RAW_FILE)
+    rows = raw_source(spark, data_dir)
     start_rollup(rows, f"{base}/rollup", f"{base}/checkpoint").awaitTermination()
-    return read_latest(spark, f"{base}/rollup")
+    out = read_latest(spark, f"{base}/rollup")
+    return out if out is not None else finish_rollup(rollup_state(spark.createDataFrame([], rows.schema)))
 
 
 def stream_gazetteer_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The coordinate lookup after the stream has resolved every new key."""
     base = folder or run_dir(spark, "stream_gazetteer")
-    rows = workbook_stream(spark, data_dir, RAW_FILE)
+    rows = raw_source(spark, data_dir)
     query = start_gazetteer_refresh(
         rows,
         f"{base}/lookup",
@@ -48,4 +69,9 @@ def stream_gazetteer_refresh(spark: SparkSession, data_dir: str, folder: str | N
         tables.places(spark, data_dir),
     )
     query.awaitTermination()
-    return read_latest(spark, f"{base}/lookup")
+    out = read_latest(spark, f"{base}/lookup")
+    if out is None:
+        # No batch has run: the lookup is the cache with overrides applied.
+        cache = cache_entries(tables.coord_cache(spark, data_dir))
+        out = apply_overrides(cache, tables.coord_overrides(spark, data_dir)).select(*LOOKUP_COLUMNS)
+    return out

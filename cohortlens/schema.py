@@ -90,3 +90,13 @@ COORD_SCHEMA = T.StructType(
         T.StructField("display", T.StringType(), True),
     ]
 )
+
+# Raw workbook rows: lineage columns, then every contract cell as text.
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("workbook", T.StringType(), True),
+        T.StructField("sheet_row", T.LongType(), True),
+        T.StructField("file_modified_at", T.TimestampType(), True),
+    ]
+    + [T.StructField(c, T.StringType(), True) for c in CONTRACT_COLUMNS]
+)

@@ -21,12 +21,13 @@ still counted, and state is bounded by the number of regions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.operators.aggregates import small_group_label
 from cohortlens.operators.enrich import apply_overrides, cache_entries, refresh_lookup
 from cohortlens.presets import CANADA, US
-from cohortlens.schema import FACT_COLUMNS
+from cohortlens.schema import FACT_COLUMNS, RAW_SCHEMA
 from cohortlens.sources.ingest import require_columns, type_fact_rows
 from cohortlens.sources.store import read_latest, write_version
 
@@ -35,8 +36,9 @@ def workbook_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     """Raw workbook rows as a stream over the Parquet files in ``folder``
     and its subfolders (``file_glob`` narrows them by file name).
 
-    The schema is read once from the files already present; a stream whose
-    rows lack a contract column fails before it starts.
+    The schema is read once from the files already present (the raw
+    contract schema when there are none yet); a stream whose rows lack a
+    contract column fails before it starts.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     stream = spark.readStream.option("recursiveFileLookup", "true")
@@ -45,7 +47,10 @@ def workbook_stream(spark: SparkSession, folder: str, file_glob: str | None = No
         stream = stream.option("pathGlobFilter", file_glob)
     if max_files:
         stream = stream.option("maxFilesPerTrigger", str(max_files))
-    schema = reader.parquet(folder).schema
+    try:
+        schema = reader.parquet(folder).schema
+    except AnalysisException:
+        schema = RAW_SCHEMA
     rows = stream.schema(schema).parquet(folder)
     require_columns(rows)
     return rows
