@@ -12,17 +12,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import formatting as fmt
 from cohortlens.functions.encode import fill_color, hex_color, jitter, score_quadrant
 from cohortlens.functions.text import compare_label, rank_label, text_or_missing, with_region_abbrev
 from cohortlens.operators.aggregates import kpi_columns, weighted_rollup
-from cohortlens.operators.filters import check_picks, cohort_filter, default_cohorts, drop_incomplete
+from cohortlens.operators.filters import (
+    check_picks,
+    cohort_filter,
+    default_cohorts,
+    drop_incomplete,
+    fact_projection,
+    select_entities,
+)
+from cohortlens.operators.keyed import latest_per_key
 from cohortlens.operators.quantiles import approx_quantiles, exact_median
 from cohortlens.operators.ranking import top_bottom, top_groups, with_positions
 from cohortlens.presets import CANADA, HISTOGRAM_BINS, PRESETS, US, CohortPreset
+from cohortlens.schema import SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.sources.facts import stored_facts
 from cohortlens.sources.literals import literal_table
 from cohortlens.sources.tables import raw_rows, region_codes
@@ -418,8 +427,6 @@ def compare_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_entities_job(spark: SparkSession, data_dir: str, picks: Sequence[str] | None = None) -> DataFrame:
     """Fact rows of up to three picked 'municipality, region' labels (any
     country); default picks are the US cohort's three smallest labels."""
-    from cohortlens.operators.filters import fact_projection, select_entities
-
     f = facts(spark, data_dir)
     if picks is None:
         picks = default_picks(cohort_filter(f, US))
@@ -528,3 +535,50 @@ def tier_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(spark, data_dir).select(
         "workbook", "sheet_row", "tier", fill_color().alias("fill_color"), hex_color().alias("hex_color")
     )
+
+
+# -------------------------------------------------------------- added reports
+
+
+def usd_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and region: capex in US dollars per resident.
+
+    Uses the precomputed ``capex_usd_equiv`` so regions of both countries
+    read on one scale; totals stay per country.  Dollar amounts are summed
+    as exact decimals, so the total does not depend on summation order.
+    """
+    f = facts(spark, data_dir)
+    rows = f.filter(F.col("country").isin([p.country for p in BOTH]) & F.col("state_province").isNotNull())
+    usd = F.col("capex_usd_equiv").cast("decimal(38,6)")
+    out = rows.groupBy("country", "state_province").agg(
+        F.coalesce(F.sum(usd), F.lit(0).cast("decimal(38,6)")).cast("double").alias("total_usd"),
+        F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("total_pop"),
+        F.count("capex_usd_equiv").alias("n_priced"),
+    )
+    ratio = F.when(F.col("total_pop") == 0, F.lit(None)).otherwise(F.col("total_usd") / F.col("total_pop").cast("double"))
+    return out.select("country", "state_province", "total_usd", "total_pop", "n_priced", ratio.alias("usd_per_capita"))
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and fiscal year of the latest submissions: weighted capex
+    per resident and its change from the region's previous year present.
+
+    Only the latest submitted row of each municipality-year counts, so a
+    revision replaces the figures it corrects.  The window runs within one
+    region over its fiscal years, a handful of rows per partition.
+    """
+    current = latest_per_key(stored_facts(spark, data_dir, with_lineage=True), SUBMISSION_KEY, SUBMISSION_ORDER)
+    rows = current.filter(F.col("country").isin([p.country for p in BOTH]))
+    yearly = weighted_rollup(rows, ["country", "state_province", "fiscal_year"], label=None)
+    w = Window.partitionBy("country", "state_province").orderBy("fiscal_year")
+    prev_year = F.lag("fiscal_year").over(w)
+    prev_avg = F.lag("weighted_avg").over(w)
+    return yearly.select(
+        "country",
+        "state_province",
+        "fiscal_year",
+        "weighted_avg",
+        prev_year.alias("previous_year"),
+        prev_avg.alias("previous_avg"),
+        (F.col("weighted_avg") - prev_avg).alias("change"),
+    )

@@ -18,15 +18,13 @@ from cohortlens.operators.filters import cohort_filter, fact_projection
 from cohortlens.operators.keyed import upsert_latest
 from cohortlens.plans.cohort_jobs import facts
 from cohortlens.presets import PRESETS
-from cohortlens.schema import FACT_COLUMNS
+from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
 from cohortlens.sources.facts import spread_small_scan, stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
 from cohortlens.sources.store import read_latest, write_version
 from cohortlens.sources.tables import raw_rows
 
-SUBMISSION_KEY = ("country", "state_province", "municipality", "fiscal_year")
-SUBMISSION_ORDER = ("file_modified_at", "workbook", "sheet_row")
 
 
 @dataclass(frozen=True)

@@ -69,6 +69,10 @@ FACET_COLUMNS: tuple[str, ...] = (
     "notes",
 )
 
+# A submission is one municipality-year; later workbooks revise earlier ones.
+SUBMISSION_KEY: tuple[str, ...] = ("country", "state_province", "municipality", "fiscal_year")
+SUBMISSION_ORDER: tuple[str, ...] = ("file_modified_at", "workbook", "sheet_row")
+
 # Key of a municipality in the coordinate lookup.
 PLACE_KEY: tuple[str, ...] = ("country", "state_province", "municipality")
 

@@ -78,4 +78,6 @@ ALL_JOBS = {
     "scale_to_max": geo_jobs.scale_to_max,
     "sort_nulls_last": fact_jobs.sort_nulls_last_job,
     "top_bottom": cohort_jobs.top_bottom_ranking,
+    "usd_region_rollup": cohort_jobs.usd_region_rollup,
+    "year_over_year_change": cohort_jobs.year_over_year_change,
 }
