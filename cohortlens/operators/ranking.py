@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.presets import SHOW_ALL_UP_TO, TOP_GROUPS, TOP_K
 from cohortlens.session import ensure_checkpoint_dir
 
 FACT_TIE_KEY: tuple[str, ...] = ("workbook", "sheet_row")
@@ -95,8 +96,8 @@ def top_bottom(
     group: Sequence[str],
     value: str,
     tie_key: Sequence[str] = FACT_TIE_KEY,
-    k: int = 10,
-    all_up_to: int = 20,
+    k: int = TOP_K,
+    all_up_to: int = SHOW_ALL_UP_TO,
     tags: tuple[str, str, str] = ("All", "Top 10", "Bottom 10"),
 ) -> DataFrame:
     """Rank rows by ``value`` descending within each group.
@@ -128,7 +129,7 @@ def top_groups(
     rollup: DataFrame,
     value: str = "weighted_avg",
     key: str = "state_province",
-    k: int = 25,
+    k: int = TOP_GROUPS,
     count_name: str = "n_groups",
 ) -> DataFrame:
     """The ``k`` groups with the highest ``value`` (NULL lowest, ties by key),

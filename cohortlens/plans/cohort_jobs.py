@@ -30,7 +30,7 @@ from cohortlens.operators.filters import (
 from cohortlens.operators.keyed import latest_per_key
 from cohortlens.operators.quantiles import approx_quantiles, exact_median
 from cohortlens.operators.ranking import top_bottom, top_groups, with_positions
-from cohortlens.presets import CANADA, HISTOGRAM_BINS, PRESETS, US, CohortPreset
+from cohortlens.presets import CANADA, HISTOGRAM_BINS, PRESETS, TOP_GROUPS, US, CohortPreset
 from cohortlens.schema import SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.sources.facts import stored_facts
 from cohortlens.sources.literals import literal_table
@@ -150,7 +150,7 @@ def region_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def region_leaderboard(cohort: DataFrame, k: int = 25) -> DataFrame:
+def region_leaderboard(cohort: DataFrame, k: int = TOP_GROUPS) -> DataFrame:
     """Top ``k`` regions of a filtered cohort by weighted capex per resident."""
     rollup = weighted_rollup(cohort, ["state_province"])
     return top_groups(rollup, k=k).select(*LEADERBOARD_COLUMNS)

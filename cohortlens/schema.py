@@ -87,14 +87,6 @@ def _field_type(name: str) -> T.DataType:
 
 FACT_SCHEMA = T.StructType([T.StructField(c, _field_type(c), True) for c in FACT_COLUMNS])
 
-COORD_SCHEMA = T.StructType(
-    [
-        T.StructField("lat", T.DoubleType(), True),
-        T.StructField("lon", T.DoubleType(), True),
-        T.StructField("display", T.StringType(), True),
-    ]
-)
-
 # Raw workbook rows: lineage columns, then every contract cell as text.
 RAW_SCHEMA = T.StructType(
     [

@@ -19,11 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import finite_or_null, number_text, parse_double, parse_whole, whole_number_parts
+from cohortlens.functions.numbers import finite_or_null, number_text, parse_double, whole_number_parts
 from cohortlens.schema import (
     CONTRACT_COLUMNS,
     DOUBLE_COLUMNS,
-    FACT_COLUMNS,
     INTEGER_COLUMNS,
     NUMBER_COLUMNS,
     SOURCE_COLUMNS,
@@ -48,15 +47,6 @@ def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str] = CONTRA
     return df
 
 
-def typed_column(name: str):
-    """One cell typed in a single expression (for small projections)."""
-    if name in INTEGER_COLUMNS:
-        return parse_whole(name, name).alias(name)
-    if name in DOUBLE_COLUMNS:
-        return parse_double(name).alias(name)
-    return F.col(name).cast("string").alias(name)
-
-
 def type_fact_rows(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Contract check plus typing: raw workbook rows to fact rows.
 
@@ -141,7 +131,3 @@ def write_counted(df: DataFrame, writer_fn) -> int:
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     writer_fn(observed)
     return int(obs.get["n"])
-
-
-def fact_columns(df: DataFrame) -> list[str]:
-    return [c for c in FACT_COLUMNS if c in df.columns]
