@@ -20,7 +20,7 @@ from cohortlens.plans.cohort_jobs import facts
 from cohortlens.presets import PRESETS
 from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
-from cohortlens.sources.facts import spread_small_scan, stored_facts
+from cohortlens.sources.facts import LINEAGE_EXTRA, SORT_KEY, spread_small_scan, stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
 from cohortlens.sources.store import read_latest, write_version
 from cohortlens.sources.tables import raw_rows
@@ -38,10 +38,14 @@ def ingest(raw: DataFrame, table: str, partition_by: list[str] | None = None) ->
     """Type raw workbook rows and write them as the table's next version.
 
     Fails naming every missing contract column before anything is written;
-    columns outside the contract are dropped.  The row count is observed
-    during the write.
+    columns outside the contract are dropped (the file time is kept for
+    merges).  Rows are sorted within files by country, region and year for
+    row-group pruning.  The row count is observed during the write.  A
+    session pointing ``spark.cohortlens.typedFactsTable`` at ``table`` makes
+    every job read it.
     """
-    typed = type_fact_rows(raw)
+    extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
+    typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
     version, rows = write_version(typed, table, partition_by)
     return IngestResult(table, version, rows)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,6 +30,11 @@ from cohortlens.sources.tables import table_path
 SORT_KEY = ("country", "state_province", "fiscal_year")
 STORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("file_modified_at", T.TimestampType(), True)])
 LINEAGE_EXTRA = ("file_modified_at",)
+# Bumped whenever the stored layout (columns, sort order, file spread)
+# changes, so tables written by an older layout are never read.
+LAYOUT = 2
+# Session setting naming a typed fact table to read instead of ingesting.
+TYPED_TABLE_KEY = "spark.cohortlens.typedFactsTable"
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -59,22 +65,40 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def typed_table(spark: SparkSession, raw_path: str) -> str:
-    return f"{shared_dir(spark)}/cohortlens/typed_facts/{fingerprint(spark, raw_path)}"
+    """Folder of the typed table for the current raw files and layout."""
+    return f"{shared_dir(spark)}/cohortlens/typed_facts/layout{LAYOUT}/{fingerprint(spark, raw_path)}"
 
 
 def stored_facts(spark: SparkSession, data_dir: str, with_lineage: bool = False) -> DataFrame:
     """Typed fact rows of ``data_dir``, ingesting them on first use.
 
-    With ``with_lineage`` the rows also carry ``file_modified_at``.
+    With ``with_lineage`` the rows also carry ``file_modified_at``.  When the
+    session sets ``spark.cohortlens.typedFactsTable`` to a table folder
+    written by ingest, its latest version is read directly: with millions of
+    raw files that spares listing them on every query.
     """
-    raw_path = table_path(data_dir, "capex_rows")
+    pinned = spark.conf.get(TYPED_TABLE_KEY, None)
+    if pinned:
+        rows = read_latest(spark, pinned, STORED_SCHEMA)
+        if rows is None:
+            raise FileNotFoundError(f"{TYPED_TABLE_KEY} names {pinned}, which has no committed version")
+    else:
+        rows = _ingested(spark, table_path(data_dir, "capex_rows"))
+    cols = list(FACT_COLUMNS) + (list(LINEAGE_EXTRA) if with_lineage else [])
+    return rows.select(*cols)
+
+
+def _ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     table = typed_table(spark, raw_path)
     rows = read_latest(spark, table, STORED_SCHEMA)
     if rows is None:
         raw = spread_small_scan(spark.read.parquet(raw_path))
         extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
         typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
-        write_version(typed, table)
+        try:
+            write_version(typed, table)
+        except AnalysisException:
+            # Another job committed the same version first; its rows are the same.
+            pass
         rows = read_latest(spark, table, STORED_SCHEMA)
-    cols = list(FACT_COLUMNS) + (list(LINEAGE_EXTRA) if with_lineage else [])
-    return rows.select(*cols)
+    return rows

@@ -309,3 +309,21 @@ def test_read_workbooks(spark, tmp_path):
     with pytest.raises(MissingColumnsError) as err:
         read_workbooks(spark, str(broken))
     assert err.value.missing == ["tier", "notes"]
+
+
+def test_jobs_read_a_pinned_typed_table(spark, small_dir, tmp_path):
+    from cohortlens.plans import cohort_jobs
+    from cohortlens.sources.facts import TYPED_TABLE_KEY
+    from cohortlens.sources.tables import raw_rows
+
+    table = str(tmp_path / "facts")
+    result = maintenance_jobs.ingest(raw_rows(spark, small_dir), table)
+    assert result.rows_written == raw_rows(spark, small_dir).count() and result.version == 1
+    expected = {tuple(r) for r in cohort_jobs.region_rollup(spark, small_dir).collect()}
+    spark.conf.set(TYPED_TABLE_KEY, table)
+    try:
+        pinned = {tuple(r) for r in cohort_jobs.region_rollup(spark, "/nonexistent").collect()}
+        latest = maintenance_jobs.latest_submissions(spark, "/nonexistent", str(tmp_path / "current")).count()
+    finally:
+        spark.conf.unset(TYPED_TABLE_KEY)
+    assert pinned == expected and latest > 0
