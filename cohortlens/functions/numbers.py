@@ -42,19 +42,27 @@ def parse_double(col: Column | str) -> Column:
     return finite_or_null(number_text(col).try_cast("double"))
 
 
-def whole_number_parts(col: Column | str) -> tuple[Column, Column, Column]:
-    """(readable, whole, value) for an integer cell.
-
-    ``value`` is the bigint of a readable whole literal.  A readable literal
-    that does not fit an exact decimal falls back to double precision.
+def whole_reading(exact: Column, approx: Column) -> tuple[Column, Column]:
+    """(fraction, value) of a readable integer cell from its exact decimal
+    and double readings.
+
+    A literal too large for the exact decimal (magnitude 1e20 or more) is
+    beyond bigint anyway and reads as NULL.  Otherwise it is a fraction when
+    either reading has a remainder (the double catches digits below the
+    decimal's 18 places, such as 1e-30), and its value is the bigint of the
+    exact reading, NULL when out of range.
     """
+    fits = exact.isNotNull()
+    fraction = fits & ((exact % F.lit(1) != F.lit(0)) | (approx % F.lit(1.0) != F.lit(0.0)))
+    value = F.when(fits, exact.try_cast("bigint"))
+    return fraction, value
+
+
+def whole_number_parts(col: Column | str) -> tuple[Column, Column, Column]:
+    """(readable, fraction, value) for an integer cell."""
     text = number_text(col)
-    exact = text.try_cast(_EXACT)
-    approx = text.try_cast("double")
-    readable = text.isNotNull()
-    whole = F.when(exact.isNotNull(), exact == F.floor(exact)).otherwise(approx == F.floor(approx))
-    value = F.coalesce(exact.try_cast("bigint"), approx.try_cast("bigint"))
-    return readable, whole, value
+    fraction, value = whole_reading(text.try_cast(_EXACT), text.try_cast("double"))
+    return text.isNotNull(), fraction, value
 
 
 def parse_whole(col: Column | str, column_name: str) -> Column:
@@ -65,14 +73,14 @@ def parse_whole(col: Column | str, column_name: str) -> Column:
     a count or an amount would corrupt every total built on it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    readable, whole, value = whole_number_parts(c)
+    readable, fraction, value = whole_number_parts(c)
     message = F.concat(
         F.lit(f"column {column_name}: value is not a whole number: '"),
         c,
         F.lit("'"),
     )
     return (
-        F.when(readable & ~whole, F.raise_error(message).cast("bigint"))
+        F.when(readable & fraction, F.raise_error(message).cast("bigint"))
         .when(readable, value)
         .otherwise(F.lit(None).cast("bigint"))
     )

@@ -32,7 +32,7 @@ STORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("file_modified_
 LINEAGE_EXTRA = ("file_modified_at",)
 # Bumped whenever the stored layout (columns, sort order, file spread)
 # changes, so tables written by an older layout are never read.
-LAYOUT = 2
+LAYOUT = 3
 # Session setting naming a typed fact table to read instead of ingesting.
 TYPED_TABLE_KEY = "spark.cohortlens.typedFactsTable"
 

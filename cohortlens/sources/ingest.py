@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import finite_or_null, number_text, parse_double, whole_number_parts
+from cohortlens.functions.numbers import finite_or_null, number_text, parse_double, whole_number_parts, whole_reading
 from cohortlens.schema import (
     CONTRACT_COLUMNS,
     DOUBLE_COLUMNS,
@@ -85,13 +85,11 @@ def type_fact_rows(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataF
             return F.col(c)
         if c in DOUBLE_COLUMNS:
             return finite_or_null(F.col(f"__x_{c}")).alias(c)
-        exact, approx = F.col(f"__d_{c}"), F.col(f"__x_{c}")
         readable = F.col(f"__t_{c}").isNotNull()
-        whole = F.when(exact.isNotNull(), exact == F.floor(exact)).otherwise(approx == F.floor(approx))
-        value = F.coalesce(exact.try_cast("bigint"), approx.try_cast("bigint"))
+        fraction, value = whole_reading(F.col(f"__d_{c}"), F.col(f"__x_{c}"))
         message = F.concat(F.lit(f"column {c}: value is not a whole number: '"), F.col(f"__r_{c}"), F.lit("'"))
         return (
-            F.when(readable & ~whole, F.raise_error(message).cast("bigint"))
+            F.when(readable & fraction, F.raise_error(message).cast("bigint"))
             .when(readable, value)
             .otherwise(F.lit(None).cast("bigint"))
             .alias(c)
@@ -110,7 +108,7 @@ def rejected_cells(raw: DataFrame) -> DataFrame:
     long = raw.select("workbook", "sheet_row", *NUMBER_COLUMNS).unpivot(
         ["workbook", "sheet_row"], list(NUMBER_COLUMNS), "column_name", "raw_text"
     )
-    readable, whole, value = whole_number_parts("raw_text")
+    readable, fraction, value = whole_number_parts("raw_text")
     is_integer_col = F.col("column_name").isin(*INTEGER_COLUMNS)
     typed_null = F.when(is_integer_col, ~readable | value.isNull()).otherwise(
         parse_double("raw_text").isNull()

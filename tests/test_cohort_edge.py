@@ -110,3 +110,20 @@ def test_region_abbreviation(spark):
 def test_score_quadrant(spark, edge):
     got = {r.sheet_row: r.q for r in edge.filter("country = 'Canada'").select("sheet_row", score_quadrant().alias("q")).collect()}
     assert got == {2: "Leaders", 3: "Visionaries", 4: None}
+
+
+def test_cohort_report_sections(spark, edge_dir):
+    import json
+
+    from cohortlens.plans import reports
+
+    sections = reports.cohort_report(spark, edge_dir, CANADA)
+    assert {"kpis", "tier_counts", "ranking", "map", "distribution", "rollup", "comparison", "mixed_years", "score_scatter", "drill_down"} <= set(sections)
+    kpi = sections["kpis"].collect()[0]
+    assert (kpi.n, kpi.total_capex) == (3, 355000600)
+    assert "fx_rate_to_usd" not in sections["drill_down"].columns
+    table = reports.report_table(sections)
+    rows = table.filter("section = 'tier_counts'").collect()
+    assert sorted((json.loads(r.row_json)["tier"], json.loads(r.row_json)["n"]) for r in rows) == [("Leaders", 1), ("Visionaries", 2)]
+    us = reports.cohort_report(spark, edge_dir, US, tiers=["Leaders"], population=(150000, 300000))
+    assert us["kpis"].collect()[0].n == 1

@@ -58,3 +58,12 @@ def test_rejected_cells(spark):
     ]
     got = sorted((r.sheet_row, r.column_name, r.raw_text) for r in rejected_cells(raw_frame(spark, recs)).collect())
     assert got == [(2, "capex_local", "TBD"), (2, "population", "152,340"), (3, "capex_per_capita", "NaN")]
+
+
+def test_extreme_literals(spark):
+    assert _typed(spark, "population", ["1e25", "-9223372036854775808", "9223372036854775808", "1.5e1"]) == [
+        None, -9223372036854775808, None, 15,
+    ]
+    df = type_fact_rows(raw_frame(spark, [raw_record(workbook="w", sheet_row=2, population="1e-30")]))
+    with pytest.raises(Exception, match="not a whole number"):
+        df.collect()
