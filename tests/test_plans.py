@@ -21,6 +21,9 @@ def test_no_python_evaluation(spark, small_dir, name):
 
 
 def test_leaderboard_filters_are_pushed(spark, small_dir):
+    # Jobs that share one read persist it; start from an empty cache so the
+    # plan shows the Parquet scan rather than a cached relation.
+    spark.catalog.clearCache()
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
         plan = _plan(cohort_jobs.us_region_leaderboard(spark, small_dir))
