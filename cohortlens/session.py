@@ -26,6 +26,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Let Spark remove checkpoint files of numbered results it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
