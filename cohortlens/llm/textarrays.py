@@ -128,3 +128,16 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(words.hashes * up[:n], out=sums[1:])
     at = np.flatnonzero(words.rows[length - 1:] == words.rows[:n - length + 1])
     return at, mix((sums[at + length] - sums[at]) * down[at])
+
+
+def word_counts(column: pa.Array) -> pa.Array:
+    """Number of words of each text; null counts as empty."""
+    data, offsets = text_buffers(column)
+    counts = [np.zeros(0, np.int64)]
+    for a, b in slices(offsets):
+        inside = np.append(False, _IS_WORD[data[offsets[a]:offsets[b]]])
+        new_row = np.zeros(len(inside), bool)
+        new_row[offsets[a:b] - offsets[a]] = True
+        first = np.append(0, np.cumsum(inside[1:] & (~inside[:-1] | new_row[:-1])))
+        counts.append(np.diff(first[offsets[a:b + 1] - offsets[a]]))
+    return pa.array(np.concatenate(counts))
