@@ -93,7 +93,7 @@ def _links(sizes: np.ndarray, sets: list, sides: np.ndarray, percent: int) -> tu
     a, b = np.zeros(1, np.int64), np.zeros(1, np.int64)
     for depth in range(top, -1, -1):
         la, lb = at(left, depth), at(right, depth)
-        keep = []
+        keep = [np.zeros(0, bool)]
         for part in range(0, len(a), 1 << 14):
             x, y = a[part:part + (1 << 14)], b[part:part + (1 << 14)]
             most = np.bitwise_count(la[0][x] & lb[0][y]).sum(axis=1, dtype=np.int64)

@@ -44,7 +44,7 @@ def made_up_rows():
         base = [word() for _ in range(rng.choice([3, 5, 20, 60, 200]))]
         for _ in range(rng.choice([1, 2, 9, 25])):
             w = list(base)
-            for _ in range(rng.randint(0, max(1, len(w) // 40))):
+            for _ in range(rng.randint(0, max(1, len(w) // (10 if family % 3 else 40)))):
                 w[rng.randrange(len(w))] = word()
             rows.append((rng.randrange(10**6), rng.choice([" ", "\n"]).join(w).upper() if rng.random() < 0.2 else " ".join(w), 1))
     return list({r[0]: r for r in rows}.values()) + [(-1, None, 1), (-2, "", 1), (-3, " \t", 1), (-4, "one two", 1), (-5, "One two", 1), (-6, "two one", 1), (-7, "w " * 9000, 1)]
