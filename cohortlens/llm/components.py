@@ -15,13 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one with very many neighbours is no burden.
     """
     a, b = edges.columns
-    links = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").distinct()
+    links = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").distinct().checkpoint()
     labels = None
-    while True:
+    while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         parents = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).checkpoint()
-        if parents.isEmpty():
-            break
         if labels is None:
             labels = parents.select(F.col("a").alias("node"), F.col("to").alias("component"))
         else:
@@ -30,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [parents.select(F.col("a").alias(c), F.col("to").alias(f"{c}_to")) for c in ("a", "b")]
         links = (
             links.join(ends[0], "a").join(ends[1], "b")
-            .select(F.col("a_to").alias("a"), F.col("b_to").alias("b")).filter("a != b").distinct()
+            .select(F.col("a_to").alias("a"), F.col("b_to").alias("b")).filter("a != b").distinct().checkpoint()
         )
     if labels is None:
-        return parents.select(F.col("a").alias("node"), F.col("to").alias("component"))
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return labels.checkpoint()
