@@ -137,27 +137,27 @@ def mix_sources(
         return sized.select("id", "size", "sources", F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("source_size"), "size")
     targets = source_targets(sizes, weights, sum(patterns.values()), repeats)
     flows = route(patterns, targets, repeats)
-    plan = []
+    planned = {}
     for p, words in patterns.items():
-        taken = sum(flows[p].values())
-        whole, rest = divmod(taken, words) if words else (0, 0)
-        plan.append((list(p), sum(targets[s] for s in p), sum(sizes[s] for s in p), whole, rest))
-    planned = docs.sparkSession.createDataFrame(
-        plan, "sources array<string>, target double, source_size long, whole long, rest long"
-    )
+        whole, rest = divmod(sum(flows[p].values()), words) if words else (0, 0)
+        planned[p] = (list(p), float(sum(targets[s] for s in p)), sum(sizes[s] for s in p), whole, rest)
+    small = docs.sparkSession.createDataFrame(
+        list(planned.values()), "sources array<string>, target double, source_size long, whole long, rest long")
+    # The slot in which each pattern reaches its words, and the part of it that is taken.
     so_far = Window.partitionBy("sources").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
+    reached = (
         by_slot.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-        .join(planned, "sources")
+        .join(small, by_slot["sources"].eqNullSafe(small["sources"]))
         .filter("before <= rest and rest < before + words")
-        .select("sources", "target", "source_size", "whole", F.col("slot").alias("cut"), ((F.col("rest") - F.col("before")) / F.col("words")).alias("part"))
+        .select(by_slot["sources"], "slot", ((F.col("rest") - F.col("before")) / F.col("words")).alias("part"))
     )
-    cuts = docs.sparkSession.createDataFrame(cut.collect(), cut.schema)
-    empty = planned.join(cuts, "sources", "left_anti").select(
-        "sources", "target", "source_size", "whole", F.lit(0).alias("cut"), F.lit(0.0).alias("part"))
+    cuts = {tuple(r.sources): (r.slot, r.part) for r in reached.collect()}
+    plan = docs.sparkSession.createDataFrame(
+        [(*row[:4], *cuts.get(p, (0, 0.0))) for p, row in planned.items()],
+        "sources array<string>, target double, source_size long, whole long, cut int, part double")
     extra = F.when(F.col("slot") < F.col("cut"), F.col("size")).when(
         F.col("slot") == F.col("cut"), F.round(F.col("size") * F.col("part")).cast("long")).otherwise(F.lit(0))
-    return sized.join(cuts.unionByName(empty), "sources").select(
+    return sized.join(plan, "sources").select(
         "id", "size", "sources", "target", "source_size", (F.col("whole") * F.col("size") + extra).alias("taken")
     )
 
