@@ -18,6 +18,10 @@ NUMBER_LITERAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # The literal with optional surrounding white space; group 1 is the number.
 _PADDED_NUMBER = r"(?U)^\s*(" + NUMBER_LITERAL + r")\s*$"
 
+# Exponents of four and more digits all read as 999: the value is as much zero
+# or out of range, and exact arithmetic stays fast.
+_FAR_EXPONENT = r"([eE][+-]?)0*[1-9][0-9]{3,}$"
+
 # Exact decimal used to test whole values before narrowing to bigint.
 _EXACT = "decimal(38,18)"
 
@@ -28,7 +32,8 @@ _NEG_INF = float("-inf")
 def number_text(col: Column | str) -> Column:
     """The trimmed numeric literal of a text cell, or NULL when it does not read."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.regexp_extract(c, _PADDED_NUMBER, 1), F.lit(""))
+    text = F.nullif(F.regexp_extract(c, _PADDED_NUMBER, 1), F.lit(""))
+    return F.regexp_replace(text, _FAR_EXPONENT, "$1999")
 
 
 def finite_or_null(value: Column) -> Column:
@@ -42,26 +47,29 @@ def parse_double(col: Column | str) -> Column:
     return finite_or_null(number_text(col).try_cast("double"))
 
 
-def whole_reading(exact: Column, approx: Column) -> tuple[Column, Column]:
-    """(fraction, value) of a readable integer cell from its exact decimal
-    and double readings.
+def whole_reading(text: Column, exact: Column, approx: Column) -> tuple[Column, Column]:
+    """(fraction, value) of a readable integer cell from its literal and the
+    literal's exact decimal and double readings.
 
     A literal too large for the exact decimal (magnitude 1e20 or more) is
     beyond bigint anyway and reads as NULL.  Otherwise it is a fraction when
     either reading has a remainder (the double catches digits below the
-    decimal's 18 places, such as 1e-30), and its value is the bigint of the
+    decimal's 18 places, such as 1e-30) or when a literal with a digit other
+    than 0 reads as zero, such as 7e-400, and its value is the bigint of the
     exact reading, NULL when out of range.
     """
     fits = exact.isNotNull()
-    fraction = fits & ((exact % F.lit(1) != F.lit(0)) | (approx % F.lit(1.0) != F.lit(0.0)))
-    value = F.when(fits, exact.try_cast("bigint"))
+    zero = ~text.rlike("^[^eE]*[1-9]")
+    vanished = (exact == F.lit(0)) & ~zero
+    fraction = fits & ((exact % F.lit(1) != F.lit(0)) | (approx % F.lit(1.0) != F.lit(0.0)) | vanished)
+    value = F.when(zero, F.lit(0).cast("bigint")).when(fits, exact.try_cast("bigint"))
     return fraction, value
 
 
 def whole_number_parts(col: Column | str) -> tuple[Column, Column, Column]:
     """(readable, fraction, value) for an integer cell."""
     text = number_text(col)
-    fraction, value = whole_reading(text.try_cast(_EXACT), text.try_cast("double"))
+    fraction, value = whole_reading(text, text.try_cast(_EXACT), text.try_cast("double"))
     return text.isNotNull(), fraction, value
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import cache_key, country_display_name, place_query
-from cohortlens.schema import PLACE_KEY
+from cohortlens.schema import PLACE_KEY, SOURCE_COLUMNS
 
 LOOKUP_COLUMNS = ("cache_key", "lat", "lon", "display")
 _SALT_BUCKETS = 4096
@@ -48,7 +48,8 @@ def apply_overrides(entries: DataFrame, overrides: DataFrame) -> DataFrame:
 def _salted_key(df: DataFrame, key: F.Column) -> F.Column:
     """The key itself, or for a NULL key a value no lookup key can equal,
     spread over ``_SALT_BUCKETS`` buckets by a hash of the row."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_SALT_BUCKETS))
+    rows = [c for c in SOURCE_COLUMNS if c in df.columns] or df.columns
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows]), F.lit(_SALT_BUCKETS))
     return F.coalesce(key, F.concat(F.lit("\u0000"), salt.cast("string")))
 
 

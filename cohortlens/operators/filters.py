@@ -44,8 +44,11 @@ def range_condition(df: DataFrame, column: str, lo, hi) -> Column:
     inward so the literal keeps the column's type and still reaches the
     Parquet scan as a pushed filter."""
     if _integral(_dtype(df, column)):
-        lo = None if lo is None else int(math.ceil(lo))
-        hi = None if hi is None else int(math.floor(hi))
+        # A bound no bigint reaches either matches nothing or is no limit.
+        if (lo is not None and lo >= 2**63) or (hi is not None and hi < -(2**63)):
+            return F.lit(False)
+        lo = None if lo is None else int(math.ceil(max(lo, -(2**63))))
+        hi = None if hi is None else int(math.floor(hi)) if hi < 2**63 else 2**63 - 1
     c = F.col(column)
     if lo is None and hi is None:
         return c.isNotNull()

@@ -2,23 +2,13 @@
 
 ``exact_middle_values`` finds the two middle values of each group (equal for
 an odd count) without holding a whole group in one task, which is what a
-plain ``median`` aggregate does in its final merge.  It narrows a bracket
-around the target ranks:
+plain ``median`` aggregate does in its final merge:
 
-1. one aggregation counts each group;
-2. while a group's bracket holds more than ``final_limit`` rows, one
-   aggregation over the rows inside the bracket computes a grid of
-   approximate quantiles (``percentile_approx``, a mergeable sketch of
-   bounded size) and picks the grid cells that contain the target ranks,
-   widened by one cell on each side; the next pass counts the rows below
-   the new bracket and checks that the targets are still inside;
-3. once every bracket is small, a window ranks the bracket rows of each
-   group (at most ``final_limit`` rows per group) and picks the targets.
-
-Each pass shrinks the bracket by about ``grid / 3``, so even 10^12 rows
-need only a few passes.  A bracket whose ends are equal already holds the
-answer.  The per-group bookkeeping collected on the driver has one row per
-group.
+1. one aggregation counts the rows of each distinct value, so a value shared
+   by any number of rows is one row from here on;
+2. the counts are dealt by group and value into ranges, and each range is
+   added up; running totals over the ranges tell which hold the middle ranks;
+3. only those ranges are searched.
 """
 
 from __future__ import annotations
@@ -28,100 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.sources.literals import literal_table
-
-FINAL_LIMIT = 200_000
-GRID = 1000
-ACCURACY = 100_000
-MAX_PASSES = 12
-
-
-def _bracket_pass(values: DataFrame, group: list[str], brackets: DataFrame) -> DataFrame:
-    """Counts below and inside each group's bracket and a quantile grid of the
-    rows inside it."""
-    grid = F.lit([i / GRID for i in range(GRID + 1)])
-    joined = values.join(brackets, group, "inner")
-    lo_ok = F.col("lo").isNull() | (F.col("v") >= F.col("lo"))
-    hi_ok = F.col("hi").isNull() | (F.col("v") <= F.col("hi"))
-    inside = lo_ok & hi_ok
-    below = F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))
-    return joined.groupBy(*group).agg(
-        F.count_if(below).alias("below"),
-        F.count_if(inside).alias("inside"),
-        F.percentile_approx(F.when(inside, F.col("v")), grid, ACCURACY).alias("grid"),
-    )
+from cohortlens.session import ensure_checkpoint_dir
 
 
 def exact_middle_values(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group with at least one non-NULL value: ``n``, and ``v1``, ``v2``,
     the values at 1-based ranks (n+1)//2 and n//2+1 in ascending order."""
     group = list(group)
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     values = df.select(*group, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-
-    sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    state = [r.asDict() for r in sizes.collect()]
-    for s in state:
-        s.update(lo=None, hi=None, below=0, inside=s["n"])
-        s["k1"] = (s["n"] + 1) // 2
-        s["k2"] = s["n"] // 2 + 1
-
-    schema = ", ".join([f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group] + ["lo double", "hi double"])
-    for _ in range(MAX_PASSES):
-        open_groups = [s for s in state if s["inside"] > FINAL_LIMIT and not (s["lo"] is not None and s["lo"] == s["hi"])]
-        if not open_groups:
-            break
-        brackets = literal_table(spark, [tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in open_groups], schema)
-        stats = {tuple(r[g] for g in group): r for r in _bracket_pass(values, group, brackets).collect()}
-        for s in open_groups:
-            r = stats[tuple(s[g] for g in group)]
-            s["below"], s["inside"] = r["below"], r["inside"]
-            t1, t2 = s["k1"] - s["below"], s["k2"] - s["below"]
-            if t1 < 1 or t2 > s["inside"]:
-                s["lo"], s["hi"] = None, None
-                continue
-            qs = r["grid"]
-            i1 = max(0, int((t1 - 1) * GRID // s["inside"]) - 1)
-            i2 = min(GRID, int((t2 - 1) * GRID // s["inside"]) + 2)
-            s["lo"], s["hi"] = qs[i1], qs[i2]
-        recount = [s for s in open_groups if s["lo"] is not None]
-        if recount:
-            brackets = literal_table(spark, [tuple(s[g] for g in group) + (s["lo"], s["hi"]) for s in recount], schema)
-            counts = (
-                values.join(brackets, group, "inner")
-                .groupBy(*group)
-                .agg(
-                    F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                    F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
-                )
-                .collect()
-            )
-            for r in counts:
-                s = next(x for x in recount if tuple(x[g] for g in group) == tuple(r[g] for g in group))
-                if s["k1"] - r["below"] >= 1 and s["k2"] - r["below"] <= r["inside"]:
-                    s["below"], s["inside"] = r["below"], r["inside"]
-                else:
-                    s["lo"], s["hi"], s["below"], s["inside"] = None, None, 0, s["n"]
-    else:
-        raise RuntimeError("exact quantile search did not converge")
-
-    rows = [tuple(s[g] for g in group) + (s["lo"], s["hi"], s["below"], s["k1"], s["k2"], s["n"]) for s in state]
-    plan_schema = schema + ", below long, k1 long, k2 long, n long"
-    plan = literal_table(spark, rows, plan_schema)
-    point = plan.filter(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).select(
-        *group, "n", F.col("lo").alias("v1"), F.col("lo").alias("v2")
-    )
-    ranged = plan.filter(F.col("lo").isNull() | (F.col("lo") != F.col("hi")))
-    inside = values.join(F.broadcast(ranged), group, "inner").filter(
-        (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
+    counts = values.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("c"))
+    # The checkpoint fixes the range borders for the two reads that follow.
+    dealt = counts.repartitionByRange(*group, "v").withColumn("range", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy(*group, "range").agg(F.sum("c").alias("c"))
+    whole = Window.partitionBy(*group)
+    before = F.coalesce(F.sum("c").over(whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    middle = (
+        sums.select(*group, "range", "c", before.alias("before"), F.sum("c").over(whole).alias("n"))
+        .withColumn("k1", F.expr("(n + 1) div 2"))
+        .withColumn("k2", F.expr("n div 2 + 1"))
+        .filter("before < k2 and before + c >= k1")
+        .drop("c")
     )
-    w = Window.partitionBy(*group).orderBy("v")
-    ranked = inside.withColumn("__r", F.row_number().over(w) + F.col("below"))
-    picked = ranked.filter((F.col("__r") == F.col("k1")) | (F.col("__r") == F.col("k2"))).groupBy(*group, "n").agg(
-        F.max(F.when(F.col("__r") == F.col("k1"), F.col("v"))).alias("v1"),
-        F.max(F.when(F.col("__r") == F.col("k2"), F.col("v"))).alias("v2"),
+    running = F.col("before") + F.sum("c").over(Window.partitionBy(*group, "range").orderBy("v"))
+    ranked = dealt.join(middle, [*group, "range"]).withColumn("upto", running)
+    return ranked.groupBy(*group, "n").agg(
+        F.min(F.when(F.col("upto") >= F.col("k1"), F.col("v"))).alias("v1"),
+        F.min(F.when(F.col("upto") >= F.col("k2"), F.col("v"))).alias("v2"),
     )
-    return picked.unionByName(point)
 
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:

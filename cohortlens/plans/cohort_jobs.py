@@ -567,7 +567,9 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     revision replaces the figures it corrects.  The window runs within one
     region over its fiscal years, a handful of rows per partition.
     """
-    current = latest_per_key(stored_facts(spark, data_dir, with_lineage=True), SUBMISSION_KEY, SUBMISSION_ORDER)
+    needed = dict.fromkeys([*SUBMISSION_KEY, *SUBMISSION_ORDER, "capex_local", "population"])
+    submitted = stored_facts(spark, data_dir, with_lineage=True).select(*needed)
+    current = latest_per_key(submitted, SUBMISSION_KEY, SUBMISSION_ORDER)
     rows = current.filter(F.col("country").isin([p.country for p in BOTH]))
     yearly = weighted_rollup(rows, ["country", "state_province", "fiscal_year"], label=None)
     w = Window.partitionBy("country", "state_province").orderBy("fiscal_year")

@@ -20,7 +20,7 @@ from cohortlens.plans.cohort_jobs import facts
 from cohortlens.presets import PRESETS
 from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
-from cohortlens.sources.facts import LINEAGE_EXTRA, SORT_KEY, spread_small_scan, stored_facts
+from cohortlens.sources.facts import LINEAGE_EXTRA, SORT_KEY, spread, stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
 from cohortlens.sources.store import read_latest, write_version
 from cohortlens.sources.tables import raw_rows
@@ -54,13 +54,13 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, table: str | None = Non
     """Ingest every submitted workbook row into the stored fact table and
     return the stored rows."""
     target = table or f"{run_dir(spark, 'facts')}/facts"
-    ingest(spread_small_scan(raw_rows(spark, data_dir)), target)
+    ingest(spread(raw_rows(spark, data_dir)), target)
     return read_latest(spark, target).select(*FACT_COLUMNS)
 
 
 def rejected_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report: number cells with text that did not read."""
-    return rejected_cells(spread_small_scan(raw_rows(spark, data_dir)))
+    return rejected_cells(spread(raw_rows(spark, data_dir)))
 
 
 def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,7 +31,7 @@ STORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("file_modified_
 LINEAGE_EXTRA = ("file_modified_at",)
 # Bumped whenever the stored layout (columns, sort order, file spread)
 # changes, so tables written by an older layout are never read.
-LAYOUT = 3
+LAYOUT = 4
 # Session setting naming a typed fact table to read instead of ingesting.
 TYPED_TABLE_KEY = "spark.cohortlens.typedFactsTable"
 
@@ -54,14 +53,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:32]
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer splits
-    than there are cores (one large row group reads as one task).  A large
-    input already has many splits and is left alone, so it pays no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt evenly over partitions that adaptive execution sizes, because
+    one large row group reads as a single task."""
+    return df.hint("rebalance")
 
 
 def typed_table(spark: SparkSession, raw_path: str) -> str:
@@ -92,13 +87,9 @@ def _ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     table = typed_table(spark, raw_path)
     rows = read_latest(spark, table, STORED_SCHEMA)
     if rows is None:
-        raw = spread_small_scan(spark.read.parquet(raw_path))
+        raw = spread(spark.read.parquet(raw_path))
         extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
         typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
-        try:
-            write_version(typed, table)
-        except AnalysisException:
-            # Another job committed the same version first; its rows are the same.
-            pass
+        write_version(typed, table, first_only=True)
         rows = read_latest(spark, table, STORED_SCHEMA)
     return rows

@@ -86,7 +86,7 @@ def type_fact_rows(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataF
         if c in DOUBLE_COLUMNS:
             return finite_or_null(F.col(f"__x_{c}")).alias(c)
         readable = F.col(f"__t_{c}").isNotNull()
-        fraction, value = whole_reading(F.col(f"__d_{c}"), F.col(f"__x_{c}"))
+        fraction, value = whole_reading(F.col(f"__t_{c}"), F.col(f"__d_{c}"), F.col(f"__x_{c}"))
         message = F.concat(F.lit(f"column {c}: value is not a whole number: '"), F.col(f"__r_{c}"), F.lit("'"))
         return (
             F.when(readable & fraction, F.raise_error(message).cast("bigint"))

@@ -1,15 +1,23 @@
 """Versioned table folders.
 
-A stored table is a folder of numbered versions, ``v000001``, ``v000002``,
-and so on, each a complete Parquet snapshot.  Writing a new version replaces
-the table for readers once Spark's commit marker (``_SUCCESS``) lands; a
-failed or stopped write leaves no marker and is ignored.  Old versions are
-kept, so a job can read the current version while it writes the next one,
-and nothing is ever deleted.
+A stored table is a folder of numbered versions, each a complete Parquet
+snapshot.  The rows of a version lie in a folder with a name of its own; the
+version exists once a small file, ``v000001``, ``v000002`` and so on, names
+that folder.  That file is created only if it is not there yet, so of two
+writers that start together one gets the number and the other takes the next,
+and rows of different writers never mix.  A failed or stopped write leaves no
+such file and is ignored.  Old versions are kept, so a job can read the
+current version while it writes the next one, and nothing is ever deleted.
+
+The folder must be on a file system that can create a file exclusively, as
+HDFS and network mounts do.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.ingest import write_counted
@@ -24,26 +32,32 @@ def _fs(spark: SparkSession, path: str):
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hp, jvm
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
-    fs, hp, jvm = _fs(spark, table)
-    if not fs.exists(hp):
-        return []
-    out = []
-    for status in fs.listStatus(hp):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(name[len(_PREFIX):]), bool(done)))
-    return sorted(out)
-
-
-def version_path(table: str, version: int) -> str:
+def _marker(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
-    done = [v for v, ok in _versions(spark, table) if ok]
-    return done[-1] if done else None
+    """Number of the current version, or None when none is committed."""
+    fs, hp, _ = _fs(spark, table)
+    if not fs.exists(hp):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(hp) if s.isFile() and s.getLen() > 0]
+    found = [int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()]
+    return max(found, default=None)
+
+
+def _commit(spark: SparkSession, table: str, version: int, folder: str) -> bool:
+    """Name ``folder`` as the table's ``version``; false when the number is taken."""
+    fs, hp, _ = _fs(spark, _marker(table, version))
+    try:
+        out = fs.create(hp, False)
+    except Py4JJavaError:
+        if fs.exists(hp):
+            return False
+        raise
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+    return True
 
 
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
@@ -51,25 +65,36 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
 
     A known ``schema`` spares reading file footers to infer it.
     """
-    v = latest_version(spark, table)
-    if v is None:
+    version = latest_version(spark, table)
+    if version is None:
         return None
+    fs, hp, jvm = _fs(spark, _marker(table, version))
+    stream = fs.open(hp)
+    folder = bytes(stream.readAllBytes()).decode("utf-8")
+    stream.close()
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(table, v))
+    return reader.parquet(f"{table.rstrip('/')}/{folder}")
 
 
-def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[int, int]:
-    """Write ``df`` as the next version; returns (version, rows written)."""
+def write_version(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, first_only: bool = False
+) -> tuple[int, int]:
+    """Write ``df`` as the next version; returns (version, rows written).
+
+    With ``first_only`` a version that another writer has committed meanwhile
+    stands, for tables whose content every writer would write alike.
+    """
     spark = df.sparkSession
-    existing = _versions(spark, table)
-    version = (existing[-1][0] + 1) if existing else 1
-    path = version_path(table, version)
+    folder = f"rows-{uuid.uuid4().hex}"
 
     def write(observed: DataFrame) -> None:
         w = observed.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        w.parquet(f"{table.rstrip('/')}/{folder}")
 
     rows = write_counted(df, write)
+    version = (latest_version(spark, table) or 0) + 1
+    while not (first_only and version > 1) and not _commit(spark, table, version, folder):
+        version += 1
     return version, rows

@@ -55,6 +55,7 @@ ALL_JOBS = {
     "hide_columns": fact_jobs.hide_columns_job,
     "select_entities": cohort_jobs.select_entities_job,
     "reconcile_filters": view_jobs.reconcile_filters,
+    "view_usage_summary": view_jobs.view_usage_summary,
     "valid_selection": cohort_jobs.valid_selection,
     "entity_labels": cohort_jobs.entity_labels,
     "ingest_workbooks": maintenance_jobs.ingest_workbooks,

@@ -3,6 +3,7 @@
 import re
 from decimal import Decimal, InvalidOperation
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tables import raw_frame, raw_record
@@ -34,7 +35,11 @@ def python_whole(text):
         d = Decimal(t)
     except InvalidOperation:
         return None
-    if d != d.to_integral_value():
+    if not d:
+        return 0
+    if d.adjusted() > 18:  # beyond bigint; int() would write out every digit
+        return None
+    if d.adjusted() < 0 or d != d.to_integral_value():
         return "fraction"
     v = int(d)
     return v if -(2**63) <= v < 2**63 else None
@@ -56,3 +61,14 @@ def test_typing_matches_python_rules(spark, values):
         assert rows[i].capex_per_capita == python_double(v), v
         if python_whole(v) != "fraction":
             assert rows[i].capex_local == python_whole(v), v
+
+
+@pytest.mark.parametrize("text", ["7e-12345678", "7e-400", "1e-30", "0.5"])
+def test_fractions_stop_the_job_at_once(spark, text):
+    with pytest.raises(Exception, match="not a whole number"):
+        type_fact_rows(raw_frame(spark, [raw_record(workbook="w", sheet_row=1, capex_local=text)])).collect()
+
+
+def test_far_exponents_of_zero_and_of_huge_numbers(spark):
+    recs = [raw_record(workbook="w", sheet_row=i, capex_local=t) for i, t in enumerate(["0e-99999", "7e99999", "-0.0e12345"])]
+    assert [r.capex_local for r in type_fact_rows(raw_frame(spark, recs)).orderBy("sheet_row").collect()] == [0, None, 0]

@@ -15,9 +15,14 @@ def _brute_median(values):
     return (v[(n + 1) // 2 - 1] + v[n // 2]) / 2.0
 
 
-@pytest.mark.parametrize("limit", [quantiles.FINAL_LIMIT, 50])
-def test_exact_median_matches_brute_force(spark, monkeypatch, limit):
-    monkeypatch.setattr(quantiles, "FINAL_LIMIT", limit)
+@pytest.mark.parametrize("plateau, others", [(1500, 1499), (1000, 1000), (1001, 1000)])
+def test_exact_median_beside_a_plateau(spark, plateau, others):
+    values = [0.0] * plateau + [float(x) for x in range(1, others + 1)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double").repartition(5)
+    assert quantiles.exact_median(df, ["g"], "v").collect()[0].median == _brute_median(values)
+
+
+def test_exact_median_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = [("hot", float(rnd.randint(0, 400))) for _ in range(5000)]
     rows += [("ties", 3.0)] * 999 + [("ties", 1.0)]
