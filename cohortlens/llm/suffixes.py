@@ -127,6 +127,7 @@ def drop_repeated_bytes(
     dealt, n = bl.id_blocks(docs, id_col, text_col, block_bytes)
     dealt = dealt.withColumn("key", F.xxhash64("id", "text"))
     bits = bl.bucket_bits(n)
+    shard_bits = bits + 3  # suffixes take some ten times their text while they are ranked
 
     def ask(table: pa.Table) -> pa.Table:
         found = _Stretches(table.sort_by("id"), length)
@@ -161,7 +162,7 @@ def drop_repeated_bytes(
         sent = own.lead[contested & ~earlier]
         all_rows = np.concatenate([rows, own.rows[sent]])
         pieces = [None] * len(rows) + [data[a:b].tobytes() for a, b in zip(own.first[sent], own.last[sent] + length)]
-        shards = np.concatenate([rows % (1 << bits), (own.low[sent] >> np.uint64(64 - bits)).astype(np.int64)])
+        shards = np.concatenate([rows % (1 << shard_bits), (own.low[sent] >> np.uint64(64 - shard_bits)).astype(np.int64)])
         return pa.table({
             "shard": pa.array(shards.astype(np.int32)),
             "block": pa.array(np.full(len(all_rows), table["block"][0].as_py(), np.int32)),
@@ -195,7 +196,7 @@ def drop_repeated_bytes(
             rows = order[(low + k)[own]]
             np.add.at(marks, offsets[rows] + start[own], 1)
             np.subtract.at(marks, offsets[rows] + end[own], 1)
-        gone = np.cumsum(marks[:-1]) > 0
+        gone = np.cumsum(marks[:-1], dtype=np.int32) > 0
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         begins = np.flatnonzero(gone & (edge[:-1] | ~np.append(False, gone[:-1])[:len(gone)]))
