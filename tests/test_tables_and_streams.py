@@ -30,7 +30,7 @@ def _changes(spark, rows):
 
 def test_view_changes_in_time_order(spark):
     views = _views(spark, [(1, "keep", "{}", T0), (2, "edit", "{}", T0), (3, "drop", "{}", T0), (4, "redo", "{}", T0)])
-    t = lambda h: T0 + datetime.timedelta(hours=h)
+    t = lambda h: T0 + datetime.timedelta(hours=h)
     changes = _changes(
         spark,
         [
