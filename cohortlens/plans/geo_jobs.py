@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import formatting as fmt
 from cohortlens.functions.encode import fill_color
-from cohortlens.functions.text import cache_key
+from cohortlens.functions.text import cache_key, strip_whitespace
 from cohortlens.operators.enrich import (
     apply_overrides,
     attach_coords,
@@ -17,7 +17,9 @@ from cohortlens.operators.enrich import (
 )
 from cohortlens.operators.filters import cohort_condition, default_cohorts, drop_incomplete, fact_projection
 from cohortlens.plans.cohort_jobs import BOTH, facts
+from cohortlens.operators.spelling import similar_names
 from cohortlens.presets import RADIUS_FLOOR, RADIUS_PER_CAPITA, RADIUS_TOTAL
+from cohortlens.schema import PLACE_KEY
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
 from cohortlens.sources.literals import literal_table
@@ -45,6 +47,43 @@ def missing_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_keys(facts(spark, data_dir), effective_lookup(spark, data_dir))
 
 
+def _plain(text: F.Column) -> F.Column:
+    return F.lower(strip_whitespace(text))
+
+
+def nearest_places(keys: DataFrame, places: DataFrame, limit: int = 2) -> DataFrame:
+    """For each municipality key the place of its region with the most similar
+    name, at most ``limit`` edits away; ties go to the smallest query.
+
+    Case and outer white space do not count.  Of a bilingual name such as
+    ``Grand Lac / Big Lake`` the whole and each part are tried.  Without a
+    similar place the proposal is NULL.
+    """
+    parts = r"^(?s)(.*), (.*), (.*)$"
+    named = places.filter(F.col("query").rlike(parts)).select(
+        *[_plain(F.regexp_extract("query", parts, i + 1)).alias(c) for i, c in enumerate(("name", "region", "nation"))],
+        "query", "lat", "lon", "display",
+    )
+    municipality = F.col("municipality")
+    names = F.array_distinct(F.concat(F.array(municipality), F.split(municipality, " / ")))
+    nation = _plain(F.col("country"))
+    wanted = keys.select(
+        *PLACE_KEY,
+        _plain(F.col("state_province")).alias("region"),
+        F.when(nation == "us", F.lit("united states")).otherwise(nation).alias("nation"),
+        F.explode(names).alias("name"),
+    ).withColumn("name", _plain(F.col("name")))
+    found = similar_names(wanted, named, "name", ["region", "nation"], limit)
+    best = found.groupBy(*PLACE_KEY).agg(F.min(F.struct("distance", "query", "lat", "lon", "display")).alias("best"))
+    return keys.join(best, list(PLACE_KEY), "left").select(*PLACE_KEY, "cache_key", "best.*")
+
+
+def suggest_coordinates(spark: SparkSession, data_dir: str, limit: int = 2) -> DataFrame:
+    """A draft for the manual overrides: for each municipality without usable
+    coordinates, the most similarly spelled place of its region."""
+    return nearest_places(missing_keys_job(spark, data_dir), tables.places(spark, data_dir), limit)
+
+
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: rows in the country, rows kept by the default filter, rows
     it excludes, and kept rows that cannot be mapped.

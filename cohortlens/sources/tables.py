@@ -54,3 +54,7 @@ def saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "view_changes")
+
+
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files")

@@ -8,7 +8,9 @@ from cohortlens.plans import (
     maintenance_jobs,
     reports,
     stream_jobs,
+    submission_jobs,
     view_jobs,
+    workbook_jobs,
 )
 
 ALL_JOBS = {
@@ -81,4 +83,10 @@ ALL_JOBS = {
     "top_bottom": cohort_jobs.top_bottom_ranking,
     "usd_region_rollup": cohort_jobs.usd_region_rollup,
     "year_over_year_change": cohort_jobs.year_over_year_change,
+    "read_workbooks": workbook_jobs.read_workbook_files,
+    "workbook_ingest_report": workbook_jobs.workbook_ingest_report,
+    "refresh_dashboard_data": workbook_jobs.refresh_dashboard_data,
+    "standardise_submissions": submission_jobs.standardise_submissions,
+    "submission_revisions": submission_jobs.submission_revisions,
+    "suggest_coordinates": geo_jobs.suggest_coordinates,
 }

@@ -83,7 +83,7 @@ def write_tables(spark, folder: str, records: list[dict], source_dir: str | None
     from ``source_dir`` when given."""
     raw_frame(spark, records).coalesce(1).write.parquet(os.path.join(folder, "capex_rows.parquet"))
     if source_dir:
-        for name in ("region_codes", "coord_cache", "coord_overrides", "places", "saved_views", "view_changes"):
+        for name in ("region_codes", "coord_cache", "coord_overrides", "places", "saved_views", "view_changes", "workbook_files"):
             spark.read.parquet(os.path.join(source_dir, f"{name}.parquet")).write.parquet(
                 os.path.join(folder, f"{name}.parquet")
             )

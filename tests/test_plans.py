@@ -9,13 +9,15 @@ from cohortlens.plans import cohort_jobs
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|MapInArrow|FlatMapGroupsInPandas|PythonUDF")
 STREAMS = {"stream_ingest_workbooks", "stream_region_rollup", "stream_gazetteer_refresh"}
+# Spark itself reads no .xlsx files.
+DECODES_FILES = {"workbook_ingest_report"}
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(set(ALL_JOBS) - STREAMS))
+@pytest.mark.parametrize("name", sorted(set(ALL_JOBS) - STREAMS - DECODES_FILES))
 def test_no_python_evaluation(spark, small_dir, name):
     assert not PYTHON_NODES.search(_plan(ALL_JOBS[name](spark, small_dir)))
 
