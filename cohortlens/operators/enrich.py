@@ -71,6 +71,14 @@ def distinct_keys(df: DataFrame) -> DataFrame:
     return rows.withColumn("cache_key", cache_key())
 
 
+def lookup_keys(df: DataFrame) -> DataFrame:
+    """The municipality behind each lookup key of ``df``; of several whose
+    names join to the same key, the smallest."""
+    complete = df.select(*PLACE_KEY).dropna(how="any")
+    places = complete.groupBy(cache_key().alias("cache_key")).agg(F.min(F.struct(*PLACE_KEY)).alias("place"))
+    return places.select("place.*", "cache_key")
+
+
 def missing_keys(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keys absent from the lookup or recorded there as misses."""
     usable = lookup.filter(F.col("lat").isNotNull()).select("cache_key")
@@ -107,5 +115,5 @@ def refresh_lookup(
     base = overrides.select(*LOOKUP_COLUMNS)
     if not force:
         base = apply_overrides(entries, overrides).select(*LOOKUP_COLUMNS)
-    todo = distinct_keys(facts).join(base.select("cache_key"), "cache_key", "left_anti")
+    todo = lookup_keys(facts).join(base.select("cache_key"), "cache_key", "left_anti")
     return base.unionByName(resolve_keys(todo, places))

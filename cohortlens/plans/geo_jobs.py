@@ -13,7 +13,6 @@ from cohortlens.operators.enrich import (
     attach_coords,
     cache_entries,
     missing_keys,
-    refresh_lookup,
 )
 from cohortlens.operators.filters import cohort_condition, default_cohorts, drop_incomplete, fact_projection
 from cohortlens.plans.cohort_jobs import BOTH, facts
@@ -22,8 +21,8 @@ from cohortlens.presets import RADIUS_FLOOR, RADIUS_PER_CAPITA, RADIUS_TOTAL
 from cohortlens.schema import PLACE_KEY
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
+from cohortlens.sources.gazetteer import update_lookup
 from cohortlens.sources.literals import literal_table
-from cohortlens.sources.store import read_latest, write_version
 
 
 def effective_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,24 +190,17 @@ def refresh_gazetteer(
     lookup_table: str | None = None,
     force: bool = False,
 ) -> DataFrame:
-    """Bring the stored lookup up to date for every fact key.
+    """Bring the stored lookup up to date for every municipality of the fact rows.
 
-    Reads the current version of ``lookup_table`` (or, when it has none yet,
-    the stored cache), applies overrides, resolves only keys without an entry
-    and writes the result as the table's next version, sorted by key.  A
-    stopped run leaves no committed version, and the next run starts from
-    the last committed one, so finished keys are never resolved again.
+    Each slice of resolved keys is committed on its own, so with the same
+    ``lookup_table`` a stopped run is taken up where it ended.
     """
-    table = lookup_table or f"{run_dir(spark, 'gazetteer')}/lookup"
-    current = read_latest(spark, table)
-    entries = current if current is not None else cache_entries(tables.coord_cache(spark, data_dir))
-    fresh = refresh_lookup(
+    return update_lookup(
         facts(spark, data_dir),
-        entries.select("cache_key", "lat", "lon", "display"),
+        lookup_table or f"{run_dir(spark, 'gazetteer')}/lookup",
+        tables.coord_cache(spark, data_dir),
         tables.coord_overrides(spark, data_dir),
         tables.places(spark, data_dir),
         force=force,
+        slices=4,
     )
-    write_version(fresh.orderBy("cache_key"), table)
-    return read_latest(spark, table)
-

@@ -1,6 +1,6 @@
-"""Coordinate lookup files.
+"""The stored coordinate lookup and its exchange files.
 
-Two layouts:
+``update_lookup`` keeps the stored table current.  Files have two layouts:
 
 * the legacy cache file, one JSON object mapping ``country|region|
   municipality`` to ``{"lat", "lon", "display"}`` or ``null`` (a recorded
@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.enrich import LOOKUP_COLUMNS, apply_overrides, cache_entries, lookup_keys, resolve_keys
+from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.literals import literal_table
+from cohortlens.sources.store import append_rows, latest_version, read_latest, version_folders, write_version
 from cohortlens.sources.tables import table_exists
 
 LOOKUP_DDL = "cache_key string, lat double, lon double, display string"
@@ -49,3 +52,51 @@ def write_gazetteer(lookup: DataFrame, path: str) -> None:
         .option("ignoreNullFields", "false")
         .json(path)
     )
+
+
+# A lookup in more folders than this is written anew as one.
+_MAX_FOLDERS = 100
+
+
+def _holds(lookup: DataFrame, overrides: DataFrame) -> bool:
+    """Whether every override is in the lookup as it is."""
+    o, k = overrides.select(*LOOKUP_COLUMNS).alias("o"), lookup.alias("k")
+    same = [F.col(f"o.{c}").eqNullSafe(F.col(f"k.{c}")) for c in LOOKUP_COLUMNS]
+    return o.join(k, same, "left_anti").isEmpty()
+
+
+def update_lookup(
+    rows: DataFrame,
+    table: str,
+    cache: DataFrame,
+    overrides: DataFrame,
+    places: DataFrame,
+    force: bool = False,
+    slices: int = 1,
+) -> DataFrame:
+    """Bring the lookup stored at ``table`` up to date for every complete key of ``rows``.
+
+    A table without a version starts from ``cache``; ``overrides`` always
+    apply, and ``force`` discards everything else.  Keys without an entry are
+    looked up in ``places`` in ``slices`` parts, each committed as it is done,
+    so a stopped run keeps what it has found and the next resolves the rest.
+    Only new entries are written.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    known = read_latest(spark, table)
+    if force:
+        write_version(overrides.select(*LOOKUP_COLUMNS), table)
+    elif (
+        known is None
+        or len(version_folders(spark, table, latest_version(spark, table))) > _MAX_FOLDERS
+        or not _holds(known, overrides)
+    ):
+        entries = cache_entries(cache) if known is None else known
+        write_version(apply_overrides(entries, overrides).select(*LOOKUP_COLUMNS), table)
+    stored = read_latest(spark, table).select("cache_key")
+    todo = lookup_keys(rows).join(stored, "cache_key", "left_anti").checkpoint()
+    for k in range(slices):
+        part = todo.filter(F.pmod(F.xxhash64("cache_key"), F.lit(slices)) == k)
+        append_rows(resolve_keys(part, places), table)
+    return read_latest(spark, table)

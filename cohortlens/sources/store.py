@@ -1,9 +1,9 @@
 """Versioned table folders.
 
-A stored table is a folder of numbered versions, each a complete Parquet
-snapshot.  The rows of a version lie in a folder with a name of its own; the
-version exists once a small file, ``v000001``, ``v000002`` and so on, names
-that folder.  That file is created only if it is not there yet, so of two
+A stored table is a folder of numbered versions, each a complete snapshot.
+Every write puts its rows into a Parquet folder with a name of its own; a
+version exists once a small file, ``v000001``, ``v000002`` and so on, lists the
+folders that make it up, so appending rows copies none of the earlier ones.  That file is created only if it is not there yet, so of two
 writers that start together one gets the number and the other takes the next,
 and rows of different writers never mix.  A failed or stopped write leaves no
 such file and is ignored.  Old versions are kept, so a job can read the
@@ -15,6 +15,7 @@ HDFS and network mounts do.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.ingest import write_counted
 
+_log = logging.getLogger(__name__)
+
 _PREFIX = "v"
 _WIDTH = 6
 
@@ -46,8 +49,8 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return max(found, default=None)
 
 
-def _commit(spark: SparkSession, table: str, version: int, folder: str) -> bool:
-    """Name ``folder`` as the table's ``version``; false when the number is taken."""
+def _commit(spark: SparkSession, table: str, version: int, folders: list[str]) -> bool:
+    """List ``folders`` as the table's ``version``; false when the number is taken."""
     fs, hp, _ = _fs(spark, _marker(table, version))
     try:
         out = fs.create(hp, False)
@@ -55,11 +58,20 @@ def _commit(spark: SparkSession, table: str, version: int, folder: str) -> bool:
         if fs.exists(hp):
             return False
         raise
-    out.write(bytearray(folder.encode("utf-8")))
+    out.write(bytearray("\n".join(folders).encode("utf-8")))
     out.close()
     return True
 
 
+def version_folders(spark: SparkSession, table: str, version: int) -> list[str]:
+    """Names of the folders that make up a version."""
+    fs, hp, _ = _fs(spark, _marker(table, version))
+    stream = fs.open(hp)
+    names = bytes(stream.readAllBytes()).decode("utf-8")
+    stream.close()
+    return names.split("\n")
+
+
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The current version of a stored table, or None when none is committed.
 
@@ -68,23 +80,12 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
     version = latest_version(spark, table)
     if version is None:
         return None
-    fs, hp, jvm = _fs(spark, _marker(table, version))
-    stream = fs.open(hp)
-    folder = bytes(stream.readAllBytes()).decode("utf-8")
-    stream.close()
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table.rstrip('/')}/{folder}")
+    return reader.parquet(*[f"{table.rstrip('/')}/{name}" for name in version_folders(spark, table, version)])
 
 
-def write_version(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, first_only: bool = False
-) -> tuple[int, int]:
-    """Write ``df`` as the next version; returns (version, rows written).
-
-    With ``first_only`` a version that another writer has committed meanwhile
-    stands, for tables whose content every writer would write alike.
-    """
-    spark = df.sparkSession
+def _write_rows(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+    """Write ``df`` into a new folder of the table; returns (folder, rows written)."""
     folder = f"rows-{uuid.uuid4().hex}"
 
     def write(observed: DataFrame) -> None:
@@ -94,7 +95,36 @@ def write_version(
         w.parquet(f"{table.rstrip('/')}/{folder}")
 
     rows = write_counted(df, write)
+    _log.info("%s: %d rows written", table, rows)
+    return folder, rows
+
+
+def write_version(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, first_only: bool = False
+) -> tuple[int, int]:
+    """Write ``df`` as the next version; returns (version, rows written).
+
+    With ``first_only`` a version that another writer has committed meanwhile
+    stands, for tables whose content every writer would write alike.
+    """
+    spark = df.sparkSession
+    folder, rows = _write_rows(df, table, partition_by)
     version = (latest_version(spark, table) or 0) + 1
-    while not (first_only and version > 1) and not _commit(spark, table, version, folder):
+    while not (first_only and version > 1) and not _commit(spark, table, version, [folder]):
         version += 1
     return version, rows
+
+
+def append_rows(df: DataFrame, table: str) -> int:
+    """Add ``df`` to the current version of a table; returns the rows written.
+
+    Fails when another writer has committed since: what to add may then have
+    changed, so the caller has to look again.
+    """
+    spark = df.sparkSession
+    version = latest_version(spark, table)
+    folders = version_folders(spark, table, version)
+    folder, rows = _write_rows(df, table)
+    if rows and not _commit(spark, table, version + 1, [*folders, folder]):
+        raise RuntimeError(f"{table} has changed while rows were added")
+    return rows

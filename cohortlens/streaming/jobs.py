@@ -11,8 +11,8 @@ committed batch without losing or repeating rows:
   the stored rollup after each batch (complete output, so replaying a batch
   rewrites the same rows);
 * the coordinate refresh resolves each batch's unseen keys against the place
-  directory and writes the lookup's next version; a replayed batch finds its
-  keys already present and adds nothing.
+  directory and adds them to the stored lookup; a replayed batch finds its keys
+  already present and adds nothing.
 
 No watermark is set: a row arriving long after its workbook was written is
 still counted, and state is bounded by the number of regions.
@@ -25,11 +25,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.operators.aggregates import small_group_label
-from cohortlens.operators.enrich import apply_overrides, cache_entries, refresh_lookup
 from cohortlens.presets import CANADA, US
 from cohortlens.schema import FACT_COLUMNS, RAW_SCHEMA
+from cohortlens.sources.gazetteer import update_lookup
 from cohortlens.sources.ingest import require_columns, type_fact_rows
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.store import write_version
 
 
 def workbook_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -120,14 +120,9 @@ def start_gazetteer_refresh(
     """Resolve coordinates for unseen keys of each batch, writing the lookup
     at ``table`` after every batch.  The first batch starts from ``cache``
     with ``overrides`` applied."""
-    spark = rows.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table)
-        if current is None:
-            current = apply_overrides(cache_entries(cache), overrides).select("cache_key", "lat", "lon", "display")
-        fresh = refresh_lookup(type_fact_rows(batch), current, overrides, places, force=False)
-        write_version(fresh.orderBy("cache_key"), table)
+        update_lookup(type_fact_rows(batch), table, cache, overrides, places)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:

@@ -5,13 +5,16 @@ import datetime
 import io
 import zipfile
 
+import pytest
 from tables import raw_frame, raw_record
 
 from cohortlens.operators.spelling import similar_names
 from cohortlens.plans.geo_jobs import nearest_places
 from cohortlens.plans.submission_jobs import mend_spellings, revisions
 from cohortlens.schema import CONTRACT_COLUMNS
+from cohortlens.sources import gazetteer
 from cohortlens.sources.ingest import type_fact_rows
+from cohortlens.sources.store import append_rows
 from cohortlens.sources.workbooks import accepted_rows, check_workbooks, decode_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -157,3 +160,27 @@ def test_nearest_place_of_the_region(spark):
         "Grand Lac / Big Lake": (0, "big lake, OHIO, United States", 1.0),
         "Nowhere": (None, None, None),
     }
+
+
+def test_stopped_lookup_refresh_is_taken_up(spark, tmp_path, monkeypatch):
+    names = [f"Elm {i}" for i in range(40)]
+    rows = spark.createDataFrame([("US", "Ohio", n) for n in names], "country string, state_province string, municipality string")
+    entry = "lat double, lon double, display string"
+    cache = spark.createDataFrame([("US|Ohio|Elm 0", None)], f"cache_key string, coord struct<{entry}>")
+    overrides = spark.createDataFrame([("US|Ohio|Elm 1", 5.0, 5.0, "by hand")], f"cache_key string, {entry}")
+    places = spark.createDataFrame([(f"{n}, Ohio, United States", 1.0, 2.0, n) for n in names[:30]], f"query string, {entry}")
+    table, added = str(tmp_path / "lookup"), []
+
+    def stop_at_third(df, path):
+        if len(added) == 2:
+            raise KeyboardInterrupt
+        added.append(append_rows(df, path))
+
+    monkeypatch.setattr(gazetteer, "append_rows", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        gazetteer.update_lookup(rows, table, cache, overrides, places, slices=4)
+    monkeypatch.setattr(gazetteer, "append_rows", lambda df, path: added.append(append_rows(df, path)))
+    got = {r.cache_key: r.lat for r in gazetteer.update_lookup(rows, table, cache, overrides, places, slices=4).collect()}
+    assert got == {f"US|Ohio|{n}": None if n == "Elm 0" or i >= 30 else 5.0 if i == 1 else 1.0 for i, n in enumerate(names)}
+    assert sum(added) == 38 and added[0] and added[1]
+    assert gazetteer.update_lookup(rows, table, cache, overrides, places).count() == 40 and added[-1] == 0
