@@ -134,7 +134,7 @@ def mix_sources(
         for s in p:
             sizes[s] = sizes.get(s, 0) + words
     if not sizes:
-        return sized.select("id", "size", "sources", F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("source_size"), "size")
+        return sized.select("id", "size", "sources", F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("source_size"), F.col("size").alias("taken"))
     targets = source_targets(sizes, weights, sum(patterns.values()), repeats)
     flows = route(patterns, targets, repeats)
     planned = {}

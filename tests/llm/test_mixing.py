@@ -54,3 +54,9 @@ def test_sources_of_the_corpus(spark, small_dir):
     for own in by.values():
         assert sum(r.size for r in own) == own[0].source_size
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=2)
+
+
+def test_empty_corpus(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    mixed = mix_sources(docs, F.array("source"))
+    assert mixed.columns == ["id", "size", "sources", "target", "source_size", "taken"] and mixed.count() == 0
