@@ -37,11 +37,10 @@ def with_region_abbrev(df: DataFrame, codes: DataFrame, column: str = "state_pro
     """Add the two-letter code of each region name.
 
     Names match ``codes.region_name`` exactly; an unknown name passes through
-    and NULL becomes ''.  The code table lists regions of two countries, a
-    fixed and small set, so it is broadcast.
+    and NULL becomes ''.
     """
     lookup = codes.select(F.col("region_name").alias("__region"), F.col("abbrev").alias("__abbrev"))
-    joined = df.join(F.broadcast(lookup), F.col(column) == F.col("__region"), "left")
+    joined = df.join(lookup, F.col(column) == F.col("__region"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__abbrev"), F.col(column), F.lit(""))).drop(
         "__region", "__abbrev"
     )
