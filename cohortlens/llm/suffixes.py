@@ -5,8 +5,8 @@ neighbouring windows that share their smallest ``GRAM``-byte hash, so equal
 windows of any two documents lie in stretches with the same hash.  Stretches
 equal as a whole are settled by their hashes.  Where one hash has several
 different stretches, as at the borders of a shared passage, their bytes meet
-in a shard, which orders all suffixes by their first ``length`` bytes and so
-finds the windows they share.
+in a shard, which sorts all suffixes by induction and so finds the windows
+they share.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks as bl
+from cohortlens.llm.inducedsort import sorted_suffixes
 from cohortlens.llm.textarrays import _BYTE_VALUE, mix, powers, slices, text_buffers
+from cohortlens.session import run_dir
 from cohortlens.sources.tables import read_table
 
 LENGTH = 50
@@ -76,31 +78,27 @@ class _Stretches:
         self.group[order] = np.cumsum(new) - 1
 
 
-def shared_windows(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_windows(pieces: list[bytes], ids: np.ndarray, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Piece and offset of each window that a piece with a smaller id also has.
 
-    Suffixes are ranked by their first 8 bytes, then by twice as many until
-    ``length`` bytes decide; equal ranks are equal strings.
+    Neighbours in the order of all suffixes that share ``length`` bytes start
+    with equal windows.  ``folder`` takes what the sorting can't hold in memory.
     """
-    sizes = np.array([len(p) for p in pieces])
-    text = np.frombuffer(b"".join(pieces) + bytes(length + 8), np.uint8).astype(np.uint64)
-    n = int(sizes.sum())
-    rank = np.zeros(len(text) - 7, np.uint64)
-    for k in range(8):
-        rank = rank << np.uint64(8) | text[k:len(text) - 7 + k]
-    rank, have = np.unique(rank, return_inverse=True)[1], 8
-    while have < length:
-        step = min(have, length - have)
-        rank = np.unique(rank[:-step] * (int(rank.max()) + 1) + rank[step:], return_inverse=True)[1]
-        have += step
-    begin = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.flatnonzero(np.arange(n) + length <= (begin + sizes)[piece])
-    owner, kind = ids[piece[at]], rank[at]
-    least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, kind, owner)
-    at = at[least[kind] < owner]
-    return piece[at], at - begin[piece[at]]
+    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
+    text[-1] = 0
+    order, common = sorted_suffixes(text, length, folder)
+    ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
+    piece = np.searchsorted(ends, order)
+    inside = order + length <= ends[piece]
+    kind = np.cumsum(common < length)[inside]
+    at, piece = order[inside], piece[inside]
+    if not len(at):
+        return piece, at
+    new = np.append(True, kind[1:] != kind[:-1])
+    least = np.minimum.reduceat(ids[piece], np.flatnonzero(new))
+    later = np.sort(at[least[np.cumsum(new) - 1] < ids[piece]])
+    piece = np.searchsorted(ends, later)
+    return piece, later - np.append(0, ends + 1)[piece]
 
 
 def _spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +125,8 @@ def drop_repeated_bytes(
     dealt, n = bl.id_blocks(docs, id_col, text_col, block_bytes)
     dealt = dealt.withColumn("key", F.xxhash64("id", "text"))
     bits = bl.bucket_bits(n)
-    shard_bits = bits + 3  # suffixes take some ten times their text while they are ranked
+    shard_bits = bits
+    folder = run_dir(docs.sparkSession, "suffix_order")
 
     def ask(table: pa.Table) -> pa.Table:
         found = _Stretches(table.sort_by("id"), length)
@@ -177,7 +176,7 @@ def drop_repeated_bytes(
         known = table.filter(table["piece"].is_null()).drop_columns(["piece"])
         pieces = table.filter(table["piece"].is_valid())
         if len(pieces):
-            rows, at = shared_windows(pieces["piece"].to_pylist(), pieces["id"].to_numpy(), length)
+            rows, at = shared_windows(pieces["piece"].to_pylist(), pieces["id"].to_numpy(), length, folder)
             rows, starts, ends = _spans(rows, at, at + length)
             more = pieces.drop_columns(["piece"]).take(pa.array(rows))
             base = more["start"].to_numpy()
