@@ -22,7 +22,7 @@ import numpy as np
 from pyarrow import fs
 
 RANGES = 128  # most symbol ranges a queue has, of about equal numbers of suffixes
-RANGE_SUFFIXES = 64
+RANGE_SUFFIXES = 1000
 FEW = 13  # symbols compared directly
 QUEUE_TUPLES = 4_000_000  # held in memory, 24 bytes each
 _NEVER = np.iinfo(np.int64).max

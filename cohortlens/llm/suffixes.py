@@ -125,7 +125,7 @@ def drop_repeated_bytes(
     dealt, n = bl.id_blocks(docs, id_col, text_col, block_bytes)
     dealt = dealt.withColumn("key", F.xxhash64("id", "text"))
     bits = bl.bucket_bits(n)
-    shard_bits = bits
+    shard_bits = bits + 3  # sorting takes some hundred bytes for each byte of a shard
     folder = run_dir(docs.sparkSession, "suffix_order")
 
     def ask(table: pa.Table) -> pa.Table:
