@@ -21,7 +21,7 @@ import uuid
 import numpy as np
 from pyarrow import fs
 
-RANGES = 128  # most symbol ranges a queue has, of about equal numbers of suffixes
+RANGES = 32  # most symbol ranges a queue has, of about equal numbers of suffixes
 RANGE_SUFFIXES = 1000
 FEW = 13  # symbols compared directly
 QUEUE_TUPLES = 4_000_000  # held in memory, 24 bytes each
@@ -114,7 +114,8 @@ def _induce(
     """The wanted suffixes in ascending order, and what each shares with the wanted one before it.
 
     ``seeds`` are suffixes in order, ``common`` what each shares with the seed
-    before; in the range of a symbol they follow the wanted suffixes.
+    before; in the range of a symbol they follow the wanted suffixes.  A
+    ``cap`` of 0 gives the order alone.
     """
     counts = np.bincount(text)
     n_ranges = len(queue.parts)
@@ -142,9 +143,10 @@ def _induce(
             if m < len(key):
                 segments.append(waiting[m:])
             key, at, lcp, look = key[:m], at[:m], waiting[:m, 2].copy(), 4 * m + 256
-            before_key, before = np.append(last_key, key[:-1]), np.append(last_at, at[:-1])
-            turn = (key & 1 == 1) & (before_key == key - 1)
-            lcp[turn] = np.minimum(np.minimum(run[at[turn]], run[before[turn]]), cap)
+            if cap:
+                before_key, before = np.append(last_key, key[:-1]), np.append(last_at, at[:-1])
+                turn = (key & 1 == 1) & (before_key == key - 1)
+                lcp[turn] = np.minimum(np.minimum(run[at[turn]], run[before[turn]]), cap)
             last_key, last_at = key[-1], at[-1]
             plain = key & 1 == 0
             found.append(at[plain])
@@ -154,21 +156,26 @@ def _induce(
             k = k[np.argsort(symbol[k], kind="stable")]
             to = symbol[k]
             if len(k):
-                again = np.flatnonzero(to[1:] == to[:-1]) + 1
-                least = np.minimum(np.searchsorted(last_below, visited[to], side="right"), np.minimum.accumulate(lcp)[k])
-                least[visited[to] < 0] = -1
-                least[again] = _range_min(lcp, k[again - 1] + 1, k[again])
-                visited[to] = visits + k
-                fresh = np.column_stack([2 * to, at[k] - 1, np.minimum(least + 1, cap)])
+                fresh = np.zeros((len(k), 3), np.int64)
+                fresh[:, 0], fresh[:, 1] = 2 * to, at[k] - 1
+                if cap:
+                    again = np.flatnonzero(to[1:] == to[:-1]) + 1
+                    seen = visited[to]
+                    least = np.minimum(np.searchsorted(last_below, seen, side="right"), np.minimum.accumulate(lcp)[k])
+                    least[seen < 0] = -1
+                    least[again] = _range_min(lcp, k[again - 1] + 1, k[again])
+                    visited[to] = visits + k
+                    fresh[:, 2] = np.minimum(least + 1, cap)
                 ranges = range_of[to]
                 here = int(np.searchsorted(ranges, r, side="right"))
                 if here < len(k):
                     queue.push(ranges[here:], fresh[here:])
                 if here:
                     _insert(segments, fresh[:here])
-            last_below[lcp] = np.arange(visits, visits + m)
-            np.maximum.accumulate(last_below, out=last_below)
-            visits += m
+            if cap:
+                last_below[lcp] = np.arange(visits, visits + m)
+                np.maximum.accumulate(last_below, out=last_below)
+                visits += m
     return np.concatenate(found), np.concatenate(shared)
 
 
@@ -239,7 +246,7 @@ def sorted_suffixes(text: np.ndarray, cap: int, folder: str, limit: int = QUEUE_
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     mirrored = int(text.max()) - text
 
-    def induce(ordered: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    def induce(ordered: np.ndarray, common: np.ndarray, cap: int) -> tuple[np.ndarray, ...]:
         queue = TupleQueue(min(RANGES, n // RANGE_SUFFIXES + 1), folder, limit)
         try:
             falling, shared = _induce(text, run, ~rising, ordered, common, cap, queue)
@@ -250,11 +257,11 @@ def sorted_suffixes(text: np.ndarray, cap: int, folder: str, limit: int = QUEUE_
         return falling, shared, others[::-1], np.append(0, their[:0:-1])[:len(others)]
 
     by_symbol = seeds[np.argsort(text[seeds], kind="stable")]
-    others = induce(by_symbol, np.zeros(len(seeds), np.int64))[2]
+    others = induce(by_symbol, np.zeros(len(seeds), np.int64), 0)[2]
     ordered = np.append(n - 1, others[(others > 0) & ~rising[others - 1]])
     names = _names(text, seeds, ordered)
     order, names_shared = sorted_suffixes(names, (cap + 1) // 2, folder, limit)
-    falling, shared, others, their = induce(seeds[order], _seed_prefixes(text, seeds, order, names_shared, cap))
+    falling, shared, others, their = induce(seeds[order], _seed_prefixes(text, seeds, order, names_shared, cap), cap)
 
     at, common = np.concatenate([[n - 1], falling, others]), np.concatenate([[0], shared, their])
     merged = np.argsort(2 * text[at] + rising[at], kind="stable")
