@@ -6,13 +6,15 @@ windows of any two documents lie in stretches with the same hash.  Stretches
 equal as a whole are settled by their hashes.  Where one hash has several
 different stretches, as at the borders of a shared passage, their bytes meet
 in a shard, which sorts all suffixes by induction and so finds the windows
-they share.
+they share.  A stretch that a document repeats is sorted once, with the list
+of its places.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from cohortlens.sources.tables import read_table
 LENGTH = 50
 GRAM = 24
 
-FOUND = "shard int, block int, key long, id long, start long, end long, piece binary"
+FOUND = "shard int, block int, key long, id long, start long, end long, piece binary, keys array<long>, starts array<long>"
 RESULT = "id long, n_bytes long, n_removed long, removed array<struct<first:int,end:int>>, kept binary"
 
 
@@ -158,31 +160,46 @@ def drop_repeated_bytes(
         ids, (data, offsets) = own.ids, own.data_offsets
         covered = earlier[own.group] | (ids[own.rows] > ids[own.rows[own.lead[own.group]]])
         rows, starts, ends = _spans(own.rows[covered], own.first[covered], own.last[covered] + length)
-        sent = own.lead[contested & ~earlier]
+        wanted = contested & ~earlier
+        sent = own.lead[wanted]
+        # All places of these stretches under the same id; rows that repeat share a key and count once.
+        keys = table["key"].to_numpy()
+        once = np.zeros(len(table), bool)
+        once[np.unique(keys, return_index=True)[1]] = True
+        places = np.flatnonzero(wanted[own.group] & once[own.rows] & (ids[own.rows] == ids[own.rows[own.lead[own.group]]]))
+        places = places[np.argsort(own.group[places], kind="stable")]
+        per_piece = np.bincount(own.group[places], minlength=len(wanted))[wanted]
+        upto = pa.array(np.concatenate([np.zeros(len(rows) + 1, np.int64), np.cumsum(per_piece)]).astype(np.int32))
         all_rows = np.concatenate([rows, own.rows[sent]])
         pieces = [None] * len(rows) + [data[a:b].tobytes() for a, b in zip(own.first[sent], own.last[sent] + length)]
         shards = np.concatenate([rows % (1 << shard_bits), (own.low[sent] >> np.uint64(64 - shard_bits)).astype(np.int64)])
         return pa.table({
             "shard": pa.array(shards.astype(np.int32)),
             "block": pa.array(np.full(len(all_rows), table["block"][0].as_py(), np.int32)),
-            "key": table["key"].combine_chunks().take(pa.array(all_rows)),
+            "key": pa.array(keys[all_rows]),
             "id": pa.array(ids[all_rows]),
             "start": pa.array(np.concatenate([starts, own.first[sent]]) - offsets[all_rows]),
             "end": pa.array(np.concatenate([ends, own.last[sent] + length]) - offsets[all_rows]),
             "piece": pa.array(pieces, pa.binary()),
+            "keys": pa.ListArray.from_arrays(upto, pa.array(keys[own.rows[places]])),
+            "starts": pa.ListArray.from_arrays(upto, pa.array(own.first[places] - offsets[own.rows[places]])),
         })
 
     def match(table: pa.Table) -> pa.Table:
-        known = table.filter(table["piece"].is_null()).drop_columns(["piece"])
+        known = table.filter(table["piece"].is_null()).select(["block", "key", "start", "end"])
         pieces = table.filter(table["piece"].is_valid())
         if len(pieces):
             rows, at = shared_windows(pieces["piece"].to_pylist(), pieces["id"].to_numpy(), length, folder)
             rows, starts, ends = _spans(rows, at, at + length)
-            more = pieces.drop_columns(["piece"]).take(pa.array(rows))
-            base = more["start"].to_numpy()
-            more = more.set_column(4, "start", pa.array(base + starts)).set_column(5, "end", pa.array(base + ends))
-            known = pa.concat_tables([known, more])
-        return known.select(["block", "key", "start", "end"])
+            per_piece = pc.list_value_length(pieces["keys"]).to_numpy()
+            times = per_piece[rows]
+            span = np.repeat(np.arange(len(rows)), times)
+            place = np.arange(len(span)) + np.repeat((np.cumsum(per_piece) - per_piece)[rows] - (np.cumsum(times) - times), times)
+            base = pc.list_flatten(pieces["starts"]).to_numpy()[place]
+            known = pa.concat_tables([known, pa.table({
+                "block": pieces["block"].to_numpy()[rows[span]], "key": pc.list_flatten(pieces["keys"]).to_numpy()[place],
+                "start": base + starts[span], "end": base + ends[span]}, known.schema)])
+        return known
 
     def remove(table: pa.Table, spans: pa.Table) -> pa.Table:
         keys, (data, offsets) = table["key"].to_numpy(), text_buffers(table["text"])

@@ -43,6 +43,20 @@ def test_matches_brute_force(spark, block_bytes):
     assert sorted((r.id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept)) for r in got) == brute_force(rows)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1000])
+def test_paragraph_repeated_inside_a_document(spark, block_bytes):
+    """Texts made up for the test: later documents repeat a known passage several times between the same words."""
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    rows = []
+    for i, size in enumerate([50, 58, 66, 75, 120, 400]):
+        passage, before, after = noise(size), noise(70), noise(70)
+        rows += [(2 * i, noise(60) + passage + noise(60)), (2 * i + 1, (before + passage + after + "\n") * 3)]
+        rows += [(2 * i + 1, noise(30) + before + passage + after)] * 2
+    got = drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=block_bytes).collect()
+    assert sorted((r.id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept)) for r in got) == brute_force(rows)
+
+
 def test_empty_table_and_null_id(spark):
     docs = spark.createDataFrame([(None, "z" * 60), (3, "z" * 60)], "doc_id long, text string")
     assert sorted((r.id or 0, r.n_removed) for r in drop_repeated_bytes(docs).collect()) == [(0, 60), (3, 0)]
