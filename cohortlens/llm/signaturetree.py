@@ -204,35 +204,47 @@ def linked_documents(
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _tree_links(rows: DataFrame, wanted: DataFrame, sets_of, percent: int) -> DataFrame:
-    """``node, root, linked``: for each tree pair a node's smallest connected node, and the documents it links to."""
-    bitmap = key_bitmap(wanted, "key")
-
-    def fetch(batches):
-        for ids, sets, at, _, _, key in sets_of(batches):
-            for i in np.flatnonzero(may_contain(bitmap, key)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[i:i + 1].view(np.int64)), pa.array([sets[at[i]:at[i + 1]].tobytes()], pa.binary())], ["key", "shingles"])
+def _tree_pairs(wanted: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Documents with their tree (``hood, range, part``), and trees with the pairs they are in and the task of each pair.
 
+    Small neighbourhoods share tasks.  In a split one each pair of trees is a
+    task of its own, so no task holds more than two full trees however large
+    the neighbourhood is.
+    """
     # A neighbourhood within capacity is one tree; a larger one has trees by size range and hash.
     level = F.floor(F.log("n") / math.log(100 / (percent - 0.1))).cast("int")
     crowd = wanted.groupBy("hood", level.alias("level")).agg(F.count(F.lit(1)).alias("here"))
     whole = crowd.groupBy("hood").agg(F.sum("here").alias("all"))
     trees = crowd.join(whole, "hood").select(
-        "hood", "level", F.when(F.col("all") <= CAPACITY, F.lit(0)).otherwise(F.col("level")).alias("range"),
+        "hood", "level", (F.col("all") > CAPACITY).alias("split"), F.when(F.col("all") <= CAPACITY, F.lit(0)).otherwise(F.col("level")).alias("range"),
         F.when(F.col("all") <= CAPACITY, F.lit(1)).otherwise(F.ceil(F.col("here") / CAPACITY)).cast("int").alias("parts"))
     placed = wanted.withColumn("level", level).join(trees, ["hood", "level"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    one = trees.select("hood", "range", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).distinct()
+    one = trees.select("hood", "split", "range", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).distinct()
     other = one.select("hood", F.col("range").alias("range2"), F.col("part").alias("part2"))
     meet = one.join(other, "hood").filter("(range2 = range and part2 >= part) or range2 = range + 1")
     pair = F.xxhash64("hood", "range", "part", "range2", "part2").alias("pair")
-    both = meet.select("hood", "range", "part", pair, F.lit(0).alias("side")).union(
-        meet.filter("range2 != range or part2 != part").select("hood", "range2", "part2", pair, F.lit(1)))
+    both = meet.select("hood", "split", "range", "part", pair, F.lit(0).alias("side")).union(
+        meet.filter("range2 != range or part2 != part").select("hood", "split", "range2", "part2", pair, F.lit(1)))
     tasks = max(1, math.ceil(wanted.count() / CAPACITY)) * 4
+    task = F.when(F.col("split"), F.col("pair")).otherwise(F.pmod("pair", F.lit(tasks)))
+    return placed.drop("split"), both.withColumn("task", task).drop("split")
+
+
+def _tree_links(rows: DataFrame, wanted: DataFrame, sets_of, percent: int) -> DataFrame:
+    """``node, root, linked``: for each tree pair a node's smallest connected node, and the documents it links to."""
+    bitmap = key_bitmap(wanted, "key")
+
+    def fetch(batches):
+        for ids, sets, at, _, _, key in sets_of(batches):
+            for i in np.flatnonzero(may_contain(bitmap, key)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[i:i + 1].view(np.int64)), pa.array([sets[at[i]:at[i + 1]].tobytes()], pa.binary())], ["key", "shingles"])
+
+    placed, both = _tree_pairs(wanted, percent)
     dealt = (
         placed.join(rows.mapInArrow(fetch, "key long, shingles binary"), "key")
         .join(both, ["hood", "range", "part"])
-        .select("pair", "side", "node", "n", "copies", "shingles", F.pmod("pair", F.lit(tasks)).alias("task"))
+        .select("pair", "side", "node", "n", "copies", "shingles", "task")
     )
 
     def walk(table: pa.Table) -> pa.Table:

@@ -58,6 +58,13 @@ def test_matches_brute_force(spark, monkeypatch, capacity):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+def test_a_task_holds_two_trees_however_large_the_neighbourhood(spark):
+    wanted = spark.range(40_000).selectExpr("id as node", "if(id < 30000, 0L, id div 5) as hood", "id as key", "100L as n", "1L as copies")
+    placed, both = tree._tree_pairs(wanted, 85)
+    rows = placed.join(both, ["hood", "range", "part"]).groupBy("task").count()
+    assert rows.agg({"count": "max"}).first()[0] <= 2.2 * tree.CAPACITY
+
+
 def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (4, "a b c d e"), (4, "a b c d e"), (None, None)], "doc_id long, text string")
     got = sorted((r.id or 0, r.component_id or 0, r.n_links) for r in linked_documents(docs).collect())
