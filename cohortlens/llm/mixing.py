@@ -104,6 +104,7 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     repeats: int = REPEATS,
     seed: int = 1,
+    carry: bool = False,
 ) -> DataFrame:
     """One row per document: ``id, size, sources, target, source_size, taken``.
 
@@ -118,15 +119,20 @@ def mix_sources(
     A null source is a source of its own; an empty or null array counts as
     one.  Null and empty texts have size 0.  The number of patterns, not of
     documents, bounds what the flow works on.
+
+    With ``carry`` each row also has its own columns, as the struct ``doc``;
+    ``docs`` is then read twice and must give the same rows both times.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = F.array_sort(F.array_distinct(sources))
     names = F.when(F.size(sources) > 0, names).otherwise(F.array(F.lit(None).cast("string")))
     slot = F.pmod(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), F.lit(SLOTS)).cast("int")
     count = F.arrow_udf(lambda text: word_counts(text), "long")
-    sized = docs.select(
-        docs[id_col].alias("id"), names.alias("sources"), count(docs[text_col].cast("string")).alias("size"), slot.alias("slot")
-    ).checkpoint()
+    own = [F.struct(*(docs[c] for c in docs.columns)).alias("doc")] if carry else []
+    rows = docs.select(
+        docs[id_col].alias("id"), names.alias("sources"), count(docs[text_col].cast("string")).alias("size"), slot.alias("slot"), *own)
+    sized = rows.drop("doc").checkpoint()
+    rows, own = (rows, ["doc"]) if carry else (sized, [])
     by_slot = sized.groupBy("sources", "slot").agg(F.sum("size").alias("words"))
     patterns = {tuple(r.sources): r.words for r in by_slot.groupBy("sources").agg(F.sum("words").alias("words")).collect()}
     sizes: dict = {}
@@ -134,7 +140,8 @@ def mix_sources(
         for s in p:
             sizes[s] = sizes.get(s, 0) + words
     if not sizes:
-        return sized.select("id", "size", "sources", F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("source_size"), F.col("size").alias("taken"))
+        return rows.select(
+            "id", "size", "sources", F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("source_size"), F.col("size").alias("taken"), *own)
     targets = source_targets(sizes, weights, sum(patterns.values()), repeats)
     flows = route(patterns, targets, repeats)
     planned = {}
@@ -157,8 +164,8 @@ def mix_sources(
         "sources array<string>, target double, source_size long, whole long, cut int, part double")
     extra = F.when(F.col("slot") < F.col("cut"), F.col("size")).when(
         F.col("slot") == F.col("cut"), F.round(F.col("size") * F.col("part")).cast("long")).otherwise(F.lit(0))
-    return sized.join(plan, "sources").select(
-        "id", "size", "sources", "target", "source_size", (F.col("whole") * F.col("size") + extra).alias("taken")
+    return rows.join(F.broadcast(plan), "sources").select(
+        "id", "size", "sources", "target", "source_size", (F.col("whole") * F.col("size") + extra).alias("taken"), *own
     )
 
 

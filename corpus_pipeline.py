@@ -47,8 +47,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix uses, with the words it takes from each, repeats counted."""
-    taken = mix_sources(docs, F.array("source")).filter("taken > 0").select(F.col("id").alias("doc_id"), "size", "taken")
-    return docs.join(taken, "doc_id")
+    return mix_sources(docs, F.array("source"), carry=True).filter("taken > 0").select("doc.*", "size", "taken")
 
 
 STAGES = [

@@ -26,3 +26,12 @@ def test_filtering_stages_on_odd_rows(spark, small_dir):
         for _, stage in corpus_pipeline.STAGES[1:4]:
             assert stage(spark, docs, small_dir).columns == docs.columns
         assert stage(spark, docs, small_dir).count() == docs.count()
+
+
+def test_mix_keeps_rows_without_an_id_and_each_repeated_row_once(spark, small_dir):
+    rows = [(None, "one two three", "a"), (None, "four five", "a"), *[(7, "six seven eight nine", "a")] * 3, (8, "ten", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.mix(spark, docs, small_dir)
+    assert got.columns == ["doc_id", "text", "source", "size", "taken"]
+    taken = [tuple(r)[:3] for r in got.collect()]
+    assert sorted(map(str, taken)) == sorted(map(str, rows)) and got.agg({"taken": "sum"}).first()[0] == 18
