@@ -22,7 +22,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|colla
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head title script style template noscript svg math iframe object audio video canvas datalist select textarea noembed noframes".split())
+HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist noembed noframes".split())
+# Parts of formulas and drawings that are not shown.
+HIDDEN_FOREIGN = frozenset(
+    "annotation annotation-xml mphantom defs desc metadata symbol clippath mask marker pattern lineargradient radialgradient filter".split())
+# Boxes, labels and cells that stand apart from the text beside them.
+APART = frozenset("select text mtd".split())
 # Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 PLAIN = frozenset(
@@ -33,22 +38,39 @@ IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select"}),
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "body": ({"head"}, set()),
 }
 _ENDS_P = SPACED | PLAIN - {"html", "body", "td", "th", "tr", "caption", "thead", "tbody", "tfoot"}
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "children", "start")
+    __slots__ = ("tag", "hidden", "children", "start", "foreign", "flags")
 
     def __init__(self, tag: str, hidden: bool = False, start: int = 1) -> None:
         self.tag, self.hidden, self.children, self.start = tag, hidden, [], start
+        self.foreign, self.flags = False, frozenset()
+
+
+def _show_options(select: Node) -> None:
+    """A list box shows each option on a line; a closed menu shows the chosen one, or else the first that can be chosen."""
+    options = []
+    for x in select.children:
+        if isinstance(x, Node):
+            options += [x] if x.tag == "option" else [c for c in x.children if isinstance(c, Node) and c.tag == "option"]
+    if "multiple" in select.flags:
+        for x in options:
+            x.flags |= {"line"}
+        return
+    chosen = [x for x in options if "selected" in x.flags][-1:] or [x for x in options if "disabled" not in x.flags][:1]
+    for x in options:
+        x.hidden |= x not in chosen
 
 
 def build_tree(source: str) -> Node:
     """Elements and texts of a page; unclosed and badly nested tags are mended."""
     root = Node("html")
-    stack, at, length = [root], 0, len(source)
+    stack, at, length, selects = [root], 0, len(source), []
 
     def close(tags: set, limits: set) -> None:
         for k in range(len(stack) - 1, 0, -1):
@@ -88,21 +110,33 @@ def build_tree(source: str) -> Node:
             close({"p"}, {"td", "th", "table", "button", "object"})
             if stack[-1].tag == "head":
                 stack.pop()
-        hidden, start = tag in HIDDEN, 1
+        parent = stack[-1]
+        foreign = tag in ("svg", "math") or parent.foreign and parent.tag != "foreignobject"
+        hidden, start, flags = tag in HIDDEN or foreign and tag in HIDDEN_FOREIGN, 1, set()
         if attributes and not attributes.isspace():
             for key, *values in _ATTRIBUTE.findall(attributes):
                 key, value = key.lower(), "".join(values)
                 hidden |= key == "hidden" or key == "style" and bool(_HIDING_STYLE.search(value))
                 if key == "start" and tag == "ol" and re.fullmatch(r"-?\d{1,9}", value):
                     start = int(value)
+                if tag in ("select", "option"):
+                    flags.add("multiple" if key == "size" and re.fullmatch(r"0*([2-9]|[1-9]\d+)", value) else key)
         node = Node(tag, hidden, start)
-        stack[-1].children.append(node)
+        node.foreign, node.flags = foreign, flags
+        parent.children.append(node)
+        if tag == "select":
+            selects.append(node)
+        if foreign and attributes.endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
-            node.children.append(source[at:end.start() if end else length])
+            inner = source[at:end.start() if end else length]
+            node.children.append(html.unescape(inner) if tag == "textarea" else inner)
             at = end.end() if end else length
         elif tag not in VOID:
             stack.append(node)
+    for node in selects:
+        _show_options(node)
     return root
 
 
@@ -194,6 +228,15 @@ def render(root: Node) -> list[str]:
             out.end(0 if out.line else 2)
         elif x.tag == "pre":
             out.block([line.rstrip() for line in _plain(x).strip("\n").split("\n")], 2)
+        elif x.tag == "textarea":
+            if text := _plain(x).strip("\n").rstrip():
+                out.block([line.rstrip() for line in text.split("\n")], 1)
+        elif x.tag in APART:
+            out.add(" ")
+            stack.append(" ")
+            stack.extend(reversed(x.children))
+        elif x.tag == "mfrac":  # numerator and denominator
+            stack.extend(part for c in reversed(x.children) for part in (" ", c))
         elif x.tag == "table":
             caption, rows = _table(x)
             out.block(caption, 2)
@@ -211,7 +254,7 @@ def render(root: Node) -> list[str]:
                 lines += [(mark if k == 0 else " " * len(mark)) + line for k, line in enumerate(body)]
             out.block(lines, 2)
         else:
-            gap = 2 if x.tag in SPACED else 1 if x.tag in PLAIN else 0
+            gap = 2 if x.tag in SPACED else 1 if x.tag in PLAIN or "line" in x.flags else 0
             if gap:
                 out.end(gap)
                 stack.append(gap)

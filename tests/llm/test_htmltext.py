@@ -12,6 +12,12 @@ CASES = {
     "<pre>  a\n    b</pre>c": "  a\n    b\n\nc",
     "1 &lt; 2 &amp; 3 < 4 <br>next": "1 < 2 & 3 < 4\nnext",
     "a <b": "a <b",
+    "so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>.": "so x=2.",
+    "<svg><defs/><title>t</title><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>Feb</text></svg> sales": "Jan Feb sales",
+    "Note<textarea>a &amp; b\n  <i></textarea>end": "Note\na & b\n  <i>\nend",
+    "Size<select><option>S<option selected>M<option>L</select>fits": "Size M fits",
+    "<select><option disabled>pick<option>S<option>L</select>": "S",
+    "<select multiple><option>S<option>L</select>": "S\nL",
     "</p></div>": "",
     None: "",
 }
