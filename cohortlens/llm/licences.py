@@ -1,15 +1,17 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
-A logistic regression over sparse word n-grams gives each paragraph (line) a
-licence family or none.  It is trained on the notices below: whole, cut and
+A logistic regression over sparse word n-grams gives each line, and overlapping
+word windows of several widths over each paragraph, a licence family or none.
+So wrapped notices and notices inside long lines are found as well.  It is trained on the notices below: whole, cut and
 with words left out or put between, against ordinary sentences that share
-their words.  A predicted family counts once the paragraph also holds enough
+their words.  A predicted family counts once the text also holds enough
 of one of the family's notices; otherwise the licence is ``unknown``.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +90,7 @@ ORDINARY = (
 FAMILIES = list(NOTICES)
 MIN_PROBABILITY = 0.5
 MIN_OVERLAP = 0.6
+WIDTHS = (8, 16, 32, 64)  # a notice of up to half a width lies whole in one of its windows
 SCHEMA = "id long, paragraph int, family string, probability double, overlap double, text string"
 
 _SPACED = np.arange(256, dtype=np.uint8)
@@ -160,6 +163,42 @@ class Classifier:
         total = np.add.reduceat(self.weights[pairs[1]], first, axis=0)
         return self._softmax(total / np.sqrt(2 * count[some])[:, None] + self.bias), some
 
+    def passages(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> list[tuple]:
+        """``start, end, family, probability, overlap`` of notices in paragraphs: lines in a row that hold words."""
+        words = words_of(_SPACED[data], offsets, lower=True)
+        n = len(words.hashes)
+        if not n:
+            return []
+        line = np.searchsorted(breaks, words.starts, side="right")
+        new = np.append(True, (np.diff(line) > 1) | (np.diff(words.rows) > 0))
+        words.rows = np.cumsum(new) - 1
+        first = np.flatnonzero(new)[words.rows]
+        at, h = windows(words, 2)
+        pairs = np.zeros(n, np.uint64)
+        pairs[at] = h
+        grams, place = np.concatenate([words.hashes, h]), np.concatenate([np.arange(n), at])
+        known = np.searchsorted(self.known, grams).clip(max=len(self.known) - 1)
+        hit = self.known[known] == grams
+        known, place, found = known[hit], place[hit], []
+        for width, shift in ((w, s) for w in WIDTHS for s in (0, w // 2)):
+            window = (np.arange(n) - first + shift) // width + first + words.rows
+            codes = np.unique(window[place] * len(self.known) + known)
+            some, cuts = np.unique(codes // len(self.known), return_index=True)
+            if not len(some):
+                continue
+            a, b = (np.searchsorted(window, some, side=s) for s in ("left", "right"))
+            total = np.add.reduceat(self.weights[codes % len(self.known)], cuts, axis=0)
+            chance = self._softmax(total / np.sqrt(2 * (b - a))[:, None] + self.bias)
+            for k in np.flatnonzero(1 - chance[:, 0] >= MIN_PROBABILITY):
+                family = FAMILIES[int(chance[k, 1:].argmax())]
+                own = np.concatenate([words.hashes[a[k]:b[k]], pairs[a[k]:b[k] - 1]])
+                share, best = max(((float(np.isin(x, own).mean()), i) for i, x in enumerate(self.notices[family])))
+                inside = np.flatnonzero(np.isin(pairs[a[k]:b[k] - 1], self.notices[family][best]))
+                if share >= MIN_OVERLAP and len(inside):
+                    start, end = words.starts[a[k] + inside[0]], words.ends[a[k] + inside[-1] + 1]
+                    found.append((int(start), int(end), family, float(1 - chance[k, 0]), share))
+        return found
+
     def overlap(self, text: str, family: str) -> float:
         """Largest share of one of the family's notices that the text holds."""
         own = _hashed([text])[0]
@@ -169,7 +208,9 @@ class Classifier:
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per licence notice: ``id, paragraph, family, probability, overlap, text``.
 
-    ``paragraph`` is the line's number in its document, from 0.  ``family`` is
+    ``paragraph`` is the number of the notice's first line in its document,
+    from 0; ``text`` is the line, or the notice where it is wrapped or inside a
+    long line.  ``family`` is
     ``unknown`` where the words speak of a licence but no notice of the
     predicted family is in the line.  Null and empty texts hold none; repeated
     rows are reported each time, and a null id stays null.
@@ -183,16 +224,25 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 part, own = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 breaks = np.union1d(np.flatnonzero(part == 0x0A) + 1, own)
                 chance, lines = model.probabilities(part, breaks)
-                found = []
+                found, ranked = [], [(1, -p[4], p[1] - p[0], p) for p in model.passages(part, own, breaks)]
                 for k in np.flatnonzero(1 - chance[:, 0] >= MIN_PROBABILITY):
                     start, end = breaks[lines[k]], breaks[lines[k] + 1]
-                    row = int(np.searchsorted(own, start, side="right")) - 1
                     text = part[start:end].tobytes().decode("utf-8").strip()
                     family = FAMILIES[int(chance[k, 1:].argmax())]
                     share = model.overlap(text, family)
-                    found.append((
-                        batch.column(0)[a + row].as_py(), int(np.searchsorted(breaks, start) - np.searchsorted(breaks, own[row])),
-                        family if share >= MIN_OVERLAP else "unknown", float(1 - chance[k, 0]), share, text))
+                    sure = share >= MIN_OVERLAP
+                    ranked.append((0 if sure and len(text.split()) <= WIDTHS[-1] else 2, -share, int(end - start), (
+                        int(start), int(end), family if sure else "unknown", float(1 - chance[k, 0]), share)))
+                taken: list = []  # spans that do not overlap, whole short lines first
+                for *_, notice in sorted(ranked):
+                    k = bisect(taken, notice)
+                    if (k == 0 or taken[k - 1][1] <= notice[0]) and (k == len(taken) or notice[1] <= taken[k][0]):
+                        insort(taken, notice)
+                for start, end, family, probability, share in taken:
+                    row = int(np.searchsorted(own, start, side="right")) - 1
+                    line = np.searchsorted(breaks, start, side="right") - 1 - np.searchsorted(breaks, own[row])
+                    text = part[start:end].tobytes().decode("utf-8").strip()
+                    found.append((batch.column(0)[a + row].as_py(), int(line), family, probability, share, text))
                 if found:
                     kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
                     yield pa.RecordBatch.from_arrays(

@@ -20,6 +20,22 @@ def test_families_unknown_and_ordinary_text(spark):
     assert find_licences(docs.limit(0)).collect() == []
 
 
+def test_wrapped_headers_and_a_notice_inside_a_long_line(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    long = "the river ran past old stone houses " * 300
+    rows = [(1, gpl), (2, "x = 1\n\n" + bsd), (3, long + "Released under the MIT License " + long)]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.paragraph, r.family) for r in got if r.family != "unknown"} == {(1, 1, "GPL"), (2, 2, "BSD"), (3, 0, "MIT")}
+
+
 def test_finds_every_notice_of_the_corpus(spark, mid_dir):
     kinds = {"Apache License": "Apache", "MIT License": "MIT", "GNU General": "GPL", "CC BY-NC": "CC BY-NC", "ights reserved": "Reserved"}
     want = Counter()
