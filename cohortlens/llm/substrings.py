@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks as bl
-from cohortlens.llm.textarrays import slices, text_buffers, windows, words_of
+from cohortlens.llm.textarrays import joined_words, slices, text_buffers, windows, words_of
 from cohortlens.sources.tables import read_table
 
 WINDOW = 13
@@ -54,25 +54,6 @@ def _windows_of(table: pa.Table, window: int) -> _Block:
     return _Block(ids, parts, ordered[first], np.cumsum(first) - 1, order, owners, owners[order[first]])
 
 
-def _kept_bytes(words, keep: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the kept words with one space between words of a text, and offsets."""
-    lengths = (words.ends - words.starts)[keep]
-    edge = np.zeros(len(words.data) + 1, np.int8)
-    edge[words.starts[keep]] += 1
-    edge[words.ends[keep]] -= 1
-    out = np.full(int(lengths.sum()) + len(lengths), 0x20, np.uint8)
-    ends = np.cumsum(lengths + 1)
-    inner = np.ones(len(out), bool)
-    inner[ends - 1] = False
-    out[inner] = words.data[np.cumsum(edge[:-1], dtype=np.int8).astype(bool)]
-    per_row = np.bincount(words.rows[keep], minlength=n_rows)
-    last = np.cumsum(per_row)
-    sizes = np.append(0, ends)[last] - np.append(0, ends)[last - per_row]
-    # The space after a text's last word is not part of it.
-    drop = ends[last[per_row > 0] - 1] - 1
-    return np.delete(out, drop), np.append(0, np.cumsum(sizes - (per_row > 0)))
-
-
 def drop_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -149,14 +130,12 @@ def _result(ids: np.ndarray, words, hit: np.ndarray, window: int) -> pa.Table:
         [pa.array((begins - firsts[rows]).astype(np.int32)), pa.array((stops - firsts[rows]).astype(np.int32))],
         ["first", "end"],
     )
-    kept, offsets = _kept_bytes(words, ~gone, len(ids))
-    text = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(kept))
     return pa.table({
         "id": pa.array(ids),
         "n_words": pa.array(np.diff(row_first)),
         "n_removed": pa.array(np.bincount(words.rows[gone], minlength=len(ids))),
         "removed": pa.ListArray.from_arrays(pa.array(per_row.astype(np.int32)), spans),
-        "kept_text": text.cast(pa.string()),
+        "kept_text": joined_words(words, ~gone),
     })
 
 

@@ -130,6 +130,28 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix((sums[at + length] - sums[at]) * down[at])
 
 
+def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """For each text its words where ``keep`` holds, joined by one space."""
+    n_rows = len(words.offsets) - 1
+    lengths = (words.ends - words.starts)[keep]
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[words.starts[keep]] += 1
+    edge[words.ends[keep]] -= 1
+    out = np.full(int(lengths.sum()) + len(lengths), 0x20, np.uint8)
+    ends = np.cumsum(lengths + 1)
+    inner = np.ones(len(out), bool)
+    inner[ends - 1] = False
+    out[inner] = words.data[np.cumsum(edge[:-1], dtype=np.int8).astype(bool)]
+    per_row = np.bincount(words.rows[keep], minlength=n_rows)
+    last = np.cumsum(per_row)
+    sizes = np.append(0, ends)[last] - np.append(0, ends)[last - per_row]
+    # The space after a text's last word is not part of it.
+    drop = ends[last[per_row > 0] - 1] - 1
+    offsets = np.append(0, np.cumsum(sizes - (per_row > 0))).astype(np.int64)
+    text = pa.LargeStringArray.from_buffers(n_rows, pa.py_buffer(offsets), pa.py_buffer(np.delete(out, drop)))
+    return text.cast(pa.string())
+
+
 def word_counts(column: pa.Array) -> pa.Array:
     """Number of words of each text; null counts as empty."""
     data, offsets = text_buffers(column)
