@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.tables import read_table
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>|(<?[^<]+|<)", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?][^>]*>|(<?[^<]+|<)", re.S)
+# What follows a tag's name, quoted values whole; never goes back, so a tag without an end is read once.
+_REST_OF_TAG = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(>?)")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
@@ -45,10 +46,10 @@ _ENDS_P = SPACED | PLAIN - {"html", "body", "td", "th", "tr", "caption", "thead"
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "children", "start", "foreign", "flags")
+    __slots__ = ("tag", "hidden", "children", "start", "columns", "foreign", "flags")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1) -> None:
-        self.tag, self.hidden, self.children, self.start = tag, hidden, [], start
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, columns: int = 1) -> None:
+        self.tag, self.hidden, self.children, self.start, self.columns = tag, hidden, [], start, columns
         self.foreign, self.flags = False, frozenset()
 
 
@@ -67,10 +68,15 @@ def _show_options(select: Node) -> None:
         x.hidden |= x not in chosen
 
 
+def _summary_only(details: Node) -> None:
+    """Closed details show their first summary."""
+    details.children = [x for x in details.children if isinstance(x, Node) and x.tag == "summary"][:1]
+
+
 def build_tree(source: str) -> Node:
     """Elements and texts of a page; unclosed and badly nested tags are mended."""
     root = Node("html")
-    stack, at, length, selects = [root], 0, len(source), []
+    stack, at, length, selects, closed = [root], 0, len(source), [], []
 
     def close(tags: set, limits: set) -> None:
         for k in range(len(stack) - 1, 0, -1):
@@ -83,16 +89,20 @@ def build_tree(source: str) -> Node:
 
     while at < length:
         found = _TOKEN.match(source, at)
-        if not found:  # a tag that never ends
-            stack[-1].children.append(html.unescape(source[at:]))
-            break
-        at = found.end()
-        ending, name, attributes, text = found.groups()
+        begin, at = at, found.end()
+        ending, name, text = found.groups()
         if text is not None:
             stack[-1].children.append(html.unescape(text) if "&" in text else text)
             continue
         if name is None:
             continue
+        found = _REST_OF_TAG.match(source, at)
+        at = found.end()
+        attributes, end_of_tag = found.groups()
+        if not end_of_tag:  # the page is cut off inside a tag, or ends in text such as "a <b"
+            if "=" not in attributes:
+                stack[-1].children.append(html.unescape(source[begin:]))
+            break
         tag = name.lower()
         if ending:
             for k in range(len(stack) - 1, 0, -1):
@@ -112,20 +122,24 @@ def build_tree(source: str) -> Node:
                 stack.pop()
         parent = stack[-1]
         foreign = tag in ("svg", "math") or parent.foreign and parent.tag != "foreignobject"
-        hidden, start, flags = tag in HIDDEN or foreign and tag in HIDDEN_FOREIGN, 1, set()
+        hidden, start, columns, flags = tag in HIDDEN or foreign and tag in HIDDEN_FOREIGN, 1, 1, set()
         if attributes and not attributes.isspace():
             for key, *values in _ATTRIBUTE.findall(attributes):
                 key, value = key.lower(), "".join(values)
                 hidden |= key == "hidden" or key == "style" and bool(_HIDING_STYLE.search(value))
                 if key == "start" and tag == "ol" and re.fullmatch(r"-?\d{1,9}", value):
                     start = int(value)
-                if tag in ("select", "option"):
+                if key == "colspan" and tag in ("td", "th") and re.fullmatch(r"\d{1,4}", value):
+                    columns = min(max(int(value), 1), 1000)
+                if tag in ("select", "option", "details", "dialog"):
                     flags.add("multiple" if key == "size" and re.fullmatch(r"0*([2-9]|[1-9]\d+)", value) else key)
-        node = Node(tag, hidden, start)
+        node = Node(tag, hidden or tag == "dialog" and "open" not in flags, start, columns)
         node.foreign, node.flags = foreign, flags
         parent.children.append(node)
         if tag == "select":
             selects.append(node)
+        if tag == "details" and "open" not in flags:
+            closed.append(node)
         if foreign and attributes.endswith("/"):
             continue
         if tag in RAW:
@@ -137,6 +151,8 @@ def build_tree(source: str) -> Node:
             stack.append(node)
     for node in selects:
         _show_options(node)
+    for node in closed:
+        _summary_only(node)
     return root
 
 
@@ -190,7 +206,11 @@ def _plain(node: Node) -> str:
 
 
 def _table(node: Node) -> tuple[list[str], list[str]]:
-    """Caption lines, and rows with their cells padded to the width of their column."""
+    """Caption lines, and rows with their cells padded to the width of their columns.
+
+    Cells of one column set its width.
+    """
+    cell = lambda x: (" ".join(" ".join(render(x)).split()), x.columns)
     rows, caption, stack = [], [], list(reversed(node.children))
     while stack:
         x = stack.pop()
@@ -200,16 +220,28 @@ def _table(node: Node) -> tuple[list[str], list[str]]:
         elif x.hidden:
             continue
         elif x.tag == "tr":
-            rows.append([" ".join(" ".join(render(c)).split()) for c in x.children if isinstance(c, Node) and not c.hidden])
+            rows.append([cell(c) for c in x.children if isinstance(c, Node) and not c.hidden])
             caption += [" ".join(c.split()) for c in x.children if isinstance(c, str) and c.strip()]
         elif x.tag in ("thead", "tbody", "tfoot"):
             stack.extend(reversed(x.children))
         elif x.tag in ("td", "th"):
-            rows.append([" ".join(" ".join(render(x)).split())])
+            rows.append([cell(x)])
         else:
             caption += render(x)
-    widths = [max((len(r[k]) for r in rows if k < len(r)), default=0) for k in range(max(map(len, rows), default=0))]
-    return caption, [line for r in rows if (line := "  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip())]
+    widths = [0] * max((sum(n for _, n in r) for r in rows), default=0)
+    for row in rows:
+        at = 0
+        for text, n in row:
+            widths[at] = max(widths[at], len(text) if n == 1 else 0)
+            at += n
+    lines = []
+    for row in rows:
+        at, line = 0, []
+        for text, n in row:
+            line.append(text.ljust(sum(widths[at:at + n]) + 2 * (n - 1)))
+            at += n
+        lines.append("  ".join(line).rstrip())
+    return caption, [line for line in lines if line]
 
 
 def render(root: Node) -> list[str]:

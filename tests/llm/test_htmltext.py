@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from cohortlens.llm.htmltext import extract_text, page_text, visible_text
@@ -18,6 +20,12 @@ CASES = {
     "Size<select><option>S<option selected>M<option>L</select>fits": "Size M fits",
     "<select><option disabled>pick<option>S<option>L</select>": "S",
     "<select multiple><option>S<option>L</select>": "S\nL",
+    "<table><tr><th colspan=2>A title<th>n<tr><td>a<td>bcdefg<td>1<tr><td colspan=3>all</table>": "A title    n\na  bcdefg  1\nall",
+    "<table><tr><td colspan=2>far too wide a title<td>n<tr><td>a<td>b<td>1</table>": "far too wide a title  n\na  b  1",
+    "a<dialog>no</dialog><dialog open>yes</dialog>": "a\nyes",
+    "<details><summary>more</summary>no<p>no</details><details open><summary>x</summary>y</details>": "more\nx\ny",
+    'text <img alt="a > b"> on <a title="cut off': "text on",
+    "it's <a title='x'y\">fine</a>": "it's fine",
     "</p></div>": "",
     None: "",
 }
@@ -28,6 +36,14 @@ def test_layout(source):
     assert page_text(source) == CASES[source]
 
 
+def test_pages_cut_off_inside_a_tag_take_no_longer():
+    """Made-up tags with very many attributes, quoted in every way, and no end."""
+    for attribute in (' a="b"', " a='b'", ' a=b"', " a='b\"", ' "', " <a '"):
+        start = time.perf_counter()
+        assert page_text("text<a x=1" + attribute * 1000).startswith("text")
+        assert time.perf_counter() - start < 0.1
+
+
 def test_deep_nesting_and_odd_rows(spark):
     rows = [(1, "<div>" * 5000 + "deep" + "</div>" * 5000, 0), (None, None, 0), (2, "", 0), (2, "", 0)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text int")
