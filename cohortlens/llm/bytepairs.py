@@ -16,23 +16,21 @@ a corpus of its own and nothing is shuffled.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.sources.tables import read_table
 
@@ -43,8 +41,8 @@ WORD_PATTERN = (
     r"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
 )
 _PIECE = 1 << 20
-_SLICE = 1 << 25
-_KNOWN_WORDS = 1 << 19
+_SLICE = 1 << 23
+_KNOWN_WORDS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -84,19 +82,20 @@ class Vocabulary:
                 if left is not None and right is not None:
                     pairs.append((self._key(left, right), rank, max(left, right)))
         pairs.sort()
-        self._pairs, self._joined, parts = np.array([*pairs, (1 << 62, self.none, 0)], np.int64).T.copy()
+        self._pairs, joined, parts = np.array([*pairs, (1 << 62, self.none, 0)], np.int64).T.copy()
+        self._joined = joined.astype(np.int32)
         # Tokens that may join to a lower rank than their own.
         self._hasty = set(parts[self._joined < parts].tolist())
-        self._of_byte = np.array([self.ranks[bytes([i])] for i in range(256)])
+        self._of_byte = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
 
     def _key(self, left, right):
-        return left * (self.none + 1) + right
+        return left * np.int64(self.none + 1) + right
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank that each pair of tokens joins to."""
         keys = self._key(left, right)
         at = np.searchsorted(self._pairs, keys)
-        return np.where(self._pairs[at] == keys, self._joined[at], self.none)
+        return np.where(self._pairs[at] == keys, self._joined[at], np.int32(self.none))
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word as packed 32-bit integers.  A word that is a token is that token."""
@@ -117,8 +116,8 @@ class Vocabulary:
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
         token = self._of_byte[data]
         token[ends] = self.none
-        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
-        pair = np.append(self._rank_of(token[:-1], token[1:]), self.none)
+        after, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
+        pair = np.append(self._rank_of(token[:-1], token[1:]), np.int32(self.none))
         index, queue = {}, []
 
         def note(places: np.ndarray) -> None:
@@ -134,7 +133,7 @@ class Vocabulary:
                     heappush(queue, rank)
                 index[rank].append(places[a:b])
 
-        note(np.arange(len(data)))
+        note(np.arange(len(data), dtype=np.int32))
         while queue:
             rank = heappop(queue)
             places = np.concatenate(index.pop(rank))
@@ -219,11 +218,11 @@ class _Encoder:
         # A word gets the next number when it is first looked up.
         self.numbers, self.ids = defaultdict(count().__next__), []
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Packed ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Packed ids of each text, given as bytes."""
         waiting, size = [], 0
         for n, text in enumerate(texts):
-            words = array("I")
+            words, text = array("I"), text.as_py() or b""
             for pieces in _pieces(text, self.patterns):
                 words.extend(map(self.numbers.__getitem__, pieces))
             waiting.append(words)
@@ -238,57 +237,69 @@ class _Encoder:
                     self._forget()
 
 
-def _bytes_of(column: pa.Array) -> list[bytes]:
-    return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
+def _in_parts(results: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Lists of result rows of some megabytes each."""
+    rows, size = [], 0
+    for row in results:
+        rows.append(row)
+        size += sum(len(x) for x in row if x is not None)
+        if size > _PIECE:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
+def _batches(ids: pa.Array, results: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``ids`` beside binary results."""
+    done = 0
+    for rows in _in_parts(results):
+        columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
+        yield pa.RecordBatch.from_arrays([ids.slice(done, len(rows)), *columns], names)
+        done += len(rows)
 
 
 def encode_texts(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id`` and ``ids``, the token ids of its whole text.
 
+    ``ids`` is packed: little-endian integers of 32 bits, one after the other.
     ``vocabulary_file`` has a byte string in base 64 and its rank on each line
     and is read by Spark's driver alone.  Names of special tokens are ordinary
     text.  Null and empty texts have no ids; bytes that are not UTF-8 count
     as the replacement character.
     """
-    with open(vocabulary_file, "rb") as f:
-        file = docs.sparkSession.sparkContext.broadcast(f.read())
-    sources = word_patterns()
+    file, sources = _shared(docs.sparkSession, vocabulary_file), word_patterns()
 
     def encode(batches):
         encoder = _Encoder(_vocabulary(file.value), [re.compile(p) for p in sources])
         for batch in batches:
-            done, rows, size = 0, [], 0
-            for ids in encoder.encode(_bytes_of(batch.column(1))):
-                rows.append(ids)
-                size += len(ids)
-                if size > _SLICE or done + len(rows) == batch.num_rows:
-                    offsets = np.append(0, np.cumsum([len(r) // 4 for r in rows])).astype(np.int32)
-                    values = pa.array(np.frombuffer(b"".join(rows), np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(done, len(rows)), pa.ListArray.from_arrays(offsets, values)], ["id", "ids"])
-                    done, rows, size = done + len(rows), [], 0
+            yield from _batches(batch.column(0), ((ids,) for ids in encoder.encode(batch.column(1))), ["id", "ids"])
 
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").cast("binary").alias("text"))
-    return rows.mapInArrow(encode, "id long, ids array<int>")
+    return rows.mapInArrow(encode, "id long, ids binary")
 
 
-def decoder(spark: SparkSession, vocabulary_file: str) -> Callable[[str | Column], Column]:
-    """A function of a column of token ids that gives their bytes."""
-    with open(vocabulary_file, "rb") as f:
-        file = spark.sparkContext.broadcast(f.read())
+def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
+    """``id, ids, text`` for the result of ``encode_texts``; the text is given as bytes.
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    Ids of which some are not in the vocabulary stop the job; null ids have a null text.
+    """
+    file = _shared(encoded.sparkSession, vocabulary_file)
+
+    def decode(batches):
         token = _vocabulary(file.value).tokens.__getitem__
-        return pa.array([None if row is None else b"".join(map(token, row)) for row in ids.to_pylist()], pa.binary())
+        text = lambda ids: None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
+        for batch in batches:
+            packed = (x.as_py() for x in batch.column(1))
+            yield from _batches(batch.column(0), ((ids, text(ids)) for ids in packed), ["id", "ids", "text"])
 
-    return decode
+    return encoded.select("id", "ids").mapInArrow(decode, "id long, ids binary, text binary")
 
 
-@F.arrow_udf(T.StringType())
-def ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of ids as little-endian 32-bit integers."""
-    return pa.array([None if row is None else hashlib.sha256(np.array(row, "<u4").tobytes()).hexdigest() for row in ids.to_pylist()])
+def _shared(spark: SparkSession, path: str) -> Broadcast:
+    """A vocabulary file, some hundred kilobytes, sent to every executor."""
+    with open(path, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
@@ -298,8 +309,8 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | N
     TOKENIZER_DIR names.
     """
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), file)
-    return encoded.select(
-        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-        F.sha2(decoder(spark, file)("ids"), 256).alias("decoded_sha256"),
+    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), file), file)
+    return decoded.select(
+        F.col("id").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bytepairs import VOCABULARY, Vocabulary, decoder, encode_texts
+from cohortlens.llm.bytepairs import VOCABULARY, Vocabulary, decode_ids, encode_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,7 +33,7 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(spark, vocabular
     # A third column of the same name as one of the result.
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
     found = encode_texts(docs, vocabulary_file)
-    got = {r.id: (r.ids, bytes(r.data)) for r in found.select("*", decoder(spark, vocabulary_file)("ids").alias("data")).collect()}
+    got = {r.id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.text)) for r in decode_ids(found, vocabulary_file).collect()}
     with open(vocabulary_file, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -73,5 +73,5 @@ def test_empty_table_null_ids_and_broken_text(spark, vocabulary_file):
     assert none.columns == ["id", "ids"] and none.collect() == []
     # Made-up bytes that are not UTF-8.
     rows = spark.range(1).select(F.lit(None).cast("long").alias("doc_id"), F.expr("cast(X'61FF62' as string)").alias("text"))
-    got = encode_texts(rows, vocabulary_file).select("id", decoder(spark, vocabulary_file)("ids").alias("data")).first()
-    assert got.id is None and bytes(got.data).decode() == "a�b"
+    got = decode_ids(encode_texts(rows, vocabulary_file), vocabulary_file).first()
+    assert got.id is None and bytes(got.text).decode() == "a�b"
