@@ -192,7 +192,7 @@ def refresh_gazetteer(
 ) -> DataFrame:
     """Bring the stored lookup up to date for every municipality of the fact rows.
 
-    Each slice of resolved keys is committed on its own, so with the same
+    Each slice of resolved keys is written on its own, so with the same
     ``lookup_table`` a stopped run is taken up where it ended.
     """
     return update_lookup(

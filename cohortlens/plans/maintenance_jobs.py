@@ -1,8 +1,8 @@
 """Table maintenance jobs: ingest, validation reports, merges and exports.
 
-Jobs that persist a table write a new version below a table folder
-(``cohortlens.sources.store``) and return the committed version, so a
-reader never sees a half-written table and nothing is deleted.  Without an
+Jobs that persist a table write it as a new run below a table folder
+(``cohortlens.sources.runs``), so a reader never sees a half-written table and
+nothing is deleted.  Without an
 explicit folder, output goes below the shared folder named by
 ``spark.checkpoint.dir``.
 """
@@ -22,7 +22,7 @@ from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
 from cohortlens.sources.facts import LINEAGE_EXTRA, SORT_KEY, spread, stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.runs import newest_run, read_run, write_run
 from cohortlens.sources.tables import raw_rows
 
 
@@ -30,12 +30,12 @@ from cohortlens.sources.tables import raw_rows
 @dataclass(frozen=True)
 class IngestResult:
     table: str
-    version: int
+    run: int
     rows_written: int
 
 
 def ingest(raw: DataFrame, table: str, partition_by: list[str] | None = None) -> IngestResult:
-    """Type raw workbook rows and write them as the table's next version.
+    """Type raw workbook rows and write them as the table's next run.
 
     Fails naming every missing contract column before anything is written;
     columns outside the contract are dropped (the file time is kept for
@@ -46,8 +46,8 @@ def ingest(raw: DataFrame, table: str, partition_by: list[str] | None = None) ->
     """
     extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
     typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
-    version, rows = write_version(typed, table, partition_by)
-    return IngestResult(table, version, rows)
+    run, rows = write_run(typed, table, partition_by)
+    return IngestResult(table, run, rows)
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, table: str | None = Non
     return the stored rows."""
     target = table or f"{run_dir(spark, 'facts')}/facts"
     ingest(spread(raw_rows(spark, data_dir)), target)
-    return read_latest(spark, target).select(*FACT_COLUMNS)
+    return read_run(spark, target).select(*FACT_COLUMNS)
 
 
 def rejected_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +107,17 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows.unionByName(repeated_keys)
 
 
-def merge_submissions(incoming: DataFrame, table: str) -> DataFrame:
+def merge_submissions(incoming: DataFrame, table: str, takeover: bool = False) -> DataFrame:
     """Upsert typed submissions into the current table (one row per
     municipality and fiscal year, the latest workbook winning) and return
-    the new committed version."""
+    the new table.  Fails if another merge has begun meanwhile; ``takeover``
+    passes over one that was stopped."""
     spark = incoming.sparkSession
-    current = read_latest(spark, table)
+    last = newest_run(spark, table)
+    current = read_run(spark, table)
     merged = upsert_latest(current, incoming, SUBMISSION_KEY, SUBMISSION_ORDER)
-    write_version(merged, table)
-    return read_latest(spark, table)
+    write_run(merged, table, after=last, takeover=takeover)
+    return read_run(spark, table)
 
 
 def latest_submissions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.schema import FACT_COLUMNS, FACT_SCHEMA
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
-from cohortlens.sources.store import read_latest
+from cohortlens.sources.runs import read_run
 from cohortlens.operators.enrich import LOOKUP_COLUMNS, apply_overrides, cache_entries
 from cohortlens.streaming.jobs import (
     finish_rollup,
@@ -52,7 +52,7 @@ def stream_region_rollup(spark: SparkSession, data_dir: str, folder: str | None
     base = folder or run_dir(spark, "stream_rollup")
     rows = raw_source(spark, data_dir)
     start_rollup(rows, f"{base}/rollup", f"{base}/checkpoint").awaitTermination()
-    out = read_latest(spark, f"{base}/rollup")
+    out = read_run(spark, f"{base}/rollup")
     return out if out is not None else finish_rollup(rollup_state(spark.createDataFrame([], rows.schema)))
 
 
@@ -69,7 +69,7 @@ def stream_gazetteer_refresh(spark: SparkSession, data_dir: str, folder: str | N
         tables.places(spark, data_dir),
     )
     query.awaitTermination()
-    out = read_latest(spark, f"{base}/lookup")
+    out = read_run(spark, f"{base}/lookup")
     if out is None:
         # No batch has run: the lookup is the cache with overrides applied.
         cache = cache_entries(tables.coord_cache(spark, data_dir))

@@ -11,7 +11,7 @@ from cohortlens.schema import CONTRACT_COLUMNS, FACT_COLUMNS, SUBMISSION_KEY, SU
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
 from cohortlens.sources.facts import stored_facts
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.runs import read_run, write_run
 
 REPAIRED = ("country", "municipality", "state_province", "tier")
 
@@ -81,10 +81,10 @@ def mend_spellings(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 def standardise_submissions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Fact rows with mended spellings, so that none drops out of its cohort
-    for a stray space or capital; written as the table's next version."""
+    for a stray space or capital; written as the table's next run."""
     target = table or f"{run_dir(spark, 'standardised')}/facts"
-    write_version(mend_spellings(stored_facts(spark, data_dir), tables.region_codes(spark, data_dir)), target)
-    return read_latest(spark, target).select(*FACT_COLUMNS, "repaired_columns")
+    write_run(mend_spellings(stored_facts(spark, data_dir), tables.region_codes(spark, data_dir)), target)
+    return read_run(spark, target).select(*FACT_COLUMNS, "repaired_columns")
 
 
 def revisions(rows: DataFrame) -> DataFrame:

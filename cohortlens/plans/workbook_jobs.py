@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.enrich import attach_coords, cache_entries, refresh_lookup
+from cohortlens.operators.enrich import attach_coords
 from cohortlens.operators.keyed import latest_per_key
 from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
 from cohortlens.sources.facts import stored_facts
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.gazetteer import update_lookup
+from cohortlens.sources.runs import read_run, write_run
 from cohortlens.sources.workbooks import accepted_rows, check_workbooks, decode_workbooks
 
 
@@ -27,8 +28,8 @@ def _submitted_rows(spark: SparkSession, data_dir: str, folder: str) -> DataFram
     decoded = spark.read.parquet(cells)
     checked = check_workbooks(decoded)
     refused = f"{folder}/refused"
-    write_version(checked.filter("reason is not null").select("workbook", "reason"), refused)
-    return accepted_rows(decoded, read_latest(spark, refused))
+    write_run(checked.filter("reason is not null").select("workbook", "reason"), refused)
+    return accepted_rows(decoded, read_run(spark, refused))
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def refresh_dashboard_data(spark: SparkSession, data_dir: str, folder: str | Non
     """The current row of each municipality and year, with its coordinates,
     after newly arrived workbook files are taken in.
 
-    Writes the next versions of three tables in ``folder``: ``refused`` files,
+    Writes the next runs of three tables in ``folder``: ``refused`` files,
     the coordinate ``lookup`` and the ``current`` rows, which are returned.
     """
     base = folder or run_dir(spark, "dashboard")
@@ -57,11 +58,11 @@ def refresh_dashboard_data(spark: SparkSession, data_dir: str, folder: str | Non
     arrived = _submitted_rows(spark, data_dir, base).withColumn("from_file", F.lit(1))
     submissions = stored.unionByName(arrived)
 
-    known = read_latest(spark, f"{base}/lookup")
-    entries = cache_entries(tables.coord_cache(spark, data_dir)) if known is None else known
-    overrides, places = tables.coord_overrides(spark, data_dir), tables.places(spark, data_dir)
-    write_version(refresh_lookup(submissions, entries, overrides, places), f"{base}/lookup")
+    lookup = update_lookup(
+        submissions, f"{base}/lookup", tables.coord_cache(spark, data_dir),
+        tables.coord_overrides(spark, data_dir), tables.places(spark, data_dir),
+    )
 
     latest = latest_per_key(submissions, SUBMISSION_KEY, (*SUBMISSION_ORDER, "from_file")).drop("from_file")
-    write_version(attach_coords(latest, read_latest(spark, f"{base}/lookup")), f"{base}/current")
-    return read_latest(spark, f"{base}/current")
+    write_run(attach_coords(latest, lookup), f"{base}/current")
+    return read_run(spark, f"{base}/current")

@@ -16,6 +16,7 @@ pushable, which they are not on raw text.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from cohortlens.schema import FACT_COLUMNS, FACT_SCHEMA
 from cohortlens.session import shared_dir
 from cohortlens.sources.ingest import type_fact_rows
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.runs import read_run, whole_folders
 from cohortlens.sources.tables import table_path
 
 SORT_KEY = ("country", "state_province", "fiscal_year")
@@ -31,7 +32,7 @@ STORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("file_modified_
 LINEAGE_EXTRA = ("file_modified_at",)
 # Bumped whenever the stored layout (columns, sort order, file spread)
 # changes, so tables written by an older layout are never read.
-LAYOUT = 4
+LAYOUT = 5
 # Session setting naming a typed fact table to read instead of ingesting.
 TYPED_TABLE_KEY = "spark.cohortlens.typedFactsTable"
 
@@ -69,14 +70,14 @@ def stored_facts(spark: SparkSession, data_dir: str, with_lineage: bool = False)
 
     With ``with_lineage`` the rows also carry ``file_modified_at``.  When the
     session sets ``spark.cohortlens.typedFactsTable`` to a table folder
-    written by ingest, its latest version is read directly: with millions of
+    written by ingest, its newest run is read directly: with millions of
     raw files that spares listing them on every query.
     """
     pinned = spark.conf.get(TYPED_TABLE_KEY, None)
     if pinned:
-        rows = read_latest(spark, pinned, STORED_SCHEMA)
+        rows = read_run(spark, pinned, STORED_SCHEMA)
         if rows is None:
-            raise FileNotFoundError(f"{TYPED_TABLE_KEY} names {pinned}, which has no committed version")
+            raise FileNotFoundError(f"{TYPED_TABLE_KEY} names {pinned}, which has no whole run")
     else:
         rows = _ingested(spark, table_path(data_dir, "capex_rows"))
     cols = list(FACT_COLUMNS) + (list(LINEAGE_EXTRA) if with_lineage else [])
@@ -85,11 +86,12 @@ def stored_facts(spark: SparkSession, data_dir: str, with_lineage: bool = False)
 
 def _ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     table = typed_table(spark, raw_path)
-    rows = read_latest(spark, table, STORED_SCHEMA)
-    if rows is None:
+    ingested = whole_folders(spark, table)
+    if not ingested:
         raw = spread(spark.read.parquet(raw_path))
         extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
         typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
-        write_version(typed, table, first_only=True)
-        rows = read_latest(spark, table, STORED_SCHEMA)
-    return rows
+        # Of jobs that start together each writes the same rows to a folder of its own.
+        typed.write.parquet(f"{table}/{uuid.uuid4().hex}")
+        ingested = whole_folders(spark, table)
+    return spark.read.schema(STORED_SCHEMA).parquet(ingested[0])

@@ -12,13 +12,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.enrich import LOOKUP_COLUMNS, apply_overrides, cache_entries, lookup_keys, resolve_keys
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.literals import literal_table
-from cohortlens.sources.store import append_rows, latest_version, read_latest, version_folders, write_version
+from cohortlens.sources.runs import newest_run, read_run, whole_folders, write_run
 from cohortlens.sources.tables import table_exists
 
 LOOKUP_DDL = "cache_key string, lat double, lon double, display string"
@@ -54,10 +56,6 @@ def write_gazetteer(lookup: DataFrame, path: str) -> None:
     )
 
 
-# A lookup in more folders than this is written anew as one.
-_MAX_FOLDERS = 100
-
-
 def _holds(lookup: DataFrame, overrides: DataFrame) -> bool:
     """Whether every override is in the lookup as it is."""
     o, k = overrides.select(*LOOKUP_COLUMNS).alias("o"), lookup.alias("k")
@@ -76,27 +74,31 @@ def update_lookup(
 ) -> DataFrame:
     """Bring the lookup stored at ``table`` up to date for every complete key of ``rows``.
 
-    A table without a version starts from ``cache``; ``overrides`` always
-    apply, and ``force`` discards everything else.  Keys without an entry are
-    looked up in ``places`` in ``slices`` parts, each committed as it is done,
-    so a stopped run keeps what it has found and the next resolves the rest.
-    Only new entries are written.
+    A table without a run starts from ``cache``; ``overrides`` always apply,
+    and ``force`` discards everything else.  Keys without an entry are looked
+    up in ``places`` in ``slices`` parts, each written as soon as it is done:
+    a stopped job's parts count as resolved when it is run again.  The new
+    lookup is then written ordered by key, unless nothing has changed.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    known = read_latest(spark, table)
-    if force:
-        write_version(overrides.select(*LOOKUP_COLUMNS), table)
-    elif (
-        known is None
-        or len(version_folders(spark, table, latest_version(spark, table))) > _MAX_FOLDERS
-        or not _holds(known, overrides)
-    ):
+    known, parts = read_run(spark, table), f"{table}/resolved-after-{newest_run(spark, table)}"
+    base = overrides.select(*LOOKUP_COLUMNS)
+    if not force:
         entries = cache_entries(cache) if known is None else known
-        write_version(apply_overrides(entries, overrides).select(*LOOKUP_COLUMNS), table)
-    stored = read_latest(spark, table).select("cache_key")
-    todo = lookup_keys(rows).join(stored, "cache_key", "left_anti").checkpoint()
+        base = apply_overrides(entries, overrides).select(*LOOKUP_COLUMNS)
+
+    def resolved() -> DataFrame:
+        folders = whole_folders(spark, parts)
+        found = spark.read.schema(LOOKUP_DDL).parquet(*folders) if folders else literal_table(spark, [], LOOKUP_DDL)
+        return found.join(base.select("cache_key"), "cache_key", "left_anti")
+
+    entered = base.select("cache_key").union(resolved().select("cache_key"))
+    todo = lookup_keys(rows).join(entered, "cache_key", "left_anti").checkpoint()
+    if known is not None and not force and todo.isEmpty() and resolved().isEmpty() and _holds(known, overrides):
+        return known
     for k in range(slices):
         part = todo.filter(F.pmod(F.xxhash64("cache_key"), F.lit(slices)) == k)
-        append_rows(resolve_keys(part, places), table)
-    return read_latest(spark, table)
+        resolve_keys(part, places).write.parquet(f"{parts}/{uuid.uuid4().hex}")
+    write_run(base.unionByName(resolved()).orderBy("cache_key"), table)
+    return read_run(spark, table)

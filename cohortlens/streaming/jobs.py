@@ -29,7 +29,7 @@ from cohortlens.presets import CANADA, US
 from cohortlens.schema import FACT_COLUMNS, RAW_SCHEMA
 from cohortlens.sources.gazetteer import update_lookup
 from cohortlens.sources.ingest import require_columns, type_fact_rows
-from cohortlens.sources.store import write_version
+from cohortlens.sources.runs import write_run
 
 
 def workbook_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def start_rollup(rows: DataFrame, table: str, checkpoint: str, available_now: bo
     """Keep the stored rollup at ``table`` current as rows arrive."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(finish_rollup(batch), table)
+        write_run(finish_rollup(batch), table)
 
     writer = (
         rollup_state(rows)

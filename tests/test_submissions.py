@@ -14,7 +14,6 @@ from cohortlens.plans.submission_jobs import mend_spellings, revisions
 from cohortlens.schema import CONTRACT_COLUMNS
 from cohortlens.sources import gazetteer
 from cohortlens.sources.ingest import type_fact_rows
-from cohortlens.sources.store import append_rows
 from cohortlens.sources.workbooks import accepted_rows, check_workbooks, decode_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -169,18 +168,24 @@ def test_stopped_lookup_refresh_is_taken_up(spark, tmp_path, monkeypatch):
     cache = spark.createDataFrame([("US|Ohio|Elm 0", None)], f"cache_key string, coord struct<{entry}>")
     overrides = spark.createDataFrame([("US|Ohio|Elm 1", 5.0, 5.0, "by hand")], f"cache_key string, {entry}")
     places = spark.createDataFrame([(f"{n}, Ohio, United States", 1.0, 2.0, n) for n in names[:30]], f"query string, {entry}")
-    table, added = str(tmp_path / "lookup"), []
+    table, resolve, done = str(tmp_path / "lookup"), gazetteer.resolve_keys, []
 
-    def stop_at_third(df, path):
-        if len(added) == 2:
+    def stop_at_third(keys, directory):
+        if len(done) == 2:
             raise KeyboardInterrupt
-        added.append(append_rows(df, path))
+        done.append(keys.count())
+        return resolve(keys, directory)
 
-    monkeypatch.setattr(gazetteer, "append_rows", stop_at_third)
+    monkeypatch.setattr(gazetteer, "resolve_keys", stop_at_third)
     with pytest.raises(KeyboardInterrupt):
         gazetteer.update_lookup(rows, table, cache, overrides, places, slices=4)
-    monkeypatch.setattr(gazetteer, "append_rows", lambda df, path: added.append(append_rows(df, path)))
-    got = {r.cache_key: r.lat for r in gazetteer.update_lookup(rows, table, cache, overrides, places, slices=4).collect()}
+    monkeypatch.setattr(gazetteer, "resolve_keys", lambda keys, d: done.append(keys.count()) or resolve(keys, d))
+    found = gazetteer.update_lookup(rows, table, cache, overrides, places, slices=4)
+    got = {r.cache_key: r.lat for r in found.collect()}
     assert got == {f"US|Ohio|{n}": None if n == "Elm 0" or i >= 30 else 5.0 if i == 1 else 1.0 for i, n in enumerate(names)}
-    assert sum(added) == 38 and added[0] and added[1]
-    assert gazetteer.update_lookup(rows, table, cache, overrides, places).count() == 40 and added[-1] == 0
+    assert sum(done) == 38 and done[0] and done[1]
+    # In key order within and across files.
+    files = [[r.cache_key for r in spark.read.parquet(f).collect()] for f in sorted(found.inputFiles())]
+    assert sum(files, []) == sorted(got)
+    n = len(done)
+    assert gazetteer.update_lookup(rows, table, cache, overrides, places).count() == 40 and len(done) == n

@@ -13,7 +13,7 @@ from cohortlens.operators.enrich import apply_overrides, attach_coords, refresh_
 from cohortlens.operators.keyed import apply_view_changes, upsert_latest
 from cohortlens.plans import geo_jobs, maintenance_jobs, view_jobs
 from cohortlens.sources.ingest import MissingColumnsError, type_fact_rows
-from cohortlens.sources.store import read_latest
+from cohortlens.sources.runs import read_run
 from cohortlens.streaming.jobs import start_gazetteer_refresh, start_ingest, start_rollup, workbook_stream
 from pyspark.sql import functions as F
 
@@ -179,7 +179,7 @@ def test_streams_resume_without_loss_or_doubles(spark, tmp_path):
 
     rows = spark.read.parquet(facts_table).collect()
     assert sorted((r.workbook, r.sheet_row) for r in rows) == sorted([("a", i) for i in range(2, 6)] + [("b", 2), ("b", 3)])
-    r = read_latest(spark, rollup_table).collect()[0]
+    r = read_run(spark, rollup_table).collect()[0]
     assert (r.total_capex, r.total_pop, r.n) == (5000, 600, 6)
 
 
@@ -206,7 +206,7 @@ def test_stream_gazetteer_matches_batch(spark, small_dir, tmp_path):
         tables.places(spark, small_dir),
     )
     query.awaitTermination()
-    streamed = {tuple(r) for r in read_latest(spark, str(tmp_path / "lookup")).collect()}
+    streamed = {tuple(r) for r in read_run(spark, str(tmp_path / "lookup")).collect()}
     batch = {tuple(r) for r in geo_jobs.refresh_gazetteer(spark, small_dir, str(tmp_path / "batch")).collect()}
     assert streamed == batch
 
@@ -318,7 +318,7 @@ def test_jobs_read_a_pinned_typed_table(spark, small_dir, tmp_path):
 
     table = str(tmp_path / "facts")
     result = maintenance_jobs.ingest(raw_rows(spark, small_dir), table)
-    assert result.rows_written == raw_rows(spark, small_dir).count() and result.version == 1
+    assert result.rows_written == raw_rows(spark, small_dir).count() and result.run == 1
     expected = {tuple(r) for r in cohort_jobs.region_rollup(spark, small_dir).collect()}
     spark.conf.set(TYPED_TABLE_KEY, table)
     try:

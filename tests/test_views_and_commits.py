@@ -3,15 +3,16 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import AnalysisException
 from tables import raw_frame, raw_record
 
 from cohortlens.operators.filters import fact_projection
 from cohortlens.plans import view_jobs
 from cohortlens.plans.views import ViewSpec, apply_spec_filters, run_dashboard, run_view
-from cohortlens.session import run_dir
 from cohortlens.sources.facts import stored_facts
 from cohortlens.sources.ingest import type_fact_rows
-from cohortlens.sources.store import read_latest, write_version
+from cohortlens.sources.runs import newest_run, read_run, write_run
 
 
 def made_up_facts(spark):
@@ -75,9 +76,25 @@ def test_first_reads_that_start_together(spark, small_dir, tmp_path):
     assert counts == [n] * 4 and stored_facts(spark, str(tmp_path)).count() == n
 
 
-def test_writers_of_one_table_get_versions_of_their_own(spark):
-    table = f"{run_dir(spark, 'test')}/t"
-    with ThreadPoolExecutor(3) as pool:
-        done = list(pool.map(lambda n: write_version(spark.range(n), table), (3, 4, 5)))
-    assert sorted(v for v, _ in done) == [1, 2, 3] and sorted(n for _, n in done) == [3, 4, 5]
-    assert read_latest(spark, table).count() == dict(done)[3]
+def test_second_merge_fails_and_loses_nothing(spark, tmp_path):
+    """Two jobs that read the same run: only one of them can write the next."""
+    table = str(tmp_path / "t")
+    write_run(spark.range(3), table)
+    last = newest_run(spark, table)
+    write_run(spark.range(4), table, after=last)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_run(spark.range(9), table, after=last, takeover=True)
+    assert read_run(spark, table).count() == 4
+
+
+def test_stopped_run_blocks_no_reader(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert read_run(spark, table) is None
+    write_run(spark.range(3), table)
+    # What a job leaves behind that is stopped while it writes.
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/run-000002")
+    assert read_run(spark, table).count() == 3
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_run(spark.range(6), table, after=1)
+    assert write_run(spark.range(6), table, after=1, takeover=True) == (3, 6)
+    assert write_run(spark.range(7), table) == (4, 7) and read_run(spark, table).count() == 7
