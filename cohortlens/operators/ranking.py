@@ -56,6 +56,20 @@ def with_positions(df: DataFrame, order: Sequence[Column], position: str = "posi
     )
 
 
+def with_group_rank(df: DataFrame, group: Sequence[str], value: str, rank: str, size: str) -> DataFrame:
+    """Add each row's rank by ``value`` within its group, the greatest first, and the group's size.
+
+    Equal values share a rank and the next one is skipped.  Rows are numbered
+    over all groups at once, so a group of any size spreads over tasks.
+    """
+    keys = list(group)
+    numbered = with_positions(df.select(*keys, value), [*map(F.asc, keys), F.desc(value)], "__position")
+    values = numbered.groupBy(*keys, value).agg(F.min("__position").alias("__first"))
+    groups = numbered.groupBy(*keys).agg(F.min("__position").alias("__start"), F.count(F.lit(1)).alias(size))
+    ranks = values.join(groups, keys).select(*keys, value, (F.col("__first") - F.col("__start") + 1).alias(rank), size)
+    return df.join(ranks, [*keys, value]).select(*df.columns, rank, size)
+
+
 def sort_order(column: str, direction: str = "asc") -> Column:
     """NULLs last either way; 'asc' ascends and any other value descends."""
     return F.asc_nulls_last(column) if direction == "asc" else F.desc_nulls_last(column)

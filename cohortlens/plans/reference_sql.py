@@ -2,9 +2,10 @@
 
 Each ``sql/<query>.sql`` file states, in portable SQL over the stored tables,
 what one query returns.  The files read the typed fact rows as ``facts``
-and the rows passing either preset's default page filter as ``cohort``;
-``reference_sql`` prepends both (``sql/fact_rows.sql`` and
-``sql/default_cohort.sql``) so the statement runs on an engine that only has
+the rows passing either preset's default page filter as ``cohort``, and the
+latest row per municipality and fiscal year as ``latest``; ``reference_sql``
+prepends them (``sql/fact_rows.sql``, ``sql/default_cohort.sql`` and
+``sql/latest_submissions.sql``) so the statement runs on an engine that only has
 the raw tables.  Tests run these
 statements on DuckDB and compare with the Spark jobs.
 """
@@ -37,4 +38,5 @@ def reference_sql(name: str) -> str:
     body = _strip_comments(_read(name))
     facts = _strip_comments(_read("fact_rows"))
     cohort = _strip_comments(_read("default_cohort"))
-    return f"WITH facts AS (\n{facts}\n),\ncohort AS (\n{cohort}\n)\nSELECT * FROM (\n{body}\n) AS result"
+    latest = _strip_comments(_read("latest_submissions"))
+    return f"WITH facts AS (\n{facts}\n),\ncohort AS (\n{cohort}\n),\nlatest AS (\n{latest}\n)\nSELECT * FROM (\n{body}\n) AS result"

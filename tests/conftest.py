@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -90,6 +91,8 @@ def _norm(v):
 
         if v is pd.NA or v is pd.NaT:
             return None
+        if type(v) is datetime.date:
+            return pd.Timestamp(v)
         if isinstance(v, pd.Timestamp):
             return v.tz_localize(None) if v.tzinfo else v
     except ImportError:

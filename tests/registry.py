@@ -3,6 +3,7 @@
 from cohortlens.plans import (
     cohort_jobs,
     fact_jobs,
+    figure_jobs,
     geo_jobs,
     learn_jobs,
     maintenance_jobs,
@@ -89,4 +90,10 @@ ALL_JOBS = {
     "standardise_submissions": submission_jobs.standardise_submissions,
     "submission_revisions": submission_jobs.submission_revisions,
     "suggest_coordinates": geo_jobs.suggest_coordinates,
+    "facts_as_of": figure_jobs.facts_as_of,
+    "population_peers": figure_jobs.population_peers,
+    "nearby_municipalities": figure_jobs.nearby_municipalities,
+    "capex_cube": figure_jobs.capex_cube,
+    "municipality_scorecards": figure_jobs.municipality_scorecards,
+    "missing_submissions": figure_jobs.missing_submissions,
 }
