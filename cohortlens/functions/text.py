@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,3 +73,25 @@ def visible_text(column: str) -> Column:
 def strip_whitespace(col: Column) -> Column:
     """Remove surrounding Unicode white space."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
+@lru_cache(maxsize=1)
+def _accented_letters() -> tuple[str, str]:
+    """Lower-case letters with accents, and the letters they are without."""
+    accented, plain = [], []
+    for code in range(0x80, 0x30000):
+        first, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and chr(code).lower() == chr(code) and all(unicodedata.category(m)[0] == "M" for m in marks):
+            accented.append(chr(code))
+            plain.append(first)
+    return "".join(accented), "".join(plain)
+
+
+def bare_letters(col: Column) -> Column:
+    """Letters and digits alone, in lower case and without accents, for comparing names."""
+    return F.regexp_replace(F.translate(F.lower(col), *_accented_letters()), r"[^\p{L}\p{Nd}]", "")
+
+
+def words(col: Column) -> Column:
+    """The longest runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))

@@ -10,15 +10,18 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.completion import contradictions, fill_figures
+from cohortlens.operators.enrich import attach_coords
 from cohortlens.operators.history import current_at
 from cohortlens.operators.keyed import latest_per_key
 from cohortlens.operators.neighbours import nearest_by_value, nearest_on_globe
 from cohortlens.operators.ranking import with_group_rank
 from cohortlens.plans.cohort_jobs import BOTH, facts
 from cohortlens.plans.geo_jobs import effective_lookup
-from cohortlens.operators.enrich import attach_coords
 from cohortlens.schema import FACT_COLUMNS, PLACE_KEY, SUBMISSION_KEY, SUBMISSION_ORDER
+from cohortlens.session import run_dir
 from cohortlens.sources.facts import stored_facts
+from cohortlens.sources.runs import read_run, write_run
 
 REPORT_DATES = tuple(datetime.date(year, 12, 31) for year in range(2019, 2027))
 
@@ -128,3 +131,23 @@ def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last.fiscal_year").alias("last_reported_year"), F.col("last.capex_local").alias("last_capex_local"),
         F.col("last.population").alias("last_population"), following["fiscal_year"].alias("next_reported_year"),
     )
+
+
+def complete_figures(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The latest row per municipality and year with missing figures filled, so that
+    fewer drop out of their cohorts; written as the table's next run."""
+    target = table or f"{run_dir(spark, 'completed')}/figures"
+    latest = latest_per_key(stored_facts(spark, data_dir, with_lineage=True), SUBMISSION_KEY, SUBMISSION_ORDER)
+    write_run(fill_figures(latest), target)
+    return read_run(spark, target).select(*FACT_COLUMNS, "file_modified_at", "filled_columns")
+
+
+def audit_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted rows whose figures contradict each other, to be corrected before they distort averages."""
+    rows = stored_facts(spark, data_dir, with_lineage=True)
+    latest = latest_per_key(
+        rows.select(*SUBMISSION_KEY, *SUBMISSION_ORDER, "population", "capex_per_capita"), SUBMISSION_KEY, SUBMISSION_ORDER)
+    found = contradictions(rows.drop("notes", "data_source"), latest)
+    return found.select(
+        "workbook", "sheet_row", "country", "state_province", "municipality", "fiscal_year", "failed"
+    ).dropDuplicates(["workbook", "sheet_row"])

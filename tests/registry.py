@@ -5,9 +5,11 @@ from cohortlens.plans import (
     fact_jobs,
     figure_jobs,
     geo_jobs,
+    identity_jobs,
     learn_jobs,
     maintenance_jobs,
     reports,
+    search_jobs,
     stream_jobs,
     submission_jobs,
     view_jobs,
@@ -90,6 +92,10 @@ ALL_JOBS = {
     "standardise_submissions": submission_jobs.standardise_submissions,
     "submission_revisions": submission_jobs.submission_revisions,
     "suggest_coordinates": geo_jobs.suggest_coordinates,
+    "complete_figures": figure_jobs.complete_figures,
+    "audit_figures": figure_jobs.audit_figures,
+    "municipality_identity": identity_jobs.municipality_identity,
+    "notes_search": search_jobs.notes_search,
     "facts_as_of": figure_jobs.facts_as_of,
     "population_peers": figure_jobs.population_peers,
     "nearby_municipalities": figure_jobs.nearby_municipalities,
