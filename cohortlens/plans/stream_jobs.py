@@ -17,9 +17,12 @@ from cohortlens.sources.runs import read_run
 from cohortlens.operators.enrich import LOOKUP_COLUMNS, apply_overrides, cache_entries
 from cohortlens.streaming.jobs import (
     finish_rollup,
+    report_counts,
+    reporting_progress,
     rollup_state,
     start_gazetteer_refresh,
     start_ingest,
+    start_reporting_progress,
     start_rollup,
     workbook_stream,
 )
@@ -56,6 +59,15 @@ def stream_region_rollup(spark: SparkSession, data_dir: str, folder: str | None
     return out if out is not None else finish_rollup(rollup_state(spark.createDataFrame([], rows.schema)))
 
 
+def stream_reporting_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """First reports and restatements of each fiscal year by month, kept current by the stream."""
+    base = folder or run_dir(spark, "stream_progress")
+    rows = raw_source(spark, data_dir)
+    start_reporting_progress(rows, f"{base}/progress", f"{base}/checkpoint").awaitTermination()
+    out = read_run(spark, f"{base}/progress")
+    return out if out is not None else reporting_progress(report_counts(spark.createDataFrame([], rows.schema)))
+
+
 def stream_gazetteer_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The coordinate lookup after the stream has resolved every new key."""
     base = folder or run_dir(spark, "stream_gazetteer")

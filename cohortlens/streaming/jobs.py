@@ -10,6 +10,8 @@ committed batch without losing or repeating rows:
 * the rollup keeps running sums per region in the state store and rewrites
   the stored rollup after each batch (complete output, so replaying a batch
   rewrites the same rows);
+* the reporting progress counts first reports and restatements by month, late
+  rows in their own month;
 * the coordinate refresh resolves each batch's unseen keys against the place
   directory and adds them to the stored lookup; a replayed batch finds its keys
   already present and adds nothing.
@@ -20,13 +22,13 @@ still counted, and state is bounded by the number of regions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.operators.aggregates import small_group_label
 from cohortlens.presets import CANADA, US
-from cohortlens.schema import FACT_COLUMNS, RAW_SCHEMA
+from cohortlens.schema import FACT_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
 from cohortlens.sources.gazetteer import update_lookup
 from cohortlens.sources.ingest import require_columns, type_fact_rows
 from cohortlens.sources.runs import write_run
@@ -108,6 +110,57 @@ def start_rollup(rows: DataFrame, table: str, checkpoint: str, available_now: bo
     return writer.start()
 
 
+_REPORT_KEY = ("country", "state_province", "municipality", "fiscal_year")
+
+
+def report_counts(rows: DataFrame) -> DataFrame:
+    """Submitted rows per municipality, fiscal year and month of the workbook (UTC); copies of a row count once.
+
+    Spark's state keeps the keys of all rows, so that a copy is known however
+    late it comes.
+    """
+    typed = type_fact_rows(rows, ("file_modified_at",)).filter(F.col("country").isin(US.country, CANADA.country))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("file_modified_at") / 86_400_000_000).cast("int"))
+    reports = typed.dropna(subset=list(_REPORT_KEY)).select(*_REPORT_KEY, *SOURCE_COLUMNS, F.trunc(day, "month").alias("month"))
+    return reports.dropDuplicates(list(SOURCE_COLUMNS)).groupBy(*_REPORT_KEY, "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reporting_progress(counts: DataFrame) -> DataFrame:
+    """Per country, fiscal year and month: municipalities that reported for the first time, and restatements.
+
+    A municipality's months meet in one row, a few for each year.
+    """
+    own = counts.groupBy(*_REPORT_KEY).agg(F.min("month").alias("first"), F.collect_list(F.struct("month", "rows")).alias("months"))
+    months = own.select("country", "fiscal_year", "first", F.inline("months"))
+    new = F.count_if(F.col("month") == F.col("first"))
+    progress = months.groupBy("country", "fiscal_year", "month").agg(
+        new.alias("new_municipalities"), (F.sum("rows") - new).alias("restatements"))
+    so_far = Window.partitionBy("country", "fiscal_year").orderBy("month")
+    return progress.withColumn("reported_so_far", F.sum("new_municipalities").over(so_far))
+
+
+def start_reporting_progress(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Keep the stored reporting progress at ``table`` current as rows arrive.
+
+    An earlier report that comes late turns the former first one into a
+    restatement, so every batch works the result out from all counts.  Trigger
+    it as often as workbooks arrive, not by the second.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_run(reporting_progress(batch), table)
+
+    writer = (
+        report_counts(rows)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_gazetteer_refresh(
     rows: DataFrame,
     table: str,

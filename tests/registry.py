@@ -42,6 +42,7 @@ ALL_JOBS = {
     "stream_ingest_workbooks": stream_jobs.stream_ingest_workbooks,
     "stream_region_rollup": stream_jobs.stream_region_rollup,
     "stream_gazetteer_refresh": stream_jobs.stream_gazetteer_refresh,
+    "stream_reporting_progress": stream_jobs.stream_reporting_progress,
     "build_labels": fact_jobs.build_labels,
     "abbreviate_region": fact_jobs.abbreviate_region,
     "format_numbers": fact_jobs.format_numbers,

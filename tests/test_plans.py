@@ -8,7 +8,7 @@ from registry import ALL_JOBS
 from cohortlens.plans import cohort_jobs
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|MapInArrow|FlatMapGroupsInPandas|PythonUDF")
-STREAMS = {"stream_ingest_workbooks", "stream_region_rollup", "stream_gazetteer_refresh"}
+STREAMS = {"stream_ingest_workbooks", "stream_region_rollup", "stream_gazetteer_refresh", "stream_reporting_progress"}
 # Spark itself reads no .xlsx files.
 DECODES_FILES = {"workbook_ingest_report"}
 

@@ -14,7 +14,13 @@ from cohortlens.operators.keyed import apply_view_changes, upsert_latest
 from cohortlens.plans import geo_jobs, maintenance_jobs, view_jobs
 from cohortlens.sources.ingest import MissingColumnsError, type_fact_rows
 from cohortlens.sources.runs import read_run
-from cohortlens.streaming.jobs import start_gazetteer_refresh, start_ingest, start_rollup, workbook_stream
+from cohortlens.streaming.jobs import (
+    start_gazetteer_refresh,
+    start_ingest,
+    start_reporting_progress,
+    start_rollup,
+    workbook_stream,
+)
 from pyspark.sql import functions as F
 
 T0 = datetime.datetime(2026, 1, 1)
@@ -327,3 +333,21 @@ def test_jobs_read_a_pinned_typed_table(spark, small_dir, tmp_path):
     finally:
         spark.conf.unset(TYPED_TABLE_KEY)
     assert pinned == expected and latest > 0
+
+
+def test_reporting_progress_counts_late_rows_in_their_month(spark, tmp_path):
+    """Made-up reports of one municipality; an earlier one and a copy come late."""
+    incoming, table, checkpoint = (str(tmp_path / n) for n in ("rows", "progress", "ck"))
+
+    def rec(book, month, row=2):
+        when = datetime.datetime(2024, month, 28)
+        return raw_record(workbook=book, sheet_row=row, file_modified_at=when, country="US", state_province="Ohio", municipality="Elm", fiscal_year="2023")
+
+    def after(name, records):
+        _arrival(spark, incoming, name, records)
+        start_reporting_progress(workbook_stream(spark, incoming), table, checkpoint).awaitTermination()
+        rows = read_run(spark, table).orderBy("month").collect()
+        return [(r.month.month, r.new_municipalities, r.restatements, r.reported_so_far) for r in rows]
+
+    assert after("one.parquet", [rec("b", 5), rec("b", 5), rec("c", 6)]) == [(5, 1, 0, 1), (6, 0, 1, 1)]
+    assert after("two.parquet", [rec("a", 3), rec("c", 6), rec("c", 6, 3)]) == [(3, 1, 0, 1), (5, 0, 1, 1), (6, 0, 2, 1)]
