@@ -43,25 +43,27 @@ def column_ranges(df: DataFrame, group: Sequence[str], columns: Sequence[str]) -
 
 
 def numeric_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, n_numeric, n_rows): values that are numbers, or text that
-    reads as one; NULLs count against."""
+    """(column_name, n_numeric, min_value, max_value, n_rows): values that are
+    numbers, or text that reads as one; NULLs count against."""
     exprs = [F.count(F.lit(1)).alias("__n")]
     for c in columns:
         dt = df.schema[c].dataType
         value = F.col(c) if isinstance(dt, T.NumericType) else parse_double(F.col(c).cast("string"))
-        exprs.append(F.count(value).alias(c))
+        bounds = [F.min(value).cast("double").alias("min_value"), F.max(value).cast("double").alias("max_value")]
+        exprs.append(F.struct(F.lit(c).alias("column_name"), F.count(value).alias("n_numeric"), *bounds).alias(c))
     wide = df.agg(*exprs)
-    parts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_numeric")) for c in columns])
-    return wide.select(F.inline(parts), F.col("__n").alias("n_rows"))
+    return wide.select(F.inline(F.array(*columns)), F.col("__n").alias("n_rows"))
 
 
 def column_kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """'numeric' when at least max(1, n // 2) values read as numbers, else
-    'categorical'."""
+    'categorical'.  Also the least and greatest number of each column."""
     counts = numeric_counts(df, columns)
     threshold = F.greatest(F.lit(1), F.floor(F.col("n_rows") / 2))
     return counts.select(
         "column_name",
         F.when(F.col("n_numeric") >= threshold, F.lit("numeric")).otherwise(F.lit("categorical")).alias("kind"),
         F.col("n_numeric").cast("bigint").alias("n_numeric"),
+        "min_value",
+        "max_value",
     )

@@ -166,4 +166,4 @@ def range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric or categorical for each contract column, from every row."""
-    return column_kinds(facts(spark, data_dir), CONTRACT_COLUMNS)
+    return column_kinds(facts(spark, data_dir), CONTRACT_COLUMNS).select("column_name", "kind", "n_numeric")

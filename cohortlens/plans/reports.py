@@ -1,6 +1,6 @@
 """Cohort reports: every result of a country page from one filter state.
 
-The page filter is applied once and the filtered cohort is persisted, so
+The page filter is applied once and the filtered cohort is written, so
 the report's sections (KPIs, tier counts, rankings, map layer,
 distribution, regional rollup, comparison cards, drill-down and, for
 Canada, the score scatter) share one read of the fact rows.  Sections have
@@ -31,6 +31,7 @@ from cohortlens.plans.cohort_jobs import (
 )
 from cohortlens.plans.geo_jobs import effective_lookup, map_points_of, scaled_radius
 from cohortlens.presets import CANADA, US, CohortPreset
+from cohortlens.sources.runs import written_once
 from cohortlens.sources.tables import region_codes
 
 
@@ -45,7 +46,7 @@ def cohort_report(
     """All sections of one country page for one filter state."""
     f = fact_projection(facts(spark, data_dir))
     country_rows = f.filter(F.col("country") == preset.country)
-    cohort = cohort_filter(f, preset, **selection).persist()
+    cohort = written_once(cohort_filter(f, preset, **selection), "report")
     if picks is None:
         picks = default_picks(cohort)
     lookup = effective_lookup(spark, data_dir)
@@ -71,7 +72,8 @@ def cohort_report(
         .join(usable, "cache_key", "left_anti")
         .agg(F.count(F.lit(1)).alias("n_unmapped"))
     )
-    sections["distribution"] = distribution_of(cohort, {preset.country: list(picks)})
+    panel = distribution_of(cohort, {preset.country: list(picks)})
+    sections["distribution"] = panel.filter(F.col("country") == preset.country)
     rollup = weighted_rollup(cohort, ["state_province"])
     sections["rollup"] = top_groups(rollup).withColumn("count_text", count_text())
     sections["comparison"] = compare_cards(cohort, preset, picks)

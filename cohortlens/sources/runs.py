@@ -17,6 +17,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.session import run_dir
 from cohortlens.sources.ingest import write_counted
 
 _log = logging.getLogger(__name__)
@@ -76,3 +77,14 @@ def write_run(
     rows = write_counted(df, write)
     _log.info("%s: run %d, %d rows written", table, run, rows)
     return run, rows
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared folder and read back, for results that several others build on.
+
+    Unlike cached rows it takes no memory afterwards, each reader loads only
+    its own columns, and losing an executor costs nothing.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
