@@ -4,8 +4,10 @@ A logistic regression over sparse word n-grams gives each line, and overlapping
 word windows of several widths over each paragraph, a licence family or none.
 So wrapped notices and notices inside long lines are found as well.  It is trained on the notices below: whole, cut and
 with words left out or put between, against ordinary sentences that share
-their words.  A predicted family counts once the text also holds enough
-of one of the family's notices; otherwise the licence is ``unknown``.
+their words.  Another class learns from notices with made-up names.  A
+predicted family counts once the text also holds enough of one of the family's
+notices, with the licence's name in one piece; otherwise the licence is
+``unknown``.
 """
 
 from __future__ import annotations
@@ -20,49 +22,79 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.llm.textarrays import slices, text_buffers, windows, words_of
 from cohortlens.sources.tables import read_table
 
+# Common notices by family.  A licence's name is in braces: a text that lacks it names another licence.
 NOTICES = {
     "Apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
-        "This project is released under the Apache 2.0 license",
+        "Licensed under the {Apache License, Version 2.0}",
+        "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file except in compliance with the License",
+        "This project is released under the {Apache 2.0} license",
     ),
     "MIT": (
-        "Released under the MIT License",
-        "This project is licensed under the terms of the MIT license",
+        "Released under the {MIT License}",
+        "This project is licensed under the terms of the {MIT license}",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
+    "ISC": (
+        "Licensed under the {ISC License}",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
     "GPL": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "Released under the GPL v2 or later",
+        "This work is licensed under the {GNU General Public License}, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by the Free Software Foundation",
+        "Released under the {GPL} v2 or later",
+    ),
+    "AGPL": (
+        "This work is licensed under the {GNU Affero General Public License}, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU Affero General Public License} as published by the Free Software Foundation",
+        "Released under the {AGPL} v3 or later",
     ),
     "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 2.1",
-        "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License",
+        "Licensed under the {GNU Lesser General Public License}, version 2.1",
+        "This library is free software; you can redistribute it under the terms of the {GNU Lesser General Public License}",
     ),
     "BSD": (
-        "Licensed under the BSD 3-Clause License",
+        "Licensed under the {BSD 3-Clause License}",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
+        "Use of this source code is governed by a {BSD-style} license",
     ),
     "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. 2.0",
+        "Licensed under the {Mozilla Public License}, version 2.0",
+    ),
+    "Boost": (
+        "Distributed under the {Boost Software License}, Version 1.0",
+        "Licensed under the {Boost Software License}",
+    ),
+    "Eclipse": (
+        "This program and the accompanying materials are made available under the terms of the {Eclipse Public License} 2.0",
+        "Licensed under the {Eclipse Public License}, version 2.0",
     ),
     "CC BY": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "Licensed under {CC BY 4.0}",
+        "This work is licensed under a {Creative Commons Attribution 4.0} International License",
     ),
     "CC BY-SA": (
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Licensed under {CC BY-SA 4.0}",
+        "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License",
     ),
     "CC BY-NC": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under {CC BY-NC 4.0}",
+        "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License",
+    ),
+    "CC BY-NC-SA": (
+        "Licensed under {CC BY-NC-SA 4.0}",
+        "This work is licensed under a {Creative Commons Attribution-NonCommercial-ShareAlike 4.0} International License",
+    ),
+    "CC BY-NC-ND": (
+        "Licensed under {CC BY-NC-ND 4.0}",
+        "This work is licensed under a {Creative Commons Attribution-NonCommercial-NoDerivatives 4.0} International License",
+    ),
+    "CC BY-ND": (
+        "Licensed under {CC BY-ND 4.0}",
+        "This work is licensed under a {Creative Commons Attribution-NoDerivatives 4.0} International License",
     ),
     "Public domain": (
-        "This work is dedicated to the public domain under CC0 1.0",
+        "This work is dedicated to the public domain under {CC0 1.0}",
         "This is free and unencumbered software released into the public domain",
     ),
     "Reserved": (
@@ -87,7 +119,7 @@ ORDINARY = (
     "the right to reproduce a text is reserved to its author by law",
 )
 
-FAMILIES = list(NOTICES)
+UNKNOWN = "unknown"
 MIN_PROBABILITY = 0.5
 MIN_OVERLAP = 0.6
 WIDTHS = (8, 16, 32, 64)  # a notice of up to half a width lies whole in one of its windows
@@ -105,18 +137,35 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([words.hashes, pairs]), rows, np.bincount(words.rows, minlength=len(offsets) - 1)
 
 
+_NAME = re.compile(r"\{([^}]*)\}")
+
+
+def _plain(text: str) -> str:
+    """Words in lower case, each between spaces; versions count as equal."""
+    return f" {' '.join(re.sub(r'[0-9]+', '0', w) for w in re.findall(r'[^\W_]+', text.lower()))} "
+
+
 def _hashed(texts: list[str]) -> list[np.ndarray]:
     h, rows, _ = _ngrams(*text_buffers(pa.array(texts, pa.string())))
     return [np.unique(h[rows == k]) for k in range(len(texts))]
 
 
 class Classifier:
-    """Weights of each known n-gram for each family and, first, for no licence."""
+    """Weights of each known n-gram for no licence, for each family and for unknown licences.
 
-    def __init__(self, seed: int = 3, copies: int = 40, steps: int = 400) -> None:
+    The last class learns from the same notices with made-up names in place of
+    the licences' own.
+    """
+
+    def __init__(self, known: dict[str, tuple[str, ...]] = NOTICES, seed: int = 3, copies: int = 40, steps: int = 400) -> None:
         rng = np.random.default_rng(seed)
+        self.families = [*known, UNKNOWN]
+        self.names = {f: [_plain(m[1]) if (m := _NAME.search(n)) else None for n in notices] for f, notices in known.items()}
+        plain = {f: [_NAME.sub(r"\1", n) for n in notices] for f, notices in known.items()}
+        named = [n for notices in known.values() for n in notices if _NAME.search(n)]
+        invented = [_NAME.sub(f"filler{k} filler{k + 1} License", n) for k, n in enumerate(named)]
         texts, labels = [], []
-        for label, notices in [(0, ORDINARY), *((k, NOTICES[f]) for k, f in enumerate(FAMILIES, 1))]:
+        for label, notices in enumerate([ORDINARY, *plain.values(), invented]):
             for notice in notices:
                 words = re.findall(r"[^\W_]+", notice)
                 texts.append(notice)
@@ -127,24 +176,24 @@ class Classifier:
                     texts.append(" ".join(fill[: len(fill) // 2] + own + fill[len(fill) // 2:]))
                     labels.append(label)
             if label == 0:
-                everything = [w for n in NOTICES.values() for t in n for w in re.findall(r"[^\W_]+", t)]
+                everything = [w for n in plain.values() for t in n for w in re.findall(r"[^\W_]+", t)]
                 for size in rng.integers(1, 12, copies * 20):
                     texts.append(" ".join([*rng.choice(everything, max(1, size // 3)), *(f"filler{i}" for i in range(size))]))
                     labels.append(0)
         grams = _hashed(texts)
-        self.known = np.unique(np.concatenate(_hashed([t for n in NOTICES.values() for t in n] + list(ORDINARY))))
+        self.known = np.unique(np.concatenate(_hashed([t for n in plain.values() for t in n] + list(ORDINARY))))
         x = np.zeros((len(texts), len(self.known)), np.float32)
         for k, g in enumerate(grams):
             x[k, np.searchsorted(self.known, g[np.isin(g, self.known)])] = 1
         x /= np.sqrt([[len(g) + 1] for g in grams])
-        y = np.eye(len(FAMILIES) + 1, dtype=np.float32)[labels]
+        y = np.eye(len(self.families) + 1, dtype=np.float32)[labels]
         balance = (1 / y.sum(axis=0))[labels][:, None] / y.shape[1]
         self.weights, self.bias = np.zeros((len(self.known), y.shape[1]), np.float32), np.zeros(y.shape[1], np.float32)
         for _ in range(steps):
             error = (self._softmax(x @ self.weights + self.bias) - y) * balance
             self.weights -= 60 * (x.T @ error + 1e-5 * self.weights)
             self.bias -= 5 * error.sum(axis=0)
-        self.notices = {f: _hashed(list(NOTICES[f])) for f in FAMILIES}
+        self.notices = {f: _hashed(notices) for f, notices in plain.items()}
 
     @staticmethod
     def _softmax(z: np.ndarray) -> np.ndarray:
@@ -159,7 +208,7 @@ class Classifier:
         pairs = np.unique(np.stack([rows[hit], at[hit]]), axis=1)
         some, first = np.unique(pairs[0], return_index=True)
         if not len(some):
-            return np.zeros((0, len(FAMILIES) + 1)), some
+            return np.zeros((0, len(self.families) + 1)), some
         total = np.add.reduceat(self.weights[pairs[1]], first, axis=0)
         return self._softmax(total / np.sqrt(2 * count[some])[:, None] + self.bias), some
 
@@ -190,19 +239,32 @@ class Classifier:
             total = np.add.reduceat(self.weights[codes % len(self.known)], cuts, axis=0)
             chance = self._softmax(total / np.sqrt(2 * (b - a))[:, None] + self.bias)
             for k in np.flatnonzero(1 - chance[:, 0] >= MIN_PROBABILITY):
-                family = FAMILIES[int(chance[k, 1:].argmax())]
                 own = np.concatenate([words.hashes[a[k]:b[k]], pairs[a[k]:b[k] - 1]])
-                share, best = max(((float(np.isin(x, own).mean()), i) for i, x in enumerate(self.notices[family])))
+                text = data[words.starts[a[k]]:words.ends[b[k] - 1]].tobytes().decode("utf-8", "replace")
+                family, share, best = self.confirmed(chance[k], own, text)
+                if family == UNKNOWN:
+                    continue
                 inside = np.flatnonzero(np.isin(pairs[a[k]:b[k] - 1], self.notices[family][best]))
                 if share >= MIN_OVERLAP and len(inside):
                     start, end = words.starts[a[k] + inside[0]], words.ends[a[k] + inside[-1] + 1]
                     found.append((int(start), int(end), family, float(1 - chance[k, 0]), share))
         return found
 
-    def overlap(self, text: str, family: str) -> float:
-        """Largest share of one of the family's notices that the text holds."""
-        own = _hashed([text])[0]
-        return max(float(np.isin(n, own).mean()) for n in self.notices[family])
+    def confirmed(self, chance: np.ndarray, own: np.ndarray, text: str) -> tuple[str, float, int]:
+        """The family whose notice confirms the prediction, the share of that notice in the text, and its number.
+
+        The likeliest families are compared in turn.  ``own`` are the n-grams
+        of ``text``, which must also hold the licence's name as a whole.
+        """
+        words, most = _plain(text), 0.0
+        for k in np.argsort(-chance[1:-1])[:3]:
+            family = self.families[k]
+            shares = sorted(((float(np.isin(x, own).mean()), i) for i, x in enumerate(self.notices[family])), reverse=True)
+            for share, i in shares:
+                most = max(most, share)
+                if share >= MIN_OVERLAP and (self.names[family][i] is None or self.names[family][i] in words):
+                    return family, share, i
+        return UNKNOWN, most, 0
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,11 +290,10 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 for k in np.flatnonzero(1 - chance[:, 0] >= MIN_PROBABILITY):
                     start, end = breaks[lines[k]], breaks[lines[k] + 1]
                     text = part[start:end].tobytes().decode("utf-8").strip()
-                    family = FAMILIES[int(chance[k, 1:].argmax())]
-                    share = model.overlap(text, family)
-                    sure = share >= MIN_OVERLAP
+                    family, share, _ = model.confirmed(chance[k], _hashed([text])[0], text)
+                    sure = family != UNKNOWN
                     ranked.append((0 if sure and len(text.split()) <= WIDTHS[-1] else 2, -share, int(end - start), (
-                        int(start), int(end), family if sure else "unknown", float(1 - chance[k, 0]), share)))
+                        int(start), int(end), family, float(1 - chance[k, 0]), share)))
                 taken: list = []  # spans that do not overlap, whole short lines first
                 for *_, notice in sorted(ranked):
                     k = bisect(taken, notice)

@@ -3,7 +3,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from cohortlens.llm.licences import find_licences, licence_notices
+from cohortlens.llm import licences
+from cohortlens.llm.licences import NOTICES, Classifier, find_licences, licence_notices
 
 
 def test_families_unknown_and_ordinary_text(spark):
@@ -45,3 +46,34 @@ def test_finds_every_notice_of_the_corpus(spark, mid_dir):
                 if re.search(words, line):
                     want[(r.doc_id, family)] += 1
     assert Counter((r.doc_id, r.family) for r in licence_notices(spark, mid_dir).collect()) == want
+
+
+VARIANTS = {
+    "AGPL": "This file is part of Example. It is licensed under the GNU Affero General Public License, version 3 or later.",
+    "CC BY-NC-ND": "Text and pictures are licensed under CC BY-NC-ND 3.0.",
+    "CC BY-NC-SA": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted",
+    "Boost": "Distributed under the Boost Software License, Version 1.0. (See the accompanying file)",
+    "Eclipse": "Licensed under the Eclipse Public License, version 1.0",
+    "LGPL": "licensed under the GNU Lesser General Public License, version 3",
+}
+
+
+def test_names_related_licences_apart(spark):
+    texts = {**VARIANTS, **{f"{f} {i}": n.replace("{", "").replace("}", "") for f, notices in NOTICES.items() for i, n in enumerate(notices)}}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.id: r.family for r in find_licences(docs).collect()}
+    assert {name: got.get(i) for i, name in enumerate(texts)} == {name: name if name in VARIANTS else name[:-2] for name in texts}
+
+
+def test_a_family_left_out_of_training_is_unknown():
+    """No notice is taken for another family's, and those with a name are seen to be licences."""
+    for family, notices in NOTICES.items():
+        model = Classifier({f: n for f, n in NOTICES.items() if f != family}, steps=200)
+        for notice in notices:
+            text = notice.replace("{", "").replace("}", "")
+            chance, _ = model.probabilities(*licences.text_buffers(licences.pa.array([text])))
+            found = [model.confirmed(c, licences._hashed([text])[0], text)[0] for c in chance]
+            assert set(found) <= {"unknown"}, (text, found)
+            if "{" in notice:
+                assert 1 - chance[0, 0] >= licences.MIN_PROBABILITY, text
