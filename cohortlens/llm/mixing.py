@@ -45,7 +45,7 @@ def source_targets(sizes: dict, weights: Sequence[float] = WEIGHTS, total: float
         for s in full:
             targets[s] = float(repeats * sizes[s])
             left -= targets[s]
-            open_.remove(s)
+        open_ = [s for s in open_ if s not in targets]
     return targets
 
 
@@ -53,8 +53,31 @@ def route(patterns: dict[tuple, int], targets: dict, repeats: int = REPEATS) ->
     """Min-cost flow of words from patterns to sources: words by pattern and source.
 
     A pattern offers its words ``repeats`` times, the k-th time at cost k.
-    Cheapest augmenting paths are taken until no source can get more.
+    Sources that share documents, directly or through others, are routed
+    together and all else apart, so most sources of a large corpus take a step
+    or two.
     """
+    leader = {s: s for s in targets}
+
+    def find(s):
+        while leader[s] != s:
+            leader[s] = s = leader[leader[s]]
+        return s
+
+    for p in patterns:
+        for s in p[1:]:
+            leader[find(s)] = find(p[0])
+    groups: dict = {}
+    for p, size in patterns.items():
+        groups.setdefault(find(p[0]), {})[p] = size
+    flows: dict = {}
+    for group in groups.values():
+        flows |= _cheapest_flow(group, {s: targets[s] for p in group for s in p}, repeats)
+    return flows
+
+
+def _cheapest_flow(patterns: dict[tuple, int], targets: dict, repeats: int) -> dict[tuple, dict]:
+    """Cheapest augmenting paths are taken until no source can get more."""
     arcs, out = [], {}
 
     def arc(a, b, room, cost):

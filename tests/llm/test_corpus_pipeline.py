@@ -35,3 +35,9 @@ def test_mix_keeps_rows_without_an_id_and_each_repeated_row_once(spark, small_di
     assert got.columns == ["doc_id", "text", "source", "size", "taken"]
     taken = [tuple(r)[:3] for r in got.collect()]
     assert sorted(map(str, taken)) == sorted(map(str, rows)) and got.agg({"taken": "sum"}).first()[0] == 18
+
+
+def test_mix_replaces_columns_of_its_own_names(spark, small_dir):
+    docs = spark.createDataFrame([(1, "one two", "a", "large", -5)], "doc_id long, text string, source string, Size string, taken long")
+    got = corpus_pipeline.mix(spark, docs, small_dir)
+    assert got.columns == ["doc_id", "text", "source", "size", "taken"] and tuple(got.first())[3:] == (2, 2)

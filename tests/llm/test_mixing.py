@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 import pytest
@@ -21,6 +22,23 @@ def test_flow_uses_new_text_first_and_meets_targets():
     assert flows[("a",)] == {"a": 5} and flows[("a", "b")]["a"] == 0
 
 
+def test_very_many_sources_are_routed_apart():
+    patterns = {(f"s{i}",): 10 + i % 7 for i in range(100_000)} | {("s1", "s2"): 50, ("s2", "s3"): 50}
+    sizes = defaultdict(int)
+    for p, size in patterns.items():
+        for s in p:
+            sizes[s] += size
+    start = time.perf_counter()
+    targets = source_targets(sizes)
+    flows = route(patterns, targets)
+    assert time.perf_counter() - start < 60
+    reached = defaultdict(int)
+    for flow in flows.values():
+        for s, words in flow.items():
+            reached[s] += words
+    assert all(reached[s] == round(targets[s]) for s in targets if s not in ("s1", "s2", "s3"))
+
+
 def test_taken_words_meet_targets(spark):
     rows = [(i, "w " * (i % 40 + 1), ["x", "y", None][i % 3] if i % 7 else "x") for i in range(400)]
     rows += [(900, None, "y"), (901, "", None), (902, "long " * 4000, "y")]
