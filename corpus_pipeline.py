@@ -1,9 +1,11 @@
 """A corpus made ready for training, stage by stage.
 
 Each stage takes the documents that the one before kept and returns those it
-keeps, with the columns they came with; the last adds how many words the mix
-takes from each.  Rows without an id are kept by every filtering stage, and
-rows that repeat an id and its text stay or go together.
+keeps, with the columns they came with; the last adds the ``size`` of each in
+words and how many of them the mix has ``taken``, in place of columns of these
+names.  Ids tell documents apart: rows without one are kept by every filtering
+stage, and rows that share one stay or go together, so give different texts
+different ids.
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix uses, with the words it takes from each, repeats counted."""
-    return mix_sources(docs, F.array("source"), carry=True).filter("taken > 0").select("doc.*", "size", "taken")
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("size", "taken")]
+    return mix_sources(docs, F.array("source"), carry=True).filter("taken > 0").select(*own, "size", "taken")
 
 
 STAGES = [
