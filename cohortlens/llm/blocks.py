@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
+ROOT_BYTES = 26  # blocks of a large corpus hold this many bytes times the root of its size
+DRAWS = 64
 LAST_ID = (1 << 63) - 1
 
 QUESTIONS = "block int, bucket int, keys binary, counts binary"
@@ -31,20 +33,30 @@ ANSWERS = "block int, bucket int, answers binary"
 
 
 def id_blocks(
-    docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES, **more: Column
+    docs: DataFrame, id_col: str, text_col: str, block_bytes: int | None = None, **more: Column
 ) -> tuple[DataFrame, int]:
     """(block, id, text, more...) with about ``block_bytes`` of text a block, and their number.
 
+    By default blocks have 8 MB, and more from 100 GB of text on: they grow
+    with the root of the corpus, and so does their number, so the rows that
+    blocks send to buckets stay as large as they are.  The borders between
+    blocks come from ids drawn in proportion to the bytes of their texts.
+
     A null id counts as the largest one; rows with equal ids share a block.
     """
     key = F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID))
-    total = docs.agg(F.sum(F.octet_length(docs[text_col]))).first()[0] or 0
+    length = F.octet_length(docs[text_col].cast("string"))
+    total = docs.agg(F.sum(length)).first()[0] or 0
+    block_bytes = block_bytes or max(BLOCK_BYTES, int(ROOT_BYTES * math.sqrt(total)))
     n = max(1, math.ceil(total / block_bytes))
     columns = [key.alias("id"), docs[text_col].cast("string").alias("text"), *(c.alias(k) for k, c in more.items())]
     bounds = np.zeros(0, np.int64)
     if n > 1:
         parts = [i / n for i in range(1, n)]
-        found = docs.agg(F.percentile_approx(key, parts, max(10_000, 20 * n))).first()[0]
+        chance = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
+        times = F.floor(F.coalesce(length, F.lit(0)) * DRAWS / block_bytes + chance).cast("int")
+        drawn = docs.select(key.alias("id"), F.explode(F.array_repeat(F.lit(0), times)))
+        found = drawn.agg(F.percentile_approx("id", parts, max(10_000, 20 * n))).first()[0]
         bounds = np.unique(np.array(found or [], np.int64))
 
     @F.pandas_udf("int")

@@ -59,7 +59,7 @@ def drop_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = WINDOW,
-    block_bytes: int = bl.BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """One row per document: ``id, n_words, n_removed, removed, kept_text``.
 

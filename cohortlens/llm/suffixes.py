@@ -113,7 +113,7 @@ def _spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 
 def drop_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, block_bytes: int = bl.BLOCK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, block_bytes: int | None = None
 ) -> DataFrame:
     """One row per document: ``id, n_bytes, n_removed, removed, kept``.
 
