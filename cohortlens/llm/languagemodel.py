@@ -1,157 +1,133 @@
 """Language-model scores of texts from a log-bilinear neural model.
 
-The model predicts the next word's class from the classes of the two words
-before it, and the word from its class.  A class is a fixed set of words with
-like endings, which carry much of a text's language and style.  Spark counts
-every training word and every class triple of the corpus; the triples are at
-most ``CLASSES ** 3`` numbers whatever the corpus, and the network is trained
-on all of them in numpy with noise-contrastive estimation.  Its class
-probabilities are normalised exactly, by matrix products over all contexts.
+Spark counts every training word.  Words that are frequent in the corpus get
+vectors of their own in the network (see ``wordnetwork``); there are the more
+of them the larger the corpus is.  The network is trained on the texts where
+they lie: each partition follows the noise-contrastive gradient over all of
+its texts, and the networks of all partitions are averaged, in ``ROUNDS``
+rounds that share out the texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import blocks as bl
 from cohortlens.llm.textarrays import Words, mix, slices, text_buffers, words_of
+from cohortlens.llm.wordnetwork import CLASS_BITS, CLASSES, END, Network, Trainer, Vocabulary
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.tables import read_table
 
-CLASS_BITS = 7
-CLASSES = 1 << CLASS_BITS
-END = CLASSES - 1  # the class of the end of a text, which also stands before its start
-WIDTH = 24
-STEPS = 250
-NOISE = 8.0
+ROUNDS = 2
+PIECE = 1 << 18
 
 RESULT = (
     "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
+PIECES = "piece int, part int, weight double, numbers binary"
 
 
-@dataclass
-class Network:
-    """Context vectors by position, class vectors and class biases."""
+def frequent_from(tokens: int) -> float:
+    """Occurrences that make a word frequent: at most 200 times the cube root of ``tokens`` words have them."""
+    return max(2.0, tokens ** (2 / 3) / 200)
 
-    near: np.ndarray
-    far: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
 
-    def log_probabilities(self) -> np.ndarray:
-        """Natural log of P(class | class before last, last class), normalised."""
-        contexts = (self.far[:, None, :] + self.near[None, :, :]).reshape(-1, self.near.shape[1])
-        scores = contexts @ self.out.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores.reshape(CLASSES, CLASSES, CLASSES)
-
-
-def train_network(triples: np.ndarray, seed: int = 11) -> Network:
-    """Fit the network to class triple counts by noise-contrastive estimation.
-
-    Noise classes follow the classes' own frequencies, ``NOISE`` for each real
-    one.  Both sides of the objective are summed over all triples instead of
-    drawn at random, so training is deterministic and sees the whole corpus.
-    """
-    counts = triples.reshape(CLASSES * CLASSES, CLASSES).astype(np.float32)
-    total = max(float(counts.sum()), 1.0)
-    data = counts / total
-    unigram = (data.sum(axis=0) + 1e-6) / (data.sum() + 1e-6 * CLASSES)
-    noise = NOISE * data.sum(axis=1, keepdims=True) * unigram
-    shift = np.log(NOISE * unigram)
-    rng = np.random.default_rng(seed)
-    shapes = [(CLASSES, WIDTH)] * 3
-    params = [rng.normal(0, 0.1, s).astype(np.float32) for s in shapes] + [np.log(unigram).astype(np.float32)]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    for step in range(1, STEPS + 1):
-        near, far, out, bias = params
-        context = (far[:, None, :] + near[None, :, :]).reshape(-1, WIDTH)
-        real = 1 / (1 + np.exp(-np.clip(context @ out.T + (bias - shift), -30, 30)))
-        error = data * (1 - real) - noise * real
-        by_context = (error @ out).reshape(CLASSES, CLASSES, WIDTH)
-        gradients = [by_context.sum(axis=0), by_context.sum(axis=1), error.T @ context, error.sum(axis=0)]
-        rate = 0.05 * (1 - step / (STEPS + 1))
-        for k, g in enumerate(gradients):
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            scale = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-9
-            params[k] = params[k] + rate * first[k] / (1 - 0.9 ** step) / scale
-    return Network(*params)
-
-
-def _classes(words: Words) -> np.ndarray:
-    """The class of each word, from its last two bytes."""
+def _keys(words: Words) -> np.ndarray:
+    """Word keys: hashes whose last bits are the word's class, from its last two bytes."""
     tail = np.zeros(len(words.ends), np.uint64)
     for back in (1, 2):
         at = words.ends - back
         byte = np.where(at >= words.starts, words.data[np.maximum(at, 0)], 0)
         tail = tail * np.uint64(256) + byte.astype(np.uint64)
-    return (mix(tail + np.uint64(1)) % np.uint64(END)).astype(np.int64)
+    return words.hashes >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS) | mix(tail + np.uint64(1)) % np.uint64(END)
 
 
-def _tokens(table: pa.Table):
-    """Per slice of texts: rows, words, word keys (their last bits are the class) and classes."""
+def _tokens(table: pa.Table | pa.RecordBatch):
+    """Per slice of texts: first row, end row, words and word keys."""
     data, offsets = text_buffers(table["text"])
     for a, b in slices(offsets):
         words = words_of(data[offsets[a]:offsets[b]], offsets[a:b + 1], lower=True)
-        kind = _classes(words)
-        keys = words.hashes >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS) | kind.astype(np.uint64)
-        yield a, b, words, keys, kind
+        yield a, b, words, _keys(words)
 
 
-def _triples(words: Words, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class triple codes of all tokens, ends included, and the text of each."""
+def _places(words: Words, items: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    """For all tokens, ends included: item before last, last item, item, and the text of each."""
     n_rows = len(words.offsets) - 1
-    ends_at = words.first_of_row()[1:] + np.arange(n_rows)
-    stream = np.empty(len(kind) + n_rows, np.int64)
-    is_end = np.zeros(len(stream), bool)
-    is_end[ends_at] = True
-    stream[is_end] = END
-    stream[~is_end] = kind
-    last = np.append(END, stream[:-1])
-    before = np.append(END, last[:-1])
-    before[last == END] = END
-    rows = np.cumsum(is_end) - is_end
-    return (before * CLASSES + last) * CLASSES + stream, rows
+    is_end = np.zeros(len(items) + n_rows, bool)
+    is_end[words.first_of_row()[1:] + np.arange(n_rows)] = True
+    stream = np.full(len(is_end), end)
+    stream[~is_end] = items
+    last = np.append(end, stream[:-1])
+    before = np.append(end, last[:-1])
+    before[last == end] = end
+    return before, last, stream, np.cumsum(is_end) - is_end
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """The weighted mean of one piece of several networks."""
+    weights = table["weight"].to_numpy()
+    mean = sum(w * np.frombuffer(x.as_buffer(), np.float32) for w, x in zip(weights, table["numbers"])) / weights.sum()
+    return pa.table({"piece": table["piece"][:1], "part": pa.array([0], pa.int32()), "weight": pa.array([weights.sum()]),
+                     "numbers": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+
+def train_on_partitions(texts: DataFrame, vocabulary: Vocabulary, network: Network, noise: Network) -> Network:
+    """The average of the networks that the partitions of ``texts`` (one column, ``text``) arrive at from ``network``."""
+
+    def learn(batches):
+        trainer, weight = Trainer(vocabulary, network, noise), 0
+        for batch in batches:
+            for _, _, words, keys in _tokens(batch):
+                before, last, item, _ = _places(words, vocabulary.items(keys), vocabulary.end)
+                trainer.learn(before, last, item)
+                weight += len(item)
+        if weight:
+            flat, part = trainer.network.flat(), TaskContext.get().partitionId()
+            for k in range(0, len(flat), PIECE):
+                yield pa.RecordBatch.from_pylist(
+                    [{"piece": k // PIECE, "part": part, "weight": float(weight), "numbers": flat[k:k + PIECE].tobytes()}],
+                    pa.schema([("piece", pa.int32()), ("part", pa.int32()), ("weight", pa.float64()), ("numbers", pa.binary())]))
+
+    learnt = texts.mapInArrow(learn, PIECES)
+    some = learnt.groupBy("piece", F.col("part") % 256).applyInArrow(_average, PIECES)
+    found = some.groupBy("piece").applyInArrow(_average, PIECES).collect()
+    flat = b"".join(r.numbers for r in sorted(found, key=lambda r: r.piece))
+    return network.like(np.frombuffer(flat, np.float32)) if flat else network
 
 
 def score_texts(
-    docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = bl.BLOCK_BYTES
+    docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int | None = None
 ) -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``train`` holds.
 
     Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``.  Tokens are the words with A-Z in lower case and one end for each
     text.  ``base_score`` is the add-one unigram score; both scores give
-    unseen words the mass of one more word.  Null and empty texts have the end
-    as their only token.  Where ``train`` is null the row is held out.
+    unseen words the mass of one more word (in ``score``, one more rare word
+    of their class).  Null and empty texts have the end as their only token.
+    Where ``train`` is null the row is held out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    dealt, n = bl.id_blocks(docs, id_col, text_col, block_bytes, train=F.coalesce(train, F.lit(False)))
+    train = F.coalesce(train, F.lit(False))
+    dealt, n = bl.id_blocks(docs, id_col, text_col, block_bytes, train=train)
     bits = bl.bucket_bits(n)
-    cell_bits = 64 - 3 * CLASS_BITS
+    end_key = np.array([END], np.uint64)
 
     def ask(table: pa.Table) -> pa.Table:
         learn = table["train"].to_numpy(zero_copy_only=False)
-        keys, known, cells = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], np.zeros(CLASSES ** 3, np.int32)
-        for a, b, words, k, kind in _tokens(table):
+        keys, known = [np.repeat(end_key, len(table))], [learn]
+        for a, _, words, k in _tokens(table):
             keys.append(k)
             known.append(learn[a + words.rows])
-            codes, rows = _triples(words, kind)
-            np.add.at(cells, codes[learn[a + rows]], 1)
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(at, weights=np.concatenate(known), minlength=len(distinct)).astype(np.int64)
-        block, filled = table["block"][0].as_py(), np.flatnonzero(cells)
-        triples = bl.questions(block, filled.astype(np.uint64) << np.uint64(cell_bits), cells[filled].astype(np.int64), 6)
-        shifted = pa.array(triples["bucket"].to_numpy() + (1 << bits), pa.int32())
-        return pa.concat_tables([bl.questions(block, distinct, counts, bits), triples.set_column(1, "bucket", shifted)])
+        return bl.questions(table["block"][0].as_py(), distinct, counts, bits)
 
     def settle(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
@@ -160,17 +136,17 @@ def score_texts(
         ordered = keys[order]
         first = np.append(True, ordered[1:] != ordered[:-1])
         totals = np.add.reduceat(counts[order], np.flatnonzero(first))
-        if bucket >= 1 << bits:  # class triples: wanted as they are
-            cells = np.stack([(ordered[first] >> np.uint64(cell_bits)).astype(np.int64), totals])
-            return bl.answers(pa.table({"block": [-2], "bucket": [bucket]}), [cells.tobytes()])
         replies = np.empty(len(keys), np.int64)
         replies[order] = totals[np.cumsum(first) - 1]
         seen = totals > 0
-        kind = (ordered[first] % np.uint64(CLASSES)).astype(np.int64)
-        sums = np.stack([np.bincount(kind, totals, CLASSES), np.bincount(kind, seen, CLASSES)]).astype(np.int64)
+        words, totals = ordered[first][seen], totals[seen]
+        kind = (words % np.uint64(CLASSES)).astype(np.int64)
+        sums = np.stack([np.bincount(kind, totals, CLASSES), np.bincount(kind, minlength=CLASSES)]).astype(np.int64)
         packed = (pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.split(replies, np.cumsum(lengths)[:-1]))
         return pa.concat_tables([
-            bl.answers(table, packed), bl.answers(pa.table({"block": [-1], "bucket": [bucket]}), [sums.tobytes()]),
+            bl.answers(table, packed),
+            bl.answers(pa.table({"block": [-1, -2], "bucket": [bucket] * 2}),
+                       [sums.tobytes(), np.stack([words, totals.view(np.uint64)]).tobytes()]),
         ])
 
     def add(table: pa.Table) -> pa.Table:
@@ -179,39 +155,57 @@ def score_texts(
 
     asked = dealt.groupBy("block").applyInArrow(ask, bl.QUESTIONS)
     settled = asked.groupBy("bucket").applyInArrow(settle, bl.ANSWERS).checkpoint()
-    totals = np.zeros((2, CLASSES), np.int64)
+    in_class, distinct = np.zeros((2, CLASSES), np.int64)
     for row in settled.filter("block = -1").groupBy(F.col("bucket") % 64).applyInArrow(add, bl.ANSWERS).collect():
-        totals += np.frombuffer(row.answers, np.int64).reshape(2, CLASSES)
-    triples = np.zeros(CLASSES ** 3, np.int64)
-    for row in settled.filter("block = -2").toLocalIterator():
-        at, counts = np.frombuffer(row.answers, np.int64).reshape(2, -1)
-        triples[at] = counts
-    network = train_network(triples)
-    ends = int(triples.reshape(-1, CLASSES)[:, END].sum())
-    in_class, distinct = totals
-    all_tokens, all_distinct = int(in_class.sum()) + ends, int(distinct.sum()) + (ends > 0)
-    room = np.log10(in_class + distinct + 1.0)
+        in_class, distinct = np.stack([in_class, distinct]) + np.frombuffer(row.answers, np.int64).reshape(2, -1)
+    all_tokens, all_distinct, ends = int(in_class.sum()), int(distinct.sum()), int(in_class[END])
+    least = frequent_from(all_tokens)
+
+    def frequent(batches):
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                words, totals = np.frombuffer(packed, np.uint64).reshape(2, -1)
+                often = (totals >= least) & (words != END)
+                yield pa.RecordBatch.from_arrays([pa.array(x[often].view(np.int64)) for x in (words, totals)], ["word", "total"])
+
+    found = settled.filter("block = -2").select("answers").mapInArrow(frequent, "word long, total long").toPandas()
+    words = found["word"].to_numpy(np.int64).view(np.uint64)
+    vocabulary = Vocabulary(words)
+    items = vocabulary.items(words)
+    counts = np.zeros(len(vocabulary), np.int64)
+    counts[items] = found["total"]
+    rare = vocabulary.first[:-1]
+    counts[rare] = in_class - np.add.reduceat(counts, rare)
+    # What a rare word's count is divided by; a frequent word is an item by itself.
+    room = np.zeros(len(vocabulary))
+    room[rare] = np.log10(counts[rare] + distinct - np.diff(vocabulary.first) + 2.0)
+    noise = network = Network.start(vocabulary, counts)
+    for k in range(ROUNDS):
+        share = train & (F.pmod(F.xxhash64(docs[id_col], F.octet_length(docs[text_col].cast("string"))), F.lit(ROUNDS)) == k)
+        network = train_on_partitions(docs.filter(share).select(docs[text_col].cast("string").alias("text")), vocabulary, network, noise)
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        chance = (network.log_probabilities().reshape(-1) / np.log(10)).astype(np.float64)
         parts = list(_tokens(table))
-        distinct_keys, at = np.unique(np.concatenate([p[3] for p in parts] or [np.zeros(0, np.uint64)]), return_inverse=True)
+        distinct_keys, at = np.unique(np.concatenate([end_key, *(p[3] for p in parts)]), return_inverse=True)
         sizes = np.diff(bl.bucket_edges(distinct_keys, bits))
-        counts = np.concatenate([np.zeros(0, np.int64)] + [
+        known = np.concatenate([
             np.frombuffer(pa.decompress(r["answers"], int(sizes[r["bucket"]]) * 8, "zstd"), np.int64)
             for r in replies.sort_by("bucket").to_pylist()
-        ])[at]
+        ])[at[1:]]
         out, done = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}, 0
-        for a, b, words, keys, kind in parts:
-            c, rows = counts[done:done + len(keys)], b - a
+        space = math.log10(all_tokens + all_distinct + 1)
+        for a, b, words, keys in parts:
+            c, rows = known[done:done + len(keys)], b - a
             done += len(keys)
-            codes, code_rows = _triples(words, kind)
+            own = vocabulary.items(keys)
+            before, last, item, text = _places(words, own, vocabulary.end)
+            chance = network.log_probabilities(vocabulary, before, last, item) / math.log(10)
+            count = np.log10(c + 1.0)
             per_row = lambda weights, at=words.rows, n=rows: np.bincount(at, weights, n)
             out["n_tokens"].append(per_row(None) + 1)
             out["n_known"].append(per_row(c > 0) + (ends > 0))
-            space = np.log10(all_tokens + all_distinct + 1.0)
-            out["base_score"].append(per_row(np.log10(c + 1.0) - space) + np.log10(ends + 1.0) - space)
-            out["score"].append(per_row(np.log10(c + 1.0) - room[kind]) + np.bincount(code_rows, chance[codes], rows))
+            out["base_score"].append(per_row(count - space) + math.log10(ends + 1) - space)
+            out["score"].append(per_row(np.where(room[own] > 0, count - room[own], 0)) + np.bincount(text, chance, rows))
         joined = {k: np.concatenate(v) for k, v in out.items()}
         return pa.table({
             "id": table["id"],

@@ -10,7 +10,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.llm.languagemodel import CLASSES, corpus_scores, score_texts, train_network
+from cohortlens.llm.languagemodel import corpus_scores, score_texts
+from cohortlens.llm.wordnetwork import CLASSES, Network, Trainer, Vocabulary
 
 
 def lower(text):
@@ -36,21 +37,42 @@ def test_counts_and_unigram_scores_match_brute_force(spark):
         assert r.score < 0
 
 
-def test_class_probabilities_sum_to_one_and_follow_the_context():
-    triples = np.zeros((CLASSES,) * 3)
-    triples[:, 1, 2] = 50
-    triples[:, 2, 1] = 50
-    chance = np.exp(train_network(triples).log_probabilities())
-    assert np.allclose(chance.sum(axis=2), 1, atol=1e-4)
-    assert chance[5, 1, 2] > 0.8 and chance[5, 2, 1] > 0.8
+def test_network_is_normalised_and_follows_the_context():
+    words = Vocabulary(np.array([CLASSES * k + k % 3 for k in range(5, 25)], np.uint64))
+    n = len(words)
+    assert n == CLASSES + 20 and list(words.items(np.array([CLASSES * 5 + 2, CLASSES * 99 + 2], np.uint64)) - words.first[2]) == [1, 0]
+    rng = np.random.default_rng(3)
+    first = Network.start(words, np.ones(n, np.int64))
+    trainer = Trainer(words, first, first)
+    a, b, c = words.items(np.array([CLASSES * 5 + 2, CLASSES * 6, CLASSES * 8 + 2], np.uint64))
+    for _ in range(60):
+        last = rng.choice([a, b], 4000)
+        trainer.learn(rng.integers(0, n, 4000), last, np.where(last == a, c, a))
+    net, every = trainer.network, np.arange(n)
+    chance = np.exp(net.log_probabilities(words, np.full(n, 7), np.full(n, a), every))
+    context = net.near[a] + net.far[7]
+    plain = np.exp(context @ net.classes.T + net.class_bias)[words.kind] / np.exp(context @ net.classes.T + net.class_bias).sum()
+    inner = np.exp(context @ net.items.T + net.item_bias)
+    plain *= inner / np.bincount(words.kind, inner)[words.kind]
+    assert np.allclose(chance, plain, atol=1e-5) and math.isclose(chance.sum(), 1, abs_tol=1e-4)
+    assert chance[c] > 0.8 and np.exp(net.log_probabilities(words, np.array([7]), np.array([b]), np.array([a])))[0] > 0.8
 
 
-def test_beats_the_unigram_on_held_out_texts(spark, mid_dir):
+def test_predicts_held_out_texts_from_the_order_of_their_words(spark, mid_dir):
     rows = corpus_scores(spark, mid_dir).collect()
     held = [r for r in rows if r.held_out]
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2) for r in rows)
-    assert sum(r.score for r in held) > 0.99 * sum(r.base_score for r in held)
+    tokens = sum(r.n_tokens for r in held)
+    model, unigram = sum(r.score for r in held) / tokens, sum(r.base_score for r in held) / tokens
+    assert model > unigram + 0.25
     assert np.mean([r.score > r.base_score for r in held]) > 0.9
+    rng = random.Random(4)
+    texts = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").collect()
+    held_ids = {r.doc_id for r in held}
+    mixed = [(-r.doc_id - 1, " ".join(rng.sample(r.text.split(), len(r.text.split())))) for r in texts if r.doc_id in held_ids and r.text]
+    docs = spark.createDataFrame([tuple(r) for r in texts] + mixed, "doc_id long, text string")
+    scores = score_texts(docs, (F.col("doc_id") >= 0) & (F.crc32(F.col("doc_id").cast("string")) % 7 != 2)).filter("id < 0").collect()
+    assert sum(r.score for r in scores) / sum(r.n_tokens for r in scores) < model - 0.07
 
 
 def test_empty_table(spark):
