@@ -192,20 +192,20 @@ def score_texts(
             np.frombuffer(pa.decompress(r["answers"], int(sizes[r["bucket"]]) * 8, "zstd"), np.int64)
             for r in replies.sort_by("bucket").to_pylist()
         ])[at[1:]]
-        out, done = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}, 0
+        own = [vocabulary.items(p[3]) for p in parts]
+        places = [_places(p[2], items, vocabulary.end) for p, items in zip(parts, own)]
+        chances = network.log_probabilities(vocabulary, *(np.concatenate([p[k] for p in places]) for k in range(3))) / math.log(10)
+        out, done, upto = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}, 0, 0
         space = math.log10(all_tokens + all_distinct + 1)
-        for a, b, words, keys in parts:
-            c, rows = known[done:done + len(keys)], b - a
-            done += len(keys)
-            own = vocabulary.items(keys)
-            before, last, item, text = _places(words, own, vocabulary.end)
-            chance = network.log_probabilities(vocabulary, before, last, item) / math.log(10)
+        for (a, b, words, keys), items, (*_, text) in zip(parts, own, places):
+            c, chance, rows = known[done:done + len(keys)], chances[upto:upto + len(text)], b - a
+            done, upto = done + len(keys), upto + len(text)
             count = np.log10(c + 1.0)
             per_row = lambda weights, at=words.rows, n=rows: np.bincount(at, weights, n)
             out["n_tokens"].append(per_row(None) + 1)
             out["n_known"].append(per_row(c > 0) + (ends > 0))
             out["base_score"].append(per_row(count - space) + math.log10(ends + 1) - space)
-            out["score"].append(per_row(np.where(room[own] > 0, count - room[own], 0)) + np.bincount(text, chance, rows))
+            out["score"].append(per_row(np.where(room[items] > 0, count - room[items], 0)) + np.bincount(text, chance, rows))
         joined = {k: np.concatenate(v) for k, v in out.items()}
         return pa.table({
             "id": table["id"],

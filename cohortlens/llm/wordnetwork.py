@@ -85,23 +85,38 @@ class Network:
         return Network(*(x.reshape(a.shape) for a, x in zip(self.arrays(), np.split(flat, ends[:-1]))))
 
     def log_probabilities(self, vocabulary: Vocabulary, far: np.ndarray, near: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """Natural log of P(item | item before last, last item) for many places, normalised."""
-        context = self.near[near] + self.far[far]
-        kind, out = vocabulary.kind[item], np.empty(len(item))
-        for a in range(0, len(item), 8 * BATCH):
-            cut = slice(a, a + 8 * BATCH)
-            out[cut] = _log_softmax(context[cut] @ self.classes.T + self.class_bias, kind[cut])
+        """Natural log of P(item | item before last, last item) for many places, normalised.
+
+        Each distinct context and each distinct choice is worked out once.
+        """
+        codes, back = np.unique(_codes(len(vocabulary), far, near, item), return_inverse=True)
+        contexts, item = np.divmod(codes, len(vocabulary))
+        new = np.append(True, contexts[1:] != contexts[:-1])[:len(codes)]
+        far, near = np.divmod(contexts, len(vocabulary))
+        kind, out, first = vocabulary.kind[item], np.empty(len(item)), np.append(np.flatnonzero(new), len(codes))
+        for a in range(0, len(first) - 1, BATCH):
+            heads = first[a:a + BATCH + 1]
+            cut, rows = slice(heads[0], heads[-1]), heads[:-1]
+            scores = (self.near[near[rows]] + self.far[far[rows]]) @ self.classes.T + self.class_bias
+            out[cut] = _log_softmax(scores, kind[cut], np.repeat(np.arange(len(rows)), np.diff(heads)))
         for c, rows in _by_class(kind):
             own = slice(vocabulary.first[c], vocabulary.first[c + 1])
             if own.stop - own.start > 1:
-                out[rows] += _log_softmax(context[rows] @ self.items[own].T + self.item_bias[own], item[rows] - own.start)
-        return out
+                scores = (self.near[near[rows]] + self.far[far[rows]]) @ self.items[own].T + self.item_bias[own]
+                out[rows] += _log_softmax(scores, item[rows] - own.start, np.arange(len(rows)))
+        return out[back]
 
 
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _codes(n: int, far: np.ndarray, near: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """One number for each combination of three of ``n`` items."""
+    return (far * n + near) * n + item
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log probability of the columns ``chosen`` in ``rows`` of the scores."""
     scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[np.arange(len(scores)), chosen]
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+    picked = scores[rows, chosen]
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))[rows]
 
 
 def _by_class(kind: np.ndarray):
