@@ -85,6 +85,14 @@ def _cell(level: Column, at: Column) -> Column:
     return F.floor((at + EARTH_RADIUS_KM) * F.pow(F.lit(2.0), level) / _WIDEST_KM)
 
 
+def _cube(level: Column, cells: Sequence[Column]) -> Column:
+    """Level and cell numbers, each below 2 to the power of ``_LEVELS``, as one whole number."""
+    packed = level.cast("bigint")
+    for cell in cells:
+        packed = packed * (1 << _LEVELS) + cell
+    return packed.alias("cube")
+
+
 def nearest_on_globe(rows: DataFrame, group: Sequence[str], ties: Sequence[str], k: int = 5, rank: str = "rank") -> DataFrame:
     """For each row the ``k`` others of its group at the smallest great-circle distance.
 
@@ -102,26 +110,35 @@ def nearest_on_globe(rows: DataFrame, group: Sequence[str], ties: Sequence[str],
     axes = {"x": radius * F.cos(F.radians("lon")), "y": radius * F.sin(F.radians("lon")), "z": F.lit(EARTH_RADIUS_KM) * F.sin(F.radians("lat"))}
     here = _first_at_each_place(rows, place, ties, (), k).select("*", *[v.alias(a) for a, v in axes.items()]).checkpoint()
     level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))).alias("level")
-    cube = [*group, "level", "cx", "cy", "cz"]
-    celled = here.select("*", level).select("*", *[_cell(F.col("level"), F.col(a)).alias(f"c{a}") for a in axes])
-    full = celled.groupBy(*cube).agg(F.sum(F.size("__here")).alias("n")).filter((F.col("n") > k) & (F.col("level") > 0))
-    deepest = celled.join(full, cube).groupBy(*place).agg(F.max("level").alias("level"))
-    own = here.join(deepest, place, "left").withColumn("level", F.coalesce("level", F.lit(0)))
-
-    to = [F.col(c).alias(f"to_{c}") for c in ("lat", "lon")]
-    targets = celled.select(*cube, *to, "__here")
-    near = F.transform("__here", lambda x: F.struct(_distance_km("", "to_").alias("distance"), *[x.getField(c).alias(c) for c in ties]))
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list(near))), 1, k + 1)
+    cube = [*group, "cube"]
+    own_cube = _cube(F.col("level"), [_cell(F.col("level"), F.col(a)) for a in axes])
+    # Every position stands in a cube of each level, so these rows carry no names.
+    celled = here.select("*", F.size("__here").alias("n"), level).select(*place, "n", own_cube)
+    full = celled.groupBy(*cube).agg(F.sum("n").alias("held")).filter(F.col("held") > k).select(*cube)
+    # Cubes of a deeper level have greater numbers.
+    found = F.shiftright(F.max("cube"), len(axes) * _LEVELS).cast("int")
+    deepest = celled.join(full, cube).groupBy(*place).agg(found.alias("level"))
+    own = here.drop("__here").join(deepest, place, "left").withColumn("level", F.coalesce("level", F.lit(0)))
+
+    targets = celled.withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
+    distance = _distance_km("", "to_").alias("distance")
+    measured = own.select(*place, own_cube).join(targets, cube).select(*place, F.array_repeat(distance, F.col("n")).alias("d"))
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("d"))), 1, k + 1)
+    bounds = measured.groupBy(*place).agg(F.element_at(nearest, -1).alias("within"))
 
-    def search(asked: DataFrame) -> DataFrame:
-        return asked.join(targets, cube).groupBy(*place).agg(closest.alias("__near"))
-
-    cells = [_cell(F.col("level"), F.col(a)).alias(f"c{a}") for a in axes]
-    bounds = search(own.select(*place, "level", *cells)).select(*place, F.element_at("__near", -1).getField("distance").alias("within"))
     # A metre more, as distances are rounded; a chord is never longer than its arc.
     reach = F.col("within") + 0.002
     asked = own.join(bounds, place)
+    last = F.pow(F.lit(2.0), F.col("level")).cast("bigint") - 1
     for a in axes:
         low, high = _cell(F.col("level"), F.col(a) - reach), _cell(F.col("level"), F.col(a) + reach)
-        asked = asked.withColumn(f"c{a}", F.explode(F.sequence(low, high)))
-    return _ranked_others(rows, search(asked.select(*place, *cube[len(group):])), place, ties, k, rank)
+        asked = asked.withColumn(f"c{a}", F.explode(F.sequence(F.greatest(low, F.lit(0)), F.least(high, last))))
+    asked = asked.select(*place, "within", _cube(F.col("level"), [F.col(f"c{a}") for a in axes]))
+
+    # Only positions within the distance are gathered and named, not all that the cubes hold.
+    reached = asked.join(targets, cube).select(*place, "to_lat", "to_lon", "within", distance).filter(F.col("distance") <= F.col("within"))
+    named = here.select(*group, F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "__here")
+    reached = reached.drop("within").join(named, [*group, "to_lat", "to_lon"])
+    near = F.transform("__here", lambda x: F.struct(F.col("distance"), *[x.getField(c).alias(c) for c in ties]))
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list(near))), 1, k + 1)
+    return _ranked_others(rows, reached.groupBy(*place).agg(closest.alias("__near")), place, ties, k, rank)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from cohortlens.operators.neighbours import nearest_by_value, nearest_on_globe
 from cohortlens.operators.ranking import with_group_rank
@@ -53,3 +54,12 @@ def test_equal_values_share_a_rank(spark):
     rows = [("A", 3.0), ("A", 1.0), ("A", 3.0), ("A", 2.0), ("B", 1.0)]
     got = with_group_rank(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "rank", "n").collect()
     assert sorted(map(tuple, got)) == [("A", 1.0, 4, 4), ("A", 2.0, 3, 4), ("A", 3.0, 1, 4), ("A", 3.0, 1, 4), ("B", 1.0, 1, 1)]
+
+
+def test_only_positions_within_reach_are_gathered(spark):
+    """Made-up places on a grid: the search tells near from far before it gathers names."""
+    table = spark.range(400).selectExpr("'A' country", "string(id) name", "id div 20 / 100D lat", "id % 20 / 100D lon")
+    found = nearest_on_globe(table, ["country"], ["name"], k=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"<= within#", plan)
+    assert found.count() == 1600
