@@ -20,11 +20,9 @@ from cohortlens.plans.cohort_jobs import facts
 from cohortlens.presets import PRESETS
 from cohortlens.schema import FACT_COLUMNS, SUBMISSION_KEY, SUBMISSION_ORDER
 from cohortlens.session import run_dir
-from cohortlens.sources.facts import LINEAGE_EXTRA, SORT_KEY, spread, stored_facts
+from cohortlens.sources.facts import LINEAGE_EXTRA, spread_raw_rows, stored_facts
 from cohortlens.sources.ingest import rejected_cells, type_fact_rows, write_counted
 from cohortlens.sources.runs import newest_run, read_run, write_run
-from cohortlens.sources.tables import raw_rows
-
 
 
 @dataclass(frozen=True)
@@ -39,13 +37,11 @@ def ingest(raw: DataFrame, table: str, partition_by: list[str] | None = None) ->
 
     Fails naming every missing contract column before anything is written;
     columns outside the contract are dropped (the file time is kept for
-    merges).  Rows are sorted within files by country, region and year for
-    row-group pruning.  The row count is observed during the write.  A
-    session pointing ``spark.cohortlens.typedFactsTable`` at ``table`` makes
-    every job read it.
+    merges).  The row count is observed during the write.  A session pointing
+    ``spark.cohortlens.typedFactsTable`` at ``table`` makes every job read it.
     """
     extra = tuple(c for c in LINEAGE_EXTRA if c in raw.columns)
-    typed = type_fact_rows(raw, extra_columns=extra).sortWithinPartitions(*SORT_KEY)
+    typed = type_fact_rows(raw, extra_columns=extra)
     run, rows = write_run(typed, table, partition_by)
     return IngestResult(table, run, rows)
 
@@ -54,13 +50,13 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, table: str | None = Non
     """Ingest every submitted workbook row into the stored fact table and
     return the stored rows."""
     target = table or f"{run_dir(spark, 'facts')}/facts"
-    ingest(spread(raw_rows(spark, data_dir)), target)
+    ingest(spread_raw_rows(spark, data_dir), target)
     return read_run(spark, target).select(*FACT_COLUMNS)
 
 
 def rejected_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report: number cells with text that did not read."""
-    return rejected_cells(spread(raw_rows(spark, data_dir)))
+    return rejected_cells(spread_raw_rows(spark, data_dir))
 
 
 def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

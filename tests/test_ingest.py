@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 from tables import raw_frame, raw_record
 
+from cohortlens.functions.numbers import plain_whole
+from cohortlens.sources import facts
 from cohortlens.sources.ingest import MissingColumnsError, rejected_cells, require_columns, type_fact_rows
 
 
@@ -16,6 +19,25 @@ def test_integer_cells(spark):
     ]
 
 
+def test_long_integer_cells(spark):
+    values = ["999999999999999999", "-000000000000000007", "9223372036854775807", "9223372036854775808", "-0", "0" * 30 + "5", "12e0"]
+    assert _typed(spark, "population", values) == [999999999999999999, -7, 9223372036854775807, None, 0, 5, 12]
+
+
+def test_plain_whole_numbers_need_no_exact_arithmetic(spark):
+    texts = spark.createDataFrame([(t,) for t in ("12", "+7", "-3", "12.0", "1e3", "9" * 19, None)], "t string")
+    assert [r[0] for r in texts.select(plain_whole(F.col("t"))).collect()] == [12, 7, -3, None, None, None, None]
+
+
+def test_large_tables_are_typed_where_they_are_read(spark, small_dir, monkeypatch):
+    def plan():
+        return type_fact_rows(facts.spread_raw_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+
+    assert "Exchange" in plan()  # a single row group is dealt out
+    monkeypatch.setattr(facts, "ROW_GROUP_BYTES", 0)
+    assert "Exchange" not in plan() and "Sort" not in plan()
+
+
 def test_double_cells(spark):
     values = [" 12.5 ", "1e3", "1,000", "1d", "1f", "NaN", "Infinity", "1e400", "", None, "-0.25", " 5.5\t"]
     assert _typed(spark, "capex_per_capita", values) == [
