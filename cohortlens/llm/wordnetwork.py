@@ -21,6 +21,7 @@ NOISE = 64.0
 RATE = 0.15
 BATCH = 1024
 ROUND = 1 << 16
+CELLS = 30_000  # scores worked out at once, few enough to stay in a processor's cache
 
 
 class Vocabulary:
@@ -91,27 +92,39 @@ class Network:
         """
         codes, back = np.unique(_codes(len(vocabulary), far, near, item), return_inverse=True)
         contexts, item = np.divmod(codes, len(vocabulary))
-        new = np.append(True, contexts[1:] != contexts[:-1])[:len(codes)]
         far, near = np.divmod(contexts, len(vocabulary))
-        kind, out, first = vocabulary.kind[item], np.empty(len(item)), np.append(np.flatnonzero(new), len(codes))
-        for a in range(0, len(first) - 1, BATCH):
-            heads = first[a:a + BATCH + 1]
-            cut, rows = slice(heads[0], heads[-1]), heads[:-1]
-            scores = (self.near[near[rows]] + self.far[far[rows]]) @ self.classes.T + self.class_bias
-            out[cut] = _log_softmax(scores, kind[cut], np.repeat(np.arange(len(rows)), np.diff(heads)))
-        for c, rows in _by_class(kind):
+        kind = vocabulary.kind[item]
+        out = self._choices(far, near, kind, self.classes, self.class_bias)
+        for c, at in _by_class(kind):
             own = slice(vocabulary.first[c], vocabulary.first[c + 1])
             if own.stop - own.start > 1:
-                scores = (self.near[near[rows]] + self.far[far[rows]]) @ self.items[own].T + self.item_bias[own]
-                out[rows] += _log_softmax(scores, item[rows] - own.start, np.arange(len(rows)))
+                out[at] += self._choices(far[at], near[at], item[at] - own.start, self.items[own], self.item_bias[own])
         return out[back]
 
+    def _choices(self, far: np.ndarray, near: np.ndarray, chosen: np.ndarray, vectors: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """Log probability of each choice among ``vectors``; equal contexts that follow each other are worked out once."""
+        new = np.append(True, (np.diff(far) != 0) | (np.diff(near) != 0))[:len(far)]
+        first, out = np.append(np.flatnonzero(new), len(far)), np.empty(len(far))
+        for cut in _cuts(len(first) - 1, len(vectors)):
+            heads = first[cut.start:cut.stop + 1]
+            span, rows = slice(heads[0], heads[-1]), heads[:-1]
+            scores = (self.near[near[rows]] + self.far[far[rows]]) @ vectors.T
+            scores += bias
+            out[span] = _log_softmax(scores, chosen[span], np.repeat(np.arange(len(rows)), np.diff(heads)))
+        return out
+
 
 def _codes(n: int, far: np.ndarray, near: np.ndarray, item: np.ndarray) -> np.ndarray:
     """One number for each combination of three of ``n`` items."""
     return (far * n + near) * n + item
 
 
+def _cuts(rows: int, columns: int):
+    """Slices of ``rows`` rows that have about ``CELLS`` scores each."""
+    size = max(1, CELLS // columns)
+    return (slice(a, a + size) for a in range(0, rows, size))
+
+
 def _log_softmax(scores: np.ndarray, chosen: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Log probability of the columns ``chosen`` in ``rows`` of the scores."""
     scores -= scores.max(axis=1, keepdims=True)
@@ -158,21 +171,23 @@ class Trainer:
     def _step(self, far: np.ndarray, near: np.ndarray, target: np.ndarray, table: int, own: slice, log_noise: np.ndarray) -> None:
         """One batch of choices among the rows ``own`` of an output table."""
         arrays = self.network.arrays()
-        out, bias = arrays[table][own], arrays[table + 1][own]
-        context = arrays[0][near] + arrays[1][far]
+        # A last column of ones stands for the bias, so that each product covers it.
+        context = np.ones((len(target), WIDTH + 1), np.float32)
+        np.add(arrays[0][near], arrays[1][far], out=context[:, :WIDTH])
         shift = log_noise + np.float32(np.log(NOISE))
-        expected = -np.exp(shift)
-        pull = context @ -out.T
-        pull += shift - bias
-        with np.errstate(over="ignore"):
-            np.exp(pull, out=pull)
-        pull += 1
-        np.divide(expected, pull, out=pull)  # how far noise pushes each score down
-        picked = np.arange(len(target)), target
-        pull[picked] += 1 - pull[picked] / expected[target]
-        back = pull @ out
-        self._move(table, own, pull.T @ context)
-        self._move(table + 1, own, pull.sum(axis=0))
+        out, half = arrays[table][own], -np.exp(shift)[:, None] / 2
+        against = np.column_stack([out, arrays[table + 1][own] - shift]).T / 2
+        back, gradient = np.empty((len(target), WIDTH), np.float32), np.zeros((len(out), WIDTH + 1), np.float32)
+        for cut in _cuts(len(target), len(out)):
+            pull, picked = context[cut] @ against, (np.arange(len(target[cut])), target[cut])
+            np.tanh(pull, out=pull)
+            pull += 1  # how far noise pushes each score down, in units of ``half``
+            pull[picked] += (1 - pull[picked] / 2) / half[target[cut], 0]
+            np.matmul(pull, half * out, out=back[cut])
+            gradient += pull.T @ context[cut]
+        gradient *= half
+        self._move(table, own, gradient[:, :WIDTH])
+        self._move(table + 1, own, gradient[:, WIDTH])
         for k, rows in ((0, near), (1, far)):
             order = np.argsort(rows, kind="stable")
             first = np.flatnonzero(np.append(True, np.diff(rows[order]) != 0))

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -58,6 +59,17 @@ def test_network_is_normalised_and_follows_the_context():
     assert chance[c] > 0.8 and np.exp(net.log_probabilities(words, np.array([7]), np.array([b]), np.array([a])))[0] > 0.8
 
 
+def test_scoring_many_places_of_a_large_class_takes_little_memory():
+    words = Vocabulary(np.arange(1, 3001, dtype=np.uint64) * np.uint64(CLASSES) + np.uint64(7))
+    network = Network.start(words, np.ones(len(words), np.int64))
+    far, near, item = np.random.default_rng(5).integers(words.first[7], words.first[8], (3, 20_000))
+    tracemalloc.start()
+    chances = network.log_probabilities(words, far, near, item)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chances) == 20_000 and peak < 30 << 20
+
+
 def test_predicts_held_out_texts_from_the_order_of_their_words(spark, mid_dir):
     rows = corpus_scores(spark, mid_dir).collect()
     held = [r for r in rows if r.held_out]
