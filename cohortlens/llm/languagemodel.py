@@ -192,7 +192,7 @@ def score_texts(
             np.frombuffer(pa.decompress(r["answers"], int(sizes[r["bucket"]]) * 8, "zstd"), np.int64)
             for r in replies.sort_by("bucket").to_pylist()
         ])[at[1:]]
-        own = [vocabulary.items(p[3]) for p in parts]
+        own = np.split(vocabulary.items(distinct_keys)[at[1:]], np.cumsum([len(p[3]) for p in parts])[:-1])
         places = [_places(p[2], items, vocabulary.end) for p, items in zip(parts, own)]
         chances = network.log_probabilities(vocabulary, *(np.concatenate([p[k] for p in places]) for k in range(3))) / math.log(10)
         out, done, upto = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}, 0, 0

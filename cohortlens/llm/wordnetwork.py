@@ -108,8 +108,9 @@ class Network:
         for cut in _cuts(len(first) - 1, len(vectors)):
             heads = first[cut.start:cut.stop + 1]
             span, rows = slice(heads[0], heads[-1]), heads[:-1]
-            scores = (self.near[near[rows]] + self.far[far[rows]]) @ vectors.T
-            scores += bias
+            context = self.near.take(near[rows], axis=0) + self.far.take(far[rows], axis=0)
+            scores = vectors @ context.T
+            scores += bias[:, None]
             out[span] = _log_softmax(scores, chosen[span], np.repeat(np.arange(len(rows)), np.diff(heads)))
         return out
 
@@ -126,10 +127,26 @@ def _cuts(rows: int, columns: int):
 
 
 def _log_softmax(scores: np.ndarray, chosen: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of the columns ``chosen`` in ``rows`` of the scores."""
-    scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[rows, chosen]
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))[rows]
+    """Log probability of the choices ``chosen`` among the scores, one column for each context, in the columns ``rows``."""
+    scores -= scores.max(axis=0)
+    picked = scores[chosen, rows]
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=0))[rows]
+
+
+def _sums_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of the vectors of each; the vectors repeat until every row has one."""
+    # Sorted together with their places, equal rows keep their order.
+    bits = len(rows).bit_length()
+    codes = np.sort(rows << bits | np.arange(len(rows)) % len(vectors))
+    rows = codes >> bits
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    # Complex numbers add two columns at a time; rows that occur once need no sum.
+    pairs = vectors.view(np.complex64).take(codes & (1 << bits) - 1, axis=0)
+    sums, sizes = pairs.take(first, axis=0), np.diff(first, append=len(rows))
+    many = sizes > 1
+    if many.any():
+        sums[many] = np.add.reduceat(pairs[np.repeat(many, sizes)], np.cumsum(sizes[many]) - sizes[many])
+    return rows[first], sums.view(np.float32)
 
 
 def _by_class(kind: np.ndarray):
@@ -149,9 +166,13 @@ class Trainer:
 
     def __init__(self, vocabulary: Vocabulary, network: Network, noise: Network) -> None:
         self.vocabulary = vocabulary
-        self.network = network.like(network.flat())
+        flat = network.flat()
+        self.network = network.like(flat)
         self.noise = noise
-        self.squares = [np.full(len(a), 1e-3, np.float32) for a in self.network.arrays()]
+        near, far, *outputs = self.network.arrays()
+        # Vectors of last words, then of words before last: both tables as one, on the network's own numbers.
+        self.arrays = [flat[:near.size + far.size].reshape(-1, WIDTH), *outputs]
+        self.squares = [np.full(len(a), 1e-3, np.float32) for a in self.arrays]
 
     def learn(self, far: np.ndarray, near: np.ndarray, item: np.ndarray) -> None:
         net, words, noise = self.network, self.vocabulary, self.noise
@@ -161,40 +182,44 @@ class Trainer:
             kind = words.kind[item[part]]
             for b in range(0, len(part), BATCH):
                 rows = part[b:b + BATCH]
-                self._step(far[rows], near[rows], kind[b:b + BATCH], 2, slice(None), noise.class_bias)
+                self._step(far[rows], near[rows], kind[b:b + BATCH], 1, slice(None), noise.class_bias)
             for c, at in _by_class(kind):
                 own = slice(words.first[c], words.first[c + 1])
                 if own.stop - own.start > 1:
                     rows = part[at]
-                    self._step(far[rows], near[rows], item[rows] - own.start, 4, own, noise.item_bias[own])
+                    self._step(far[rows], near[rows], item[rows] - own.start, 3, own, noise.item_bias[own])
 
     def _step(self, far: np.ndarray, near: np.ndarray, target: np.ndarray, table: int, own: slice, log_noise: np.ndarray) -> None:
         """One batch of choices among the rows ``own`` of an output table."""
-        arrays = self.network.arrays()
+        contexts, vectors, bias = self.arrays[0], self.arrays[table][own], self.arrays[table + 1][own]
+        before = far + len(self.vocabulary)
         # A last column of ones stands for the bias, so that each product covers it.
         context = np.ones((len(target), WIDTH + 1), np.float32)
-        np.add(arrays[0][near], arrays[1][far], out=context[:, :WIDTH])
+        np.add(contexts.take(near, axis=0), contexts.take(before, axis=0), out=context[:, :WIDTH])
         shift = log_noise + np.float32(np.log(NOISE))
-        out, half = arrays[table][own], -np.exp(shift)[:, None] / 2
-        against = np.column_stack([out, arrays[table + 1][own] - shift]).T / 2
-        back, gradient = np.empty((len(target), WIDTH), np.float32), np.zeros((len(out), WIDTH + 1), np.float32)
-        for cut in _cuts(len(target), len(out)):
-            pull, picked = context[cut] @ against, (np.arange(len(target[cut])), target[cut])
+        half = -np.exp(shift) / 2
+        against, out = np.column_stack([vectors, bias - shift]).T / 2, half[:, None] * vectors
+        back, gradient = np.empty((len(target), WIDTH), np.float32), np.zeros((len(vectors), WIDTH + 1), np.float32)
+        place, share = np.arange(len(target)) * len(vectors) + target, 1 / half.take(target)
+        for cut in _cuts(len(target), len(vectors)):
+            pull = context[cut] @ against
             np.tanh(pull, out=pull)
             pull += 1  # how far noise pushes each score down, in units of ``half``
-            pull[picked] += (1 - pull[picked] / 2) / half[target[cut], 0]
-            np.matmul(pull, half * out, out=back[cut])
+            every, picked = pull.reshape(-1), place[cut] - cut.start * len(vectors)
+            now = every.take(picked)
+            every[picked] = now + (1 - now / 2) * share[cut]
+            np.matmul(pull, out, out=back[cut])
             gradient += pull.T @ context[cut]
-        gradient *= half
+        gradient *= half[:, None]
         self._move(table, own, gradient[:, :WIDTH])
         self._move(table + 1, own, gradient[:, WIDTH])
-        for k, rows in ((0, near), (1, far)):
-            order = np.argsort(rows, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(rows[order]) != 0))
-            self._move(k, rows[order[first]], np.add.reduceat(back[order], first))
+        self._move(0, *_sums_by_row(np.concatenate([near, before]), back))
 
     def _move(self, table: int, rows, gradient: np.ndarray) -> None:
-        squares = self.squares[table]
-        squares[rows] += gradient ** 2 if gradient.ndim == 1 else (gradient ** 2).mean(axis=1)
-        scale = RATE / np.sqrt(squares[rows])
-        self.network.arrays()[table][rows] += gradient * (scale if gradient.ndim == 1 else scale[:, None])
+        flat = gradient.ndim == 1
+        squares = self.squares[table][rows]
+        squares += gradient ** 2 if flat else np.einsum("ij,ij->i", gradient, gradient) / np.float32(WIDTH)
+        self.squares[table][rows] = squares
+        scale = RATE / np.sqrt(squares)
+        gradient *= scale if flat else scale[:, None]
+        self.arrays[table][rows] += gradient

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.llm.languagemodel import corpus_scores, score_texts
-from cohortlens.llm.wordnetwork import CLASSES, Network, Trainer, Vocabulary
+from cohortlens.llm.wordnetwork import CLASSES, Network, Trainer, Vocabulary, _sums_by_row
 
 
 def lower(text):
@@ -59,6 +59,16 @@ def test_network_is_normalised_and_follows_the_context():
     assert chance[c] > 0.8 and np.exp(net.log_probabilities(words, np.array([7]), np.array([b]), np.array([a])))[0] > 0.8
 
 
+def test_vectors_of_equal_rows_are_summed():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(300, 24)).astype(np.float32)
+    for rows in (rng.integers(0, 90, 300), rng.zipf(1.3, 600) % 5000, np.arange(300)[::-1], np.full(600, 7)):
+        found, sums = _sums_by_row(rows, vectors)
+        wanted = np.zeros((5000, 24))
+        np.add.at(wanted, rows, np.resize(vectors, (len(rows), 24)))
+        assert list(found) == sorted(set(rows.tolist())) and np.allclose(sums, wanted[found], atol=1e-3)
+
+
 def test_scoring_many_places_of_a_large_class_takes_little_memory():
     words = Vocabulary(np.arange(1, 3001, dtype=np.uint64) * np.uint64(CLASSES) + np.uint64(7))
     network = Network.start(words, np.ones(len(words), np.int64))
