@@ -21,6 +21,7 @@ NOISE = 64.0
 RATE = 0.15
 BATCH = 1024
 ROUND = 1 << 16
+VECTOR = np.dtype((np.void, 4 * WIDTH))
 CELLS = 30_000  # scores worked out at once, few enough to stay in a processor's cache
 
 
@@ -105,13 +106,15 @@ class Network:
         """Log probability of each choice among ``vectors``; equal contexts that follow each other are worked out once."""
         new = np.append(True, (np.diff(far) != 0) | (np.diff(near) != 0))[:len(far)]
         first, out = np.append(np.flatnonzero(new), len(far)), np.empty(len(far))
+        table = np.vstack([vectors.T, bias])
         for cut in _cuts(len(first) - 1, len(vectors)):
             heads = first[cut.start:cut.stop + 1]
             span, rows = slice(heads[0], heads[-1]), heads[:-1]
-            context = self.near.take(near[rows], axis=0) + self.far.take(far[rows], axis=0)
-            scores = vectors @ context.T
-            scores += bias[:, None]
-            out[span] = _log_softmax(scores, chosen[span], np.repeat(np.arange(len(rows)), np.diff(heads)))
+            context = self.near.take(near[rows], axis=0)
+            context += self.far.take(far[rows], axis=0)
+            scores = _columns(context).T @ table
+            row = np.cumsum(new[span]) - 1
+            out[span] = scores[row, chosen[span]] - _log_sums(scores)[row]
         return out
 
 
@@ -126,27 +129,37 @@ def _cuts(rows: int, columns: int):
     return (slice(a, a + size) for a in range(0, rows, size))
 
 
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of the choices ``chosen`` among the scores, one column for each context, in the columns ``rows``."""
-    scores -= scores.max(axis=0)
-    picked = scores[chosen, rows]
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=0))[rows]
+def _columns(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as columns, over a last row of ones that stands for the bias, so that each product covers it."""
+    out = np.ones((vectors.shape[1] + 1, len(vectors)), np.float32)
+    out[:-1] = vectors.T
+    return out
+
+
+def _log_sums(scores: np.ndarray) -> np.ndarray:
+    """Log of the sum of the exponentials in each row."""
+    with np.errstate(over="ignore"):
+        sums = np.exp(scores).sum(axis=1)
+    if 1e-30 < sums.min() and sums.max() < np.inf:
+        return np.log(sums)
+    # Too large or too small for single precision as they are.
+    top = scores.max(axis=1)
+    return top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
 
 
 def _sums_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sum of the vectors of each; the vectors repeat until every row has one."""
-    # Sorted together with their places, equal rows keep their order.
-    bits = len(rows).bit_length()
-    codes = np.sort(rows << bits | np.arange(len(rows)) % len(vectors))
-    rows = codes >> bits
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    # Complex numbers add two columns at a time; rows that occur once need no sum.
-    pairs = vectors.view(np.complex64).take(codes & (1 << bits) - 1, axis=0)
-    sums, sizes = pairs.take(first, axis=0), np.diff(first, append=len(rows))
-    many = sizes > 1
-    if many.any():
-        sums[many] = np.add.reduceat(pairs[np.repeat(many, sizes)], np.cumsum(sizes[many]) - sizes[many])
-    return rows[first], sums.view(np.float32)
+    ordered = np.sort(rows)
+    found = ordered[np.append(True, ordered[1:] != ordered[:-1])]
+    place = np.empty(found[-1] + 1, np.int64)
+    place[found] = np.arange(len(found))
+    # Complex numbers add two columns at a time.
+    pairs = vectors.view(np.complex64)
+    cells = np.arange(len(found) * pairs.shape[1]).reshape(len(found), -1)
+    sums = np.zeros(cells.size, np.complex64)
+    for a in range(0, len(rows), len(pairs)):
+        np.add.at(sums, cells.take(place[rows[a:a + len(pairs)]], axis=0).ravel(), pairs.ravel())
+    return found, sums.view(np.float32).reshape(len(found), -1)
 
 
 def _by_class(kind: np.ndarray):
@@ -193,26 +206,26 @@ class Trainer:
         """One batch of choices among the rows ``own`` of an output table."""
         contexts, vectors, bias = self.arrays[0], self.arrays[table][own], self.arrays[table + 1][own]
         before = far + len(self.vocabulary)
-        # A last column of ones stands for the bias, so that each product covers it.
-        context = np.ones((len(target), WIDTH + 1), np.float32)
-        np.add(contexts.take(near, axis=0), contexts.take(before, axis=0), out=context[:, :WIDTH])
+        context = contexts.take(near, axis=0)
+        context += contexts.take(before, axis=0)
+        context = _columns(context)
         shift = log_noise + np.float32(np.log(NOISE))
         half = -np.exp(shift) / 2
-        against, out = np.column_stack([vectors, bias - shift]).T / 2, half[:, None] * vectors
-        back, gradient = np.empty((len(target), WIDTH), np.float32), np.zeros((len(vectors), WIDTH + 1), np.float32)
+        against, out = np.vstack([vectors.T, bias - shift]) / 2, half[:, None] * vectors
+        back, gradient = np.empty((len(target), WIDTH), np.float32), np.zeros((WIDTH + 1, len(vectors)), np.float32)
         place, share = np.arange(len(target)) * len(vectors) + target, 1 / half.take(target)
+        keep = 1 - share / 2
         for cut in _cuts(len(target), len(vectors)):
-            pull = context[cut] @ against
+            pull = context[:, cut].T @ against
             np.tanh(pull, out=pull)
             pull += 1  # how far noise pushes each score down, in units of ``half``
             every, picked = pull.reshape(-1), place[cut] - cut.start * len(vectors)
-            now = every.take(picked)
-            every[picked] = now + (1 - now / 2) * share[cut]
+            every[picked] = every.take(picked) * keep[cut] + share[cut]
             np.matmul(pull, out, out=back[cut])
-            gradient += pull.T @ context[cut]
-        gradient *= half[:, None]
-        self._move(table, own, gradient[:, :WIDTH])
-        self._move(table + 1, own, gradient[:, WIDTH])
+            gradient += context[:, cut] @ pull
+        gradient *= half
+        self._move(table, own, gradient[:WIDTH].T.copy())
+        self._move(table + 1, own, gradient[WIDTH])
         self._move(0, *_sums_by_row(np.concatenate([near, before]), back))
 
     def _move(self, table: int, rows, gradient: np.ndarray) -> None:
@@ -222,4 +235,7 @@ class Trainer:
         self.squares[table][rows] = squares
         scale = RATE / np.sqrt(squares)
         gradient *= scale if flat else scale[:, None]
-        self.arrays[table][rows] += gradient
+        # A vector moves as one value, which is faster than number by number.
+        numbers = self.arrays[table] if flat else self.arrays[table].view(VECTOR)
+        gradient += numbers[rows].view(np.float32).reshape(gradient.shape)
+        numbers[rows] = gradient if flat else gradient.view(VECTOR)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.llm.languagemodel import corpus_scores, score_texts
-from cohortlens.llm.wordnetwork import CLASSES, Network, Trainer, Vocabulary, _sums_by_row
+from cohortlens.llm.wordnetwork import CLASSES, NOISE, RATE, Network, Trainer, Vocabulary, _sums_by_row
 
 
 def lower(text):
@@ -69,6 +69,43 @@ def test_vectors_of_equal_rows_are_summed():
         assert list(found) == sorted(set(rows.tolist())) and np.allclose(sums, wanted[found], atol=1e-3)
 
 
+def test_very_large_and_very_small_scores_stay_normalised():
+    words = Vocabulary(np.arange(1, 9, dtype=np.uint64) * np.uint64(CLASSES) + np.uint64(7))
+    every = np.arange(len(words))
+    for bias in (0, 300, -300):
+        network = Network.start(words, np.ones(len(words), np.int64))
+        network.near *= 500
+        network.class_bias += np.float32(bias)
+        network.item_bias += np.float32(bias)
+        chance = network.log_probabilities(words, np.full(len(words), 3), np.full(len(words), 5), every)
+        assert np.isfinite(chance).all() and math.isclose(np.exp(chance).sum(), 1, abs_tol=1e-3)
+
+
+def test_a_training_step_follows_the_plain_gradient():
+    words = Vocabulary(np.arange(1, 40, dtype=np.uint64) * np.uint64(CLASSES) + np.uint64(7))
+    start = Network.start(words, np.arange(1, len(words) + 1))
+    far, near, item = np.random.default_rng(6).integers(words.first[7], words.first[8], (3, 500))
+    trainer = Trainer(words, start, start)
+    own = slice(words.first[7], words.first[8])
+    trainer._step(far, near, item - own.start, 3, own, start.item_bias[own])
+    context = start.near[near].astype(float) + start.far[far]
+    noise = NOISE * np.exp(start.item_bias[own].astype(float))
+    odds = np.exp(context @ start.items[own].T + start.item_bias[own]) / noise
+    chosen = item[:, None] == np.arange(own.start, own.stop)
+    push = chosen / (1 + odds) - (noise * odds / (1 + odds))
+
+    def moved(old, gradient):
+        squares = 1e-3 + (gradient ** 2).mean(axis=1, keepdims=True)
+        return old + RATE * gradient / np.sqrt(squares)
+
+    assert np.allclose(trainer.network.items[own], moved(start.items[own], push.T @ context), atol=1e-4)
+    assert np.allclose(trainer.network.item_bias[own], moved(start.item_bias[own][:, None], push.sum(axis=0)[:, None])[:, 0], atol=1e-4)
+    for found, old, rows in ((trainer.network.near, start.near, near), (trainer.network.far, start.far, far)):
+        gradient = np.zeros(old.shape)
+        np.add.at(gradient, rows, push @ start.items[own])
+        assert np.allclose(found, moved(old, gradient), atol=1e-4)
+
+
 def test_scoring_many_places_of_a_large_class_takes_little_memory():
     words = Vocabulary(np.arange(1, 3001, dtype=np.uint64) * np.uint64(CLASSES) + np.uint64(7))
     network = Network.start(words, np.ones(len(words), np.int64))
